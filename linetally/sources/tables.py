@@ -25,6 +25,16 @@ UNIT_COLUMN = {
 }
 
 
+# Declared schemas of the raw tables, used where a schema cannot be read
+# from the data first (file stream sources).
+SCHEMAS = {
+    BOOK_LINES: "line_id bigint, book_id bigint, line_no int, line string, loaded_at timestamp",
+    MOVIE_ROWS: "line_id bigint, file_name string, line_no int, line string, loaded_at timestamp",
+    GENOME_LINES: "line_id bigint, sample string, line_no int, line string, loaded_at timestamp",
+    EDGE_LINES: "line_id bigint, file_name string, line_no int, line string, loaded_at timestamp",
+}
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 

@@ -71,3 +71,10 @@ def write_version(spark: SparkSession, df: DataFrame, path: str) -> str:
     target = f"{path.rstrip('/')}/v={nxt:08d}"
     df.write.mode("errorifexists").parquet(target)
     return target
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
