@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linetally.operators.audit import load_audit as audit_rows
 from linetally.operators.audit import unit_rows
-from linetally.sources.tables import UNIT_COLUMN, read_table
+from linetally.sources.tables import UNIT_COLUMN, read_columns
 
 
 def load_audit(spark: SparkSession, root: str) -> DataFrame:
     """Rows, distinct lines, missing and late load times per book, file and sample."""
-    parts = [unit_rows(read_table(spark, root, name), name, unit) for name, unit in UNIT_COLUMN.items()]
+    parts = [unit_rows(read_columns(spark, root, name, unit, "line_id", "loaded_at"), name, unit)
+             for name, unit in UNIT_COLUMN.items()]
     return audit_rows(reduce(DataFrame.unionByName, parts))

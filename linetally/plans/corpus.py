@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linetally.operators import numeronyms as nym
 from linetally.operators.common import once_per_line
-from linetally.sources.tables import BOOK_LINES, read_table
+from linetally.sources.tables import BOOK_LINES, read_columns
 from linetally.sources.writers import write_kv
 
 
 def _lines(spark: SparkSession, root: str, *cols: str) -> DataFrame:
-    return read_table(spark, root, BOOK_LINES).select(*cols)
+    return read_columns(spark, root, BOOK_LINES, *cols)
 
 
 def numeronym_count_job(spark: SparkSession, root: str, min_count: int = 10,

@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linetally.operators import sequences as seq
 from linetally.operators.common import once_per_line
-from linetally.sources.tables import GENOME_LINES, read_table
+from linetally.sources.tables import GENOME_LINES, read_columns
 from linetally.sources.writers import write_kv
 
 
 def _lines(spark: SparkSession, root: str, *cols: str) -> DataFrame:
-    return read_table(spark, root, GENOME_LINES).select(*cols)
+    return read_columns(spark, root, GENOME_LINES, *cols)
 
 
 def dna_kmer_count_job(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:

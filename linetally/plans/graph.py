@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from linetally.operators import graph as g
 from linetally.operators.common import check_probability, once_per_line
 from linetally.operators.components import connected_components
-from linetally.sources.tables import EDGE_LINES, read_table
+from linetally.sources.tables import EDGE_LINES, read_columns
 from linetally.sources.writers import write_kv, write_table
 
 
 def _rows(spark: SparkSession, root: str, *cols: str) -> DataFrame:
-    return read_table(spark, root, EDGE_LINES).select(*cols)
+    return read_columns(spark, root, EDGE_LINES, *cols)
 
 
 def _edges(spark: SparkSession, root: str) -> DataFrame:

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.operators import movies as mv
-from linetally.sources.tables import MOVIE_ROWS, read_table
+from linetally.sources.tables import MOVIE_ROWS, read_columns
 from linetally.sources.writers import latest_version, write_kv, write_table, write_version
 
 
 def _rows(spark: SparkSession, root: str, *cols: str) -> DataFrame:
-    return read_table(spark, root, MOVIE_ROWS).select(*cols)
+    return read_columns(spark, root, MOVIE_ROWS, *cols)
 
 
 def _movies(spark: SparkSession, root: str, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:

@@ -44,6 +44,26 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def read_columns(spark: SparkSession, root: str, name: str, *cols: str) -> DataFrame:
+    """Columns ``cols`` of table ``name``, spread over the cluster if the scan is narrow."""
+    return spread_narrow_input(read_table(spark, root, name).select(*cols))
+
+
+def spread_narrow_input(df: DataFrame) -> DataFrame:
+    """Hash-partition ``df`` over all task slots when its scan uses at most a quarter of them.
+
+    The line operators spend their time in per-line regular expressions, so
+    a small table stored as one or two row groups would otherwise run on a
+    single core.  A large table already yields many more splits than slots
+    and is returned unchanged, without a shuffle.  Hashing on the row's own
+    columns keeps the placement deterministic when a task is retried.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 4 <= slots:
+        return df.repartition(slots, *df.columns)
+    return df
+
+
 def stream_path(root: str, name: str) -> str:
     """Path that a file stream source accepts for table ``name``.
 
