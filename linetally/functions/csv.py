@@ -30,14 +30,9 @@ def has_odd_quotes(line: Column) -> Column:
 def csv_fields(line: Column) -> Column:
     """Array of the non-empty fields of ``line``, quotes kept.
 
-    Field 0 still carries the added quote for odd-quote lines; use
-    ``first_field`` to read it.
+    Field 0 still carries the added quote for odd-quote lines; drop its
+    first character when ``has_odd_quotes(line)``.
     """
     padded = F.when(has_odd_quotes(line), F.concat(F.lit('"'), line)).otherwise(line)
     return F.regexp_extract_all(padded, F.lit(FIELD), 0)
 
-
-def first_field(fields: Column, line: Column) -> Column:
-    """Field 0 with the quote added by ``csv_fields`` removed again."""
-    f0 = F.get(fields, 0)
-    return F.when(has_odd_quotes(line), F.substring(f0, 2, 1 << 30)).otherwise(f0)

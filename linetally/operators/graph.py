@@ -139,27 +139,30 @@ def above_mean_as_shipped(all_edges: DataFrame, degrees: DataFrame) -> DataFrame
 def degree_threshold_sweep(edges: DataFrame, thresholds: tuple[float, ...] = SWEEP_THRESHOLDS) -> DataFrame:
     """Per threshold: kept edges, vertices, total and mean degree, in one pass.
 
-    Each edge is placed in the band of the highest threshold it reaches, each
-    vertex in the band of its most probable edge; the per-threshold figures
-    are then running sums over the bands from the top, so the edges are read
-    once whatever the number of thresholds.
+    Each edge is placed in the band of the highest threshold it reaches and
+    each vertex in the band of its most probable edge.  Edge rows, vertex
+    rows and one empty row per band are then summed per band, and the
+    per-threshold figures are running sums from the top band down, so the
+    edges are read once whatever the number of thresholds.
     """
     ts = tuple(sorted(check_probability(t) for t in thresholds))
     p = F.col("prob")
     band = sum((p >= F.lit(t)).cast("int") for t in ts)
     kept = edges.select("src", "dst", "prob").where(is_probable(p, ts[0]))
-    edge_bands = kept.groupBy(band.alias("band")).agg(
-        F.count(F.lit(1)).alias("edges"), F.sum("prob").alias("prob_sum"))
+    edge_rows = kept.select(band.alias("band"), F.lit(1).alias("edges"), p.alias("prob_sum"),
+                            F.lit(0).alias("vertices"))
     vertex_max = edge_endpoints(kept).groupBy("vertex").agg(F.max("prob").alias("prob"))
-    vertex_bands = vertex_max.groupBy(band.alias("band")).agg(F.count(F.lit(1)).alias("vertices"))
-    spark = edges.sparkSession
-    grid = spark.createDataFrame([(i + 1, t) for i, t in enumerate(ts)], "band int, threshold double")
-    table = (grid.join(F.broadcast(edge_bands), "band", "left")
-             .join(F.broadcast(vertex_bands), "band", "left")
-             .fillna(0, subset=["edges", "vertices"]).fillna(0.0, subset=["prob_sum"]))
+    vertex_rows = vertex_max.select(band.alias("band"), F.lit(0).alias("edges"), F.lit(0.0).alias("prob_sum"),
+                                    F.lit(1).alias("vertices"))
+    empty_bands = edges.sparkSession.range(1, len(ts) + 1).select(
+        F.col("id").cast("int").alias("band"), F.lit(0).alias("edges"), F.lit(0.0).alias("prob_sum"),
+        F.lit(0).alias("vertices"))
+    per_band = edge_rows.unionByName(vertex_rows).unionByName(empty_bands).groupBy("band").agg(
+        F.sum("edges").alias("edges"), F.sum("prob_sum").alias("prob_sum"), F.sum("vertices").alias("vertices"))
     downward = Window.orderBy(F.col("band").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = table.select(
-        "threshold",
+    threshold = F.element_at(F.array(*[F.lit(t) for t in ts]), F.col("band"))
+    cum = per_band.select(
+        threshold.alias("threshold"),
         F.sum("edges").over(downward).cast("bigint").alias("edges"),
         F.sum("vertices").over(downward).cast("bigint").alias("vertices"),
         (F.sum("prob_sum").over(downward) * 2.0).alias("total_degree"),

@@ -54,7 +54,7 @@ def _version_paths(spark: SparkSession, path: str) -> list[tuple[int, str]]:
         name = status.getPath().getName()
         if name.startswith("v=") and name[2:].isdigit():
             if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append((int(name[2:]), status.getPath().toString()))
+                found.append((int(name[2:]), f"{path.rstrip('/')}/{name}"))
     return sorted(found)
 
 
