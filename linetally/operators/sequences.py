@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linetally.functions.kmers import acgt_kmer_array, kmers_of_lengths
+from linetally.operators.frequent import frequent_items
 
 DEFAULT_KS = (2, 3, 4)
 HEADER_PREFIX = ">"
@@ -158,15 +159,10 @@ def approx_distinct_kmers_by_sample(df: DataFrame, col: str = "line", k: int = 2
 def frequent_kmers(df: DataFrame, col: str = "line", k: int = 21, support: float = 0.0001) -> DataFrame:
     """``kmer, est_n``: cleaned k-mers holding at least ``support`` of all occurrences.
 
-    Counts are exact (``est_n`` is the true count), from one aggregation
-    with map-side combining and spill, so each task's memory stays bounded;
-    the total is a scalar subquery over the same counts.
+    Uses ``operators.frequent.frequent_items``: a bucket count first, then
+    exact counts of the k-mers in heavy buckets only, so the rare k-mers that
+    make up most of a genome are never shuffled one by one.
     """
-    if not 0.0 < support <= 1.0:
-        raise ValueError(f"support must lie in (0, 1], got {support!r}")
     seq = cleaned_sequence(df.select(col), col)
-    counts = (seq.select(F.explode(acgt_kmer_array(F.col("seq"), k)).alias("kmer"))
-              .groupBy("kmer").agg(F.count(F.lit(1)).alias("est_n")))
-    total = counts.agg(F.sum("est_n")).scalar()
-    return counts.where(F.col("est_n") >= total * F.lit(support))
-
+    occ = seq.select(F.explode(acgt_kmer_array(F.col("seq"), k)).alias("kmer"))
+    return frequent_items(occ, "kmer", support)

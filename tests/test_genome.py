@@ -140,3 +140,12 @@ def test_frequent_21mers_bounds(spark, sf001):
     assert {k for k, v in counts.items() if v >= s * total} <= set(got)
     for k, est in got.items():
         assert counts[k] >= s * total / 2 and counts[k] <= est <= counts[k] + s * total / 2
+
+
+def test_frequent_items_exact_on_skewed_input(spark):
+    from linetally.operators.frequent import frequent_items
+    # one hot item holding a third of all rows, a few warm ones and many rare ones
+    rows = [("hot",)] * 3000 + [(f"warm{i}",) for i in range(5) for _ in range(50)] + [(f"r{i}",) for i in range(5800)]
+    df = spark.createDataFrame(rows, "item string").repartition(4)
+    got = {r.item: r.est_n for r in frequent_items(df, "item", 0.005).collect()}
+    assert got == {"hot": 3000, **{f"warm{i}": 50 for i in range(5)}}
