@@ -8,7 +8,6 @@ columns a query needs are read.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from linetally.operators import movies as mv
 from linetally.sources.tables import MOVIE_ROWS, read_columns
@@ -72,9 +71,16 @@ def movie_genre_year_job(spark: SparkSession, root: str, output: str | None = No
     return result
 
 
-def movie_latest_versions(spark: SparkSession, root: str) -> DataFrame:
-    """The latest delivered version of each movie id."""
-    return mv.latest_versions(_movies(spark, root, keep=("line_id", "loaded_at")))
+def movie_latest_versions(spark: SparkSession, root: str, catalogue: str | None = None) -> DataFrame:
+    """The latest delivered version of each movie id.
+
+    With ``catalogue``, the versions are merged into that versioned catalogue
+    table (see ``merge_latest_versions``) and the merged table is returned.
+    """
+    movies = _movies(spark, root, keep=("line_id", "loaded_at"))
+    if catalogue:
+        return merge_latest_versions(spark, movies, catalogue)
+    return mv.latest_versions(movies)
 
 
 def merge_latest_versions(spark: SparkSession, incoming: DataFrame, catalogue: str) -> DataFrame:
