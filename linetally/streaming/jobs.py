@@ -23,6 +23,7 @@ from linetally.session import new_run_folder
 from linetally.sources.tables import BOOK_LINES, EDGE_LINES, GENOME_LINES, MOVIE_ROWS, stream_path
 from linetally.streaming.totals import (
     await_all,
+    compact_totals,
     current_totals,
     read_appended,
     read_stream,
@@ -33,6 +34,19 @@ from linetally.streaming.totals import (
 
 _DAY_MICROS = 86_400_000_000
 
+# Keys, values and schema of the totals each job publishes.
+NUMERONYM_TOTALS = (("numeronym",), ("n",), "numeronym string, n bigint")
+NUMERONYM_DAILY_TOTALS = (("day", "numeronym"), ("n",), "day date, numeronym string, n bigint")
+KMER_TOTALS = (("kmer",), ("n",), "kmer string, n bigint")
+RUNTIME_TOTALS = (("country",), ("total_runtime",), "country string, total_runtime bigint")
+DEGREE_TOTALS = (("vertex",), ("degree",), "vertex int, degree double")
+
+
+def compact(spark: SparkSession, work: str, totals: tuple) -> int | None:
+    """Snapshot the current totals of a job (one of the ``*_TOTALS`` specs) in ``work``."""
+    keys, values, schema = totals
+    return compact_totals(spark, work, keys, values, schema)
+
 
 # numeronym counts -----------------------------------------------------------
 
@@ -46,7 +60,7 @@ def start_numeronym_counts(spark: SparkSession, source: str, work: str, trigger:
 def numeronym_totals(spark: SparkSession, work: str, min_count: int = 10) -> DataFrame:
     """Running totals with at least ``min_count`` occurrences."""
     check_positive_int(min_count, "min_count")
-    totals = current_totals(spark, work, ["numeronym"], ["n"], "numeronym string, n bigint")
+    totals = current_totals(spark, work, *NUMERONYM_TOTALS)
     return totals.where(F.col("n") >= min_count)
 
 
@@ -75,7 +89,7 @@ def start_numeronym_daily(spark: SparkSession, source: str, work: str, trigger:
 
 
 def numeronym_daily_totals(spark: SparkSession, work: str) -> DataFrame:
-    return current_totals(spark, work, ["day", "numeronym"], ["n"], "day date, numeronym string, n bigint")
+    return current_totals(spark, work, *NUMERONYM_DAILY_TOTALS)
 
 
 def streaming_numeronym_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -94,7 +108,7 @@ def start_kmer_counts(spark: SparkSession, source: str, work: str, trigger: dict
 
 
 def kmer_totals(spark: SparkSession, work: str) -> DataFrame:
-    return current_totals(spark, work, ["kmer"], ["n"], "kmer string, n bigint")
+    return current_totals(spark, work, *KMER_TOTALS)
 
 
 def streaming_kmer_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -115,7 +129,7 @@ def start_runtime_by_country(spark: SparkSession, source: str, work: str, trigge
 
 
 def runtime_totals(spark: SparkSession, work: str) -> DataFrame:
-    return current_totals(spark, work, ["country"], ["total_runtime"], "country string, total_runtime bigint")
+    return current_totals(spark, work, *RUNTIME_TOTALS)
 
 
 def streaming_runtime_by_country(spark: SparkSession, root: str) -> DataFrame:
@@ -139,7 +153,7 @@ def start_expected_degrees(spark: SparkSession, source: str, work: str, threshol
 
 
 def degree_totals(spark: SparkSession, work: str) -> DataFrame:
-    return current_totals(spark, work, ["vertex"], ["degree"], "vertex int, degree double")
+    return current_totals(spark, work, *DEGREE_TOTALS)
 
 
 def streaming_expected_degrees(spark: SparkSession, root: str) -> DataFrame:

@@ -68,17 +68,66 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
         q.awaitTermination()
 
 
+def _batch_folders(spark: SparkSession, path: str) -> list[int]:
+    """Batch ids of the complete ``batch_id=N`` folders below ``path`` (folder names only)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    ids = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if name.startswith("batch_id=") and name[9:].isdigit():
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                ids.append(int(name[9:]))
+    return sorted(ids)
+
+
 def current_totals(spark: SparkSession, work: str, keys: Sequence[str], values: Sequence[str],
                    schema: str) -> DataFrame:
-    """Newest published value of every key; ``schema`` names keys and values."""
-    updates = f"{work}/updates"
-    if not path_exists(spark, updates):
+    """Newest published value of every key; ``schema`` names keys and values.
+
+    Reads the newest snapshot written by ``compact_totals`` (if any) and only
+    the update folders of later batches; ``batch_id`` is a partition column,
+    so older folders are pruned without being opened.
+    """
+    snapshots = _batch_folders(spark, f"{work}/snapshots")
+    since = snapshots[-1] if snapshots else -1
+    parts = []
+    if snapshots:
+        parts.append(spark.read.schema(schema).parquet(f"{work}/snapshots/batch_id={since}")
+                     .withColumn("batch_id", F.lit(since).cast("bigint")))
+    if path_exists(spark, f"{work}/updates"):
+        updates = spark.read.schema(f"{schema}, batch_id bigint").parquet(f"{work}/updates")
+        parts.append(updates.where(F.col("batch_id") > since))
+    if not parts:
         return spark.createDataFrame([], schema)
-    rows = spark.read.schema(f"{schema}, batch_id bigint").parquet(updates)
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
+def compact_totals(spark: SparkSession, work: str, keys: Sequence[str], values: Sequence[str],
+                   schema: str) -> int | None:
+    """Write the current totals as a snapshot at the newest published batch; return its id.
+
+    Later reads start from the snapshot, so their cost no longer grows with
+    the number of micro-batches.  Run it while the stream is stopped, or at
+    any time as long as no batch newer than the snapshot is being written.
+    Nothing is deleted.
+    """
+    published = _batch_folders(spark, f"{work}/updates")
+    if not published:
+        return None
+    upto = published[-1]
+    totals = current_totals(spark, work, keys, values, schema)
+    snapshot = f"{work}/snapshots/batch_id={upto}"
+    if not path_exists(spark, f"{snapshot}/_SUCCESS"):
+        totals.write.mode("overwrite").parquet(snapshot)
+    return upto
+
+
 def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Rows committed by ``start_append`` to ``path`` (empty before the first batch)."""
     if not path_exists(spark, path):

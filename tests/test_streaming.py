@@ -26,12 +26,14 @@ def land_in_two_waves(spark, scratch, table_path):
     return landing, wave([0, 1]), wave([2, 3])
 
 
-def run_twice(spark, scratch, table, start, result):
+def run_twice(spark, scratch, table, start, result, totals=None):
     landing, first, second = land_in_two_waves(spark, scratch, table)
     work = f"{scratch}/work-{uuid.uuid4().hex}"
     first()
     for q in start(spark, landing, work, max_files_per_trigger=1):
         q.awaitTermination()
+    if totals is not None:
+        assert jobs.compact(spark, work, totals) is not None
     second()
     for q in start(spark, landing, work, max_files_per_trigger=1):
         q.awaitTermination()
@@ -43,7 +45,7 @@ def run_twice(spark, scratch, table, start, result):
 
 def test_numeronym_counts_resume(spark, scratch, sf0001):
     got, _ = run_twice(spark, scratch, f"{sf0001}/book_lines.parquet", jobs.start_numeronym_counts,
-                       lambda s, w: jobs.numeronym_totals(s, w, 3))
+                       lambda s, w: jobs.numeronym_totals(s, w, 3), totals=jobs.NUMERONYM_TOTALS)
     assert_rows(got, [tuple(r) for r in corpus.numeronym_count_job(spark, sf0001, min_count=3).collect()])
 
 
@@ -72,7 +74,7 @@ def test_runtime_resume_and_quarantine(spark, scratch, sf0001):
 
 def test_degrees_resume(spark, scratch, sf0001):
     got, work = run_twice(spark, scratch, f"{sf0001}/edge_lines.parquet", jobs.start_expected_degrees,
-                          jobs.degree_totals)
+                          jobs.degree_totals, totals=jobs.DEGREE_TOTALS)
     assert_rows(got, [tuple(r) for r in graph.graph_expected_degree_job(spark, sf0001).collect()], digits=6)
     assert spark.read.parquet(f"{work}/quarantine").count() == graph.edge_line_rejects(spark, sf0001).count()
 
