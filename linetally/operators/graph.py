@@ -120,9 +120,20 @@ def degree_stats(degrees: DataFrame) -> DataFrame:
     )
 
 
-def above_mean_degree(degrees: DataFrame, col: str = "degree", truncate: bool = False) -> DataFrame:
-    """Rows of ``degrees`` whose ``col`` is strictly above the mean degree."""
-    return degrees.where(F.col(col) > mean_degree(degrees, truncate))
+def above_mean_degree(df: DataFrame, stats: DataFrame | None = None, col: str = "degree",
+                      truncate: bool = False) -> DataFrame:
+    """Rows of ``df`` whose ``col`` is strictly above the mean degree.
+
+    The mean comes from ``stats`` (a ``degree_stats`` row: ``mean_degree``,
+    or ``mean_truncated`` with ``truncate``) or, without ``stats``, from
+    ``df`` itself as a table of degrees.  With no kept vertex the mean is
+    NULL and no row passes.
+    """
+    if stats is None:
+        mean = mean_degree(df, truncate)
+    else:
+        mean = stats.select("mean_truncated" if truncate else "mean_degree").scalar()
+    return df.where(F.col(col) > mean)
 
 
 def above_mean_as_shipped(all_edges: DataFrame, degrees: DataFrame) -> DataFrame:
@@ -131,9 +142,8 @@ def above_mean_as_shipped(all_edges: DataFrame, degrees: DataFrame) -> DataFrame
     This is what the historical second phase produced, because it read the
     edge list instead of the degrees.
     """
-    m = mean_degree(degrees, truncate=True)
     rows = all_edges.select("src", F.col("dst").cast("double").alias("dst_value"))
-    return rows.where(F.col("dst_value") > m)
+    return above_mean_degree(rows, degree_stats(degrees), col="dst_value", truncate=True)
 
 
 def degree_threshold_sweep(edges: DataFrame, thresholds: tuple[float, ...] = SWEEP_THRESHOLDS) -> DataFrame:

@@ -21,12 +21,12 @@ def _rows(spark: SparkSession, root: str, *cols: str) -> DataFrame:
     return read_columns(spark, root, EDGE_LINES, *cols)
 
 
-def _edges(spark: SparkSession, root: str) -> DataFrame:
-    return g.load_edges(_rows(spark, root, "line_id", "line"))
+def _edges(spark: SparkSession, root: str, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
+    return g.load_edges(_rows(spark, root, *keep, "line"), keep=keep)
 
 
 def _degrees(spark: SparkSession, root: str, threshold: float = g.DEFAULT_THRESHOLD) -> DataFrame:
-    return g.expected_degrees(_edges(spark, root), threshold)
+    return g.expected_degrees(_edges(spark, root, keep=()), threshold)
 
 
 def read_degrees(spark: SparkSession, path: str) -> DataFrame:
@@ -50,7 +50,7 @@ def graph_expected_degree_job(spark: SparkSession, root: str, threshold: float =
     rows = _rows(spark, root, "line_id", "line")
     if quarantine:
         write_table(g.edge_line_rejects(rows).select("line_id", "reason"), quarantine)
-    degrees = g.expected_degrees(g.load_edges(rows), t)
+    degrees = g.expected_degrees(g.load_edges(_rows(spark, root, "line"), keep=()), t)
     if output:
         write_kv(degrees, output, "vertex", "degree")
         degrees = read_degrees(spark, output)
@@ -76,7 +76,7 @@ def graph_above_mean_job(spark: SparkSession, root: str, threshold: float = g.DE
 
 def graph_above_mean_as_shipped(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """``src, dst_value``: well-formed edge lines whose dst exceeds the truncated mean degree."""
-    edges = _edges(spark, root)
+    edges = _edges(spark, root, keep=())
     result = g.above_mean_as_shipped(edges, g.expected_degrees(edges, g.DEFAULT_THRESHOLD))
     if output:
         write_kv(result, output, "src", "dst_value")
@@ -114,7 +114,7 @@ def degree_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def degree_threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
     """Edges, vertices, total and mean degree for thresholds 0.1 to 0.9."""
-    return g.degree_threshold_sweep(_edges(spark, root))
+    return g.degree_threshold_sweep(_edges(spark, root, keep=()))
 
 
 def top_degree_vertices(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
@@ -129,12 +129,12 @@ def degree_histogram(spark: SparkSession, root: str) -> DataFrame:
 
 def distinct_neighbor_counts(spark: SparkSession, root: str) -> DataFrame:
     """Distinct neighbours, kept edge rows and degree per vertex."""
-    return g.distinct_neighbor_counts(_edges(spark, root))
+    return g.distinct_neighbor_counts(_edges(spark, root, keep=()))
 
 
 def probable_components(spark: SparkSession, root: str, threshold: float = g.DEFAULT_THRESHOLD) -> DataFrame:
     """``vertex, component, size`` of the graph of edges at or above ``threshold``."""
-    return connected_components(g.probable_edges(_edges(spark, root), threshold))
+    return connected_components(g.probable_edges(_edges(spark, root, keep=()), threshold))
 
 
 def approx_degree_quantiles(spark: SparkSession, root: str) -> DataFrame:

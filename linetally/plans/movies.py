@@ -57,7 +57,7 @@ def movie_genres(spark: SparkSession, root: str) -> DataFrame:
 
 def movie_runtime_country_job(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Total runtime per country; with ``output``, also writes sorted ``country<TAB>total`` lines."""
-    result = mv.runtime_by_country(_movies(spark, root))
+    result = mv.runtime_by_country(_movies(spark, root, keep=()))
     if output:
         write_kv(result, output, "country", "total_runtime")
     return result
@@ -65,7 +65,7 @@ def movie_runtime_country_job(spark: SparkSession, root: str, output: str | None
 
 def movie_genre_year_job(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Movies rated above 8.0 per year_genre; with ``output``, also writes sorted lines."""
-    result = mv.year_genre_counts(_movies(spark, root), 8.0)
+    result = mv.year_genre_counts(_movies(spark, root, keep=()), 8.0)
     if output:
         write_kv(result, output, "year_genre", "n")
     return result
@@ -110,17 +110,17 @@ def year_genre_counts_latest(spark: SparkSession, root: str) -> DataFrame:
 
 def country_runtime_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per-country entries, total, mean, shortest and longest runtime."""
-    return mv.country_runtime_stats(_movies(spark, root))
+    return mv.country_runtime_stats(_movies(spark, root, keep=()))
 
 
 def genre_rating_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per-genre rated entries, mean rating and entries above 8.0."""
-    return mv.genre_rating_stats(_movies(spark, root))
+    return mv.genre_rating_stats(_movies(spark, root, keep=()))
 
 
 def top_genres_by_year(spark: SparkSession, root: str) -> DataFrame:
     """The three genres with most movies rated above 8.0 in each year."""
-    return mv.top_genres_by_year(_movies(spark, root))
+    return mv.top_genres_by_year(_movies(spark, root, keep=()))
 
 
 def movie_reject_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -130,7 +130,7 @@ def movie_reject_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_runtime_quantiles_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 90th percentile runtime per country."""
-    return mv.runtime_quantiles_by_country(_movies(spark, root))
+    return mv.runtime_quantiles_by_country(_movies(spark, root, keep=()))
 
 
 def movie_duplicate_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -142,4 +142,4 @@ def movie_duplicate_ids(spark: SparkSession, root: str) -> DataFrame:
 
 def country_name_variants(spark: SparkSession, root: str) -> DataFrame:
     """Country names that differ only in case or surrounding white space."""
-    return mv.country_name_variants(_movies(spark, root))
+    return mv.country_name_variants(_movies(spark, root, keep=()))
