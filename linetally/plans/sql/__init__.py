@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some queries return.
+"""SQL (DuckDB dialect) stating what some queries return.
 
 Each ``<query>.sql`` file reads the raw tables as views named after them
 (``book_lines``, ``movie_rows``, ``genome_lines``, ``edge_lines``) and
@@ -12,10 +12,10 @@ from importlib import resources
 
 
 def load(name: str) -> str:
-    """Text of the reference SQL ``<name>.sql``."""
+    """Text of the SQL file ``<name>.sql``."""
     return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
 def available() -> list[str]:
-    """Names of all reference SQL files."""
+    """Names of all SQL files."""
     return sorted(p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql"))

@@ -1,4 +1,4 @@
-"""Every reference SQL file gives the same rows as the query of the same name."""
+"""Every SQL file in plans/sql gives the same rows as the query of the same name."""
 
 from __future__ import annotations
 
