@@ -148,6 +148,25 @@ def acgt_kmer_counts(df: DataFrame, col: str = "line", ks: Iterable[int] = DEFAU
     return occ.groupBy("kmer").agg(F.count(F.lit(1)).alias("n"))
 
 
+def reverse_complement(kmer: Column) -> Column:
+    """The k-mer read on the other strand: reversed, with A<->T and C<->G swapped."""
+    return F.reverse(F.translate(kmer, "ACGT", "TGCA"))
+
+
+def canonical_kmer_counts(df: DataFrame, col: str = "line", ks: Iterable[int] = DEFAULT_KS) -> DataFrame:
+    """``kmer, n`` over cleaned sequence, each k-mer merged with its reverse complement.
+
+    A k-mer and its reverse complement are the same site read on the two
+    strands; both are counted under the smaller of the two in byte order, so
+    the counts do not depend on which strand was sequenced.
+    """
+    seq = cleaned_sequence(df.select(col), col)
+    arrays = [acgt_kmer_array(F.col("seq"), k) for k in sorted(set(ks))]
+    occ = seq.select(F.explode(F.concat(*arrays) if len(arrays) > 1 else arrays[0]).alias("kmer"))
+    canonical = F.least(F.col("kmer"), reverse_complement(F.col("kmer")))
+    return occ.groupBy(canonical.alias("kmer")).agg(F.count(F.lit(1)).alias("n"))
+
+
 def approx_distinct_kmers_by_sample(df: DataFrame, col: str = "line", k: int = 21,
                                     rsd: float = 0.02) -> DataFrame:
     """``sample, est_distinct``: HyperLogLog++ estimate of distinct cleaned k-mers per sample."""

@@ -76,3 +76,8 @@ def approx_distinct_kmers_by_sample(spark: SparkSession, root: str) -> DataFrame
 def approx_frequent_21mers(spark: SparkSession, root: str, support: float = 0.0001) -> DataFrame:
     """Cleaned 21-mers holding at least ``support`` of all 21-mer occurrences."""
     return seq.frequent_kmers(_lines(spark, root, "line"), k=21, support=support)
+
+
+def canonical_kmer_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Strand-independent 2-, 3- and 4-mer counts over cleaned sequence."""
+    return seq.canonical_kmer_counts(_lines(spark, root, "line"))

@@ -149,3 +149,17 @@ def test_frequent_items_exact_on_skewed_input(spark):
     df = spark.createDataFrame(rows, "item string").repartition(4)
     got = {r.item: r.est_n for r in frequent_items(df, "item", 0.005).collect()}
     assert got == {"hot": 3000, **{f"warm{i}": 50 for i in range(5)}}
+
+
+def test_canonical_kmers(spark):
+    df = spark.createDataFrame([("ACGTT",), ("aacg\r",), (">AAAA",)], "line string")
+
+    def rc(x):
+        return x[::-1].translate(str.maketrans("ACGT", "TGCA"))
+    want = Counter()
+    for s in ("ACGTT", "AACG"):
+        for k in (2, 3, 4):
+            for i in range(len(s) - k + 1):
+                w = s[i:i + k]
+                want[min(w, rc(w))] += 1
+    assert_rows(seq.canonical_kmer_counts(df), list(want.items()))
