@@ -3,8 +3,9 @@
 A k-mer is an overlapping substring of k characters of one line; k-mers
 never span two lines.  The plain counts take characters as they are (no
 case folding, no skipping of N, header lines or carriage returns), exactly
-as the historical count job did.  ``acgt_kmer_counts`` and the 21-mer
-sketches clean the sequence first: header lines skipped, upper-cased, only
+as the historical count job did.  ``acgt_kmer_counts``,
+``canonical_kmer_counts`` and the 21-mer queries clean the sequence first:
+header lines skipped, upper-cased, a trailing carriage return removed, only
 k-mers over A, C, G, T.
 
 All k-mer lengths of one job come from a single scan: the per-length
