@@ -168,3 +168,12 @@ def test_quantiles(spark, sf001):
 def test_odd_tables(spark, odd_dir):
     assert graph.edge_line_rejects(spark, odd_dir).count() >= 0
     assert graph.edge_file_summary(spark, odd_dir).where(F.col("lines") < F.col("malformed")).count() == 0
+
+
+def test_histogram_matches_brute_force(spark, sf001):
+    import math
+    from collections import Counter
+    degrees = [r.degree for r in graph._degrees(spark, sf001).collect()]
+    want = Counter(math.floor(d) for d in degrees)
+    got = {r.bucket: r.vertices for r in graph.degree_histogram(spark, sf001).collect()}
+    assert got == dict(want) and sum(got.values()) == len(degrees)
