@@ -10,6 +10,7 @@ from linetally.plans import corpus
 from linetally.plans.sql import load
 from tests.compare import assert_rows, assert_same_as_sql
 
+# made-up corpus lines for the tests
 CORPUS = [
     "The cat, the CAT; the coat!",
     "don't well-known café",

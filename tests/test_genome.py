@@ -12,6 +12,7 @@ from linetally.plans import genome
 from linetally.plans.sql import load
 from tests.compare import assert_rows, assert_same_as_sql
 
+# made-up sequence lines for the tests
 LINES = ["ACGTA", "AAA", "C", "", "ac"]
 
 

@@ -13,6 +13,7 @@ from linetally.plans import graph
 from linetally.plans.sql import load
 from tests.compare import assert_rows, assert_same_as_sql
 
+# made-up edge-list lines for the tests: a threshold edge, a self-loop, an extra field, a repeat
 EDGES = ["1 2 0.75", "1 3 0.5", "2 3 0.25", "3 3 1.0", "4 10 0.5 extra", "1 2 0.75", "5 6 0.125"]
 
 

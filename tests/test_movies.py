@@ -10,6 +10,7 @@ from linetally.plans import movies as plans
 from linetally.plans.sql import load
 from tests.compare import assert_rows, assert_same_as_sql
 
+# made-up catalogue lines for the tests: a header, quoted fields, empty and bad values
 CSV = [
     "imdbID,title,year,runtime,genre,c5,rating,c7,country",
     '1,Alpha,1994,142 min,"Crime, Drama",x,9.3,x,USA',
