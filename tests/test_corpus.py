@@ -130,3 +130,10 @@ def test_frequent_numeronyms_bounds(spark, sf001):
     for k, est in got.items():
         assert counts[k] >= s * total / 2
         assert counts[k] <= est <= counts[k] + s * total / 2
+
+
+def test_counts_add_up_to_long_words(spark, sf001):
+    total = corpus.numeronym_count_job(spark, sf001, min_count=1).agg(F.sum("n")).first()[0]
+    long_words = corpus.book_text_stats(spark, sf001).agg(F.sum("long_words")).first()[0]
+    tokens = corpus.word_tokens(spark, sf001).where(F.length("word") >= 3).count()
+    assert total == long_words == tokens
