@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of the text file(s) at ``path``; column ``line``."""
-    raw = spark.read.option("wholetext", "false").text(path)
-    line = F.make_valid_utf8(F.col("value"))
-    # a byte-order mark at the start of a file is metadata, not text
-    line = F.regexp_replace(line, r"^\uFEFF", "")
-    return raw.select(line.alias("line"))
+    # the line reader ends lines at LF, CR and CRLF and drops a byte-order mark
+    # at the start of a file; the text itself may still hold invalid UTF-8
+    raw = spark.read.text(path)
+    return raw.select(F.make_valid_utf8(F.col("value")).alias("line"))

@@ -55,3 +55,11 @@ def test_versions(spark, scratch):
     second = write_version(spark, spark.range(5), root)
     assert latest_version(spark, root) == second
     assert spark.read.parquet(second).count() == 5
+
+
+def test_byte_order_mark_only_at_file_start(spark, scratch):
+    path = f"{scratch}/bom-{uuid.uuid4().hex}.txt"
+    # made-up file: a leading byte-order mark, and U+FEFF at the start of a later line
+    with open(path, "wb") as f:
+        f.write(b"\xef\xbb\xbfab\ncd\n\xef\xbb\xbfmid\n")
+    assert [r.line for r in read_lines(spark, path).collect()] == ["ab", "cd", "﻿mid"]
