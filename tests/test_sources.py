@@ -62,4 +62,4 @@ def test_byte_order_mark_only_at_file_start(spark, scratch):
     # made-up file: a leading byte-order mark, and U+FEFF at the start of a later line
     with open(path, "wb") as f:
         f.write(b"\xef\xbb\xbfab\ncd\n\xef\xbb\xbfmid\n")
-    assert [r.line for r in read_lines(spark, path).collect()] == ["ab", "cd", "﻿mid"]
+    assert [r.line for r in read_lines(spark, path).collect()] == ["ab", "cd", "\ufeffmid"]
