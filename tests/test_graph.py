@@ -178,3 +178,12 @@ def test_histogram_matches_brute_force(spark, sf001):
     want = Counter(math.floor(d) for d in degrees)
     got = {r.bucket: r.vertices for r in graph.degree_histogram(spark, sf001).collect()}
     assert got == dict(want) and sum(got.values()) == len(degrees)
+
+
+def test_components_hub_loops_and_repeats(spark):
+    pairs = ([(1, v) for v in range(2, 400)]          # a hub with many spokes
+             + [(500, 500), (600, 600)]               # vertices with only a self-loop
+             + [(7000, 7001), (7001, 7000), (7000, 7001)]  # repeated and reversed edge
+             + [(9000 - i, 9001 - i) for i in range(50)])  # a path walked from the top down
+    df = spark.createDataFrame(pairs, "src int, dst int")
+    assert_rows(connected_components(df), _brute_components(pairs))
