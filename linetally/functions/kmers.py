@@ -10,6 +10,7 @@ because each ``substring`` walks the UTF-8 bytes from the start.)
 
 from __future__ import annotations
 
+import numbers
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -18,9 +19,9 @@ from pyspark.sql import functions as F
 
 def _check_ks(ks: Iterable[int]) -> tuple[int, ...]:
     out = tuple(sorted(set(ks)))
-    if not out or any(isinstance(k, bool) or not isinstance(k, int) or k < 1 for k in out):
+    if not out or any(isinstance(k, bool) or not isinstance(k, numbers.Integral) or k < 1 for k in out):
         raise ValueError(f"k-mer lengths must be positive integers, got {ks!r}")
-    return out
+    return tuple(int(k) for k in out)
 
 
 def _any_kmer_pattern(k: int) -> str:

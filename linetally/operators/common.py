@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import numbers
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,14 +12,14 @@ from pyspark.sql import functions as F
 
 def check_positive_int(value, name: str) -> int:
     """Return ``value`` if it is a positive integer, else raise ``ValueError``."""
-    if isinstance(value, bool) or not isinstance(value, int) or value < 1:
+    if isinstance(value, bool) or not isinstance(value, numbers.Integral) or value < 1:
         raise ValueError(f"{name} must be a positive integer, got {value!r}")
-    return value
+    return int(value)
 
 
 def check_probability(value, name: str = "threshold") -> float:
     """Return ``value`` as a float if it is a number in [0, 1], else raise ``ValueError``."""
-    if isinstance(value, bool) or not isinstance(value, (int, float)):
+    if isinstance(value, bool) or not isinstance(value, numbers.Real):
         raise ValueError(f"{name} must be a number in [0, 1], got {value!r}")
     value = float(value)
     if math.isnan(value) or not 0.0 <= value <= 1.0:
@@ -28,7 +29,7 @@ def check_probability(value, name: str = "threshold") -> float:
 
 def check_number(value, name: str) -> float:
     """Return ``value`` as a float if it is a real number (not NaN)."""
-    if isinstance(value, bool) or not isinstance(value, (int, float)) or math.isnan(float(value)):
+    if isinstance(value, bool) or not isinstance(value, numbers.Real) or math.isnan(float(value)):
         raise ValueError(f"{name} must be a number, got {value!r}")
     return float(value)
 
