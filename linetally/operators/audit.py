@@ -24,24 +24,23 @@ def load_audit(rows: DataFrame) -> DataFrame:
     Copies of a line are first reduced to one row per (unit, line id) with
     their number, which also yields the distinct line count without a
     distinct aggregate.  A line is late when loaded more than one day after
-    the unit's first load; that needs the per-unit first load joined back to
-    the lines, a join on small per-unit rows that adaptive execution
-    broadcasts when it measures them small and otherwise splits on skew.
+    the unit's first load, so each unit's first load time is joined back to
+    its lines (a join on small per-unit rows that adaptive execution
+    broadcasts when it measures them small and otherwise splits on skew) and
+    all figures come from one aggregation over the joined lines.  Both uses
+    of the per-line rows read the same columns, so their shuffle is shared.
     """
     per_line = rows.groupBy("source", "unit", "line_id", "loaded_at").agg(F.count(F.lit(1)).alias("copies"))
-    per_unit = per_line.groupBy("source", "unit").agg(
+    firsts = per_line.groupBy("source", "unit").agg(
+        F.min("loaded_at").alias("first_loaded"), F.sum("copies").alias("unit_rows"))
+    lines = per_line.join(firsts.select("source", "unit", F.unix_micros("first_loaded").alias("first_us")),
+                          ["source", "unit"])
+    late = F.unix_micros("loaded_at") > F.col("first_us") + F.lit(DAY_MICROS)
+    return lines.groupBy("source", "unit").agg(
         F.sum("copies").cast("bigint").alias("rows"),
         F.count(F.lit(1)).alias("distinct_lines"),
         F.coalesce(F.sum(F.when(F.col("loaded_at").isNull(), F.col("copies"))), F.lit(0)).cast("bigint").alias("null_loaded"),
+        F.coalesce(F.sum(F.when(late, F.col("copies"))), F.lit(0)).cast("bigint").alias("late"),
         F.min("loaded_at").alias("first_loaded"),
         F.max("loaded_at").alias("last_loaded"),
     )
-    first = per_unit.select("source", "unit", F.unix_micros("first_loaded").alias("first_us"))
-    late = (per_line.join(first, ["source", "unit"])
-            .where(F.unix_micros("loaded_at") > F.col("first_us") + F.lit(DAY_MICROS))
-            .groupBy("source", "unit").agg(F.sum("copies").cast("bigint").alias("late")))
-    return per_unit.join(late, ["source", "unit"], "left").select(
-        "source", "unit", "rows", "distinct_lines", "null_loaded",
-        F.coalesce(F.col("late"), F.lit(0).cast("bigint")).alias("late"),
-        "first_loaded", "last_loaded",
-    )
