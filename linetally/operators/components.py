@@ -63,9 +63,12 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     """
     spark = edges.sparkSession
     ensure_dataframe_checkpoint_dir(spark)
-    u, v = F.col(src), F.col(dst)
-    vertices = edges.select(F.explode(F.array(u, v)).alias("vertex")).distinct()
-    current = (edges.where(u != v)
+    # the input is read once: its (src, dst) pairs feed both the vertex list
+    # and the first edge set, and are far smaller than what produced them
+    pairs = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).checkpoint()
+    u, v = F.col("u"), F.col("v")
+    vertices = pairs.select(F.explode(F.array(u, v)).alias("vertex")).distinct()
+    current = (pairs.where(u != v)
                .select(F.greatest(u, v).alias("a"), F.least(u, v).alias("b"))
                .distinct().checkpoint())
     for _ in range(max_rounds):
