@@ -34,9 +34,16 @@ def check_number(value, name: str) -> float:
     return float(value)
 
 
-def once_per_line(df: DataFrame, key: str = "line_id") -> DataFrame:
-    """Keep one row per delivered line: rows with equal ``key`` are copies."""
-    return df.dropDuplicates([key])
+def once_per_line(df: DataFrame) -> DataFrame:
+    """Keep one row per delivered line.
+
+    Rows with equal ``line_id`` are copies, equal in every column, so the
+    distinct rows are the distinct lines.  ``distinct`` groups on all columns
+    and runs as a hash aggregation that drops copies on the map side before
+    the shuffle; ``dropDuplicates(["line_id"])`` would instead carry the text
+    through ``first()`` and fall back to sorting all of it.
+    """
+    return df.distinct()
 
 
 def top_k_per_group(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],

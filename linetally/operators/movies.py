@@ -263,7 +263,8 @@ def duplicate_ids(movies: DataFrame) -> DataFrame:
     Input needs ``line_id, movie_id, line, file_name, loaded_at``.  Copies of
     a line (same ``line_id``) count once.
     """
-    once = movies.dropDuplicates(["line_id"])
+    # copies of a line are equal in every column: a hash-aggregated distinct
+    once = movies.select("line_id", "movie_id", "line", "file_name", "loaded_at").distinct()
     agg = once.groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.countDistinct("line").alias("versions"),
