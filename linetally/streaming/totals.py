@@ -88,9 +88,9 @@ def current_totals(spark: SparkSession, work: str, keys: Sequence[str], values:
                    schema: str) -> DataFrame:
     """Newest published value of every key; ``schema`` names keys and values.
 
-    Reads the newest snapshot written by ``compact_totals`` (if any) and only
-    the update folders of later batches; ``batch_id`` is a partition column,
-    so older folders are pruned without being opened.
+    Reads the newest snapshot written by ``compact_totals`` (if any) and the
+    committed update folders of later batches only, so older folders are
+    never opened and a batch still being written is not read.
     """
     snapshots = _batch_folders(spark, f"{work}/snapshots")
     since = snapshots[-1] if snapshots else -1
@@ -98,9 +98,12 @@ def current_totals(spark: SparkSession, work: str, keys: Sequence[str], values:
     if snapshots:
         parts.append(spark.read.schema(schema).parquet(f"{work}/snapshots/batch_id={since}")
                      .withColumn("batch_id", F.lit(since).cast("bigint")))
-    if path_exists(spark, f"{work}/updates"):
-        updates = spark.read.schema(f"{schema}, batch_id bigint").parquet(f"{work}/updates")
-        parts.append(updates.where(F.col("batch_id") > since))
+    # only committed batches (with _SUCCESS), so a batch being written is never half read
+    newer = [b for b in _batch_folders(spark, f"{work}/updates") if b > since]
+    if newer:
+        updates = (spark.read.schema(f"{schema}, batch_id bigint").option("basePath", f"{work}/updates")
+                   .parquet(*[f"{work}/updates/batch_id={b}" for b in newer]))
+        parts.append(updates)
     if not parts:
         return spark.createDataFrame([], schema)
     rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
