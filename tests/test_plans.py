@@ -30,6 +30,14 @@ def test_no_python_in_plans(spark, sf0001, module, name):
     assert "Python" not in text and "ArrowEval" not in text and "BatchEval" not in text
 
 
+@pytest.mark.parametrize("module,name", BATCH, ids=[n for _, n in BATCH])
+def test_no_cross_joins(spark, sf0001, module, name):
+    df = getattr(module, name)(spark, sf0001)
+    df.collect()
+    text = plan_text(df, "executed") + plan_text(df)
+    assert "CartesianProduct" not in text and "NestedLoopJoin" not in text and "Join Cross" not in text
+
+
 def test_kmer_job_scans_once(spark, sf001):
     text = plan_text(genome.dna_kmer_count_job(spark, sf001), "executed")
     assert text.count("FileScan parquet") == 1
