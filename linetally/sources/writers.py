@@ -43,7 +43,8 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def _version_paths(spark: SparkSession, path: str) -> list[tuple[int, str]]:
+def _versions(spark: SparkSession, path: str) -> list[tuple[int, str, bool]]:
+    """(number, folder, complete) of every ``v=N`` folder below ``path``."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -53,26 +54,29 @@ def _version_paths(spark: SparkSession, path: str) -> list[tuple[int, str]]:
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
         if name.startswith("v=") and name[2:].isdigit():
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append((int(name[2:]), f"{path.rstrip('/')}/{name}"))
+            complete = bool(fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")))
+            found.append((int(name[2:]), f"{path.rstrip('/')}/{name}", complete))
     return sorted(found)
 
 
 def latest_version(spark: SparkSession, path: str) -> str | None:
     """Folder of the newest complete snapshot below ``path``, or None."""
-    versions = _version_paths(spark, path)
-    return versions[-1][1] if versions else None
+    complete = [folder for _, folder, done in _versions(spark, path) if done]
+    return complete[-1] if complete else None
 
 
 def write_version(spark: SparkSession, df: DataFrame, path: str) -> str:
-    """Write ``df`` as the next snapshot ``v=N`` below ``path``; return its folder."""
-    versions = _version_paths(spark, path)
+    """Write ``df`` as the next snapshot ``v=N`` below ``path``; return its folder.
+
+    N follows every existing folder, complete or not, so a write that failed
+    halfway never blocks the next one; readers only see complete snapshots.
+    """
+    versions = _versions(spark, path)
     nxt = (versions[-1][0] + 1) if versions else 1
     target = f"{path.rstrip('/')}/v={nxt:08d}"
     df.write.mode("errorifexists").parquet(target)
     return target
 
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm

@@ -63,3 +63,12 @@ def test_byte_order_mark_only_at_file_start(spark, scratch):
     with open(path, "wb") as f:
         f.write(b"\xef\xbb\xbfab\ncd\n\xef\xbb\xbfmid\n")
     assert [r.line for r in read_lines(spark, path).collect()] == ["ab", "cd", "\ufeffmid"]
+
+
+def test_version_after_failed_write(spark, scratch):
+    root = f"{scratch}/versions-{uuid.uuid4().hex}"
+    first = write_version(spark, spark.range(2), root)
+    os.makedirs(f"{root}/v=00000002")  # a snapshot whose write stopped before completing
+    assert latest_version(spark, root) == first
+    third = write_version(spark, spark.range(4), root)
+    assert third.endswith("v=00000003") and latest_version(spark, root) == third
