@@ -72,9 +72,10 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
                .select(F.greatest(u, v).alias("a"), F.least(u, v).alias("b"))
                .distinct().checkpoint())
     for _ in range(max_rounds):
+        # a round leaves a forest of stars unchanged, so checking after it suffices
+        current = _small_star(_large_star(current)).checkpoint()
         if _not_a_star_forest(current) == 0:
             break
-        current = _small_star(_large_star(current)).checkpoint()
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     labelled = vertices.join(current.withColumnRenamed("a", "vertex"), "vertex", "left").select(

@@ -187,3 +187,10 @@ def test_components_hub_loops_and_repeats(spark):
              + [(9000 - i, 9001 - i) for i in range(50)])  # a path walked from the top down
     df = spark.createDataFrame(pairs, "src int, dst int")
     assert_rows(connected_components(df), _brute_components(pairs))
+
+
+def test_components_empty_and_loops_only(spark):
+    empty = spark.createDataFrame([], "src int, dst int")
+    assert connected_components(empty).count() == 0
+    loops = spark.createDataFrame([(3, 3), (4, 4), (3, 3)], "src int, dst int")
+    assert_rows(connected_components(loops), [(3, 3, 1), (4, 4, 1)])
