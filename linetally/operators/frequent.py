@@ -5,10 +5,11 @@ occurrences N.  Counting every distinct item exactly would shuffle nearly
 every occurrence when most items are rare (as with 21-mers of a genome).
 Instead:
 
-1. Every occurrence is hashed into one of ``16 / support`` buckets and the
+1. Every occurrence is hashed into one of ``4 / support`` buckets and the
    buckets are counted.  Partial aggregation leaves at most that many rows
-   per task, so this shuffle is tiny, and it yields N.  A bucket's count is
-   at least the count of every item in it.
+   per task, so this shuffle is small, and it yields N.  A bucket's count is
+   at least the count of every item in it; a bucket of rare items carries
+   about N / buckets = support * N / 4, a quarter of the threshold.
 2. Only buckets with at least ``support * N`` occurrences can hold a
    frequent item; there are at most ``1 / support`` of them, a bound known
    before the job runs, so they are broadcast.  Occurrences in those buckets
@@ -31,7 +32,7 @@ def frequent_items(items: DataFrame, col: str, support: float, buckets: int | No
     """``col, est_n`` for every value of ``col`` with at least ``support`` of all rows."""
     if not 0.0 < support <= 1.0:
         raise ValueError(f"support must lie in (0, 1], got {support!r}")
-    n_buckets = buckets or int(math.ceil(16.0 / support))
+    n_buckets = buckets or int(math.ceil(4.0 / support))
     bucket = F.pmod(F.xxhash64(col), F.lit(n_buckets))
     keyed = items.select(col, bucket.alias("bucket"))
     per_bucket = keyed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
