@@ -50,3 +50,9 @@ def acgt_kmer_array(line: Column, k: int) -> Column:
     """Overlapping substrings of length ``k`` made only of A, C, G and T."""
     (k,) = _check_ks([k])
     return F.regexp_extract_all(line, F.lit(_acgt_kmer_pattern(k)), 1)
+
+
+def acgt_kmers_of_lengths(line: Column, ks: Iterable[int]) -> Column:
+    """One array holding the A/C/G/T-only k-mers of every length in ``ks``."""
+    arrays = [acgt_kmer_array(line, k) for k in _check_ks(ks)]
+    return arrays[0] if len(arrays) == 1 else F.concat(*arrays)

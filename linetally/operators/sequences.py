@@ -21,7 +21,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linetally.functions.kmers import acgt_kmer_array, kmers_of_lengths
+from linetally.functions.kmers import acgt_kmer_array, acgt_kmers_of_lengths, kmers_of_lengths
 from linetally.operators.frequent import frequent_items
 
 DEFAULT_KS = (2, 3, 4)
@@ -81,8 +81,7 @@ def missing_kmers(df: DataFrame, col: str = "line", ks: Iterable[int] = DEFAULT_
     what makes broadcasting it safe.
     """
     ks = tuple(sorted(set(ks)))
-    arrays = [acgt_kmer_array(F.col(col), k) for k in ks]
-    seen = df.select(F.explode(F.concat(*arrays) if len(arrays) > 1 else arrays[0]).alias("kmer")).distinct()
+    seen = df.select(F.explode(acgt_kmers_of_lengths(F.col(col), ks)).alias("kmer")).distinct()
     candidates = all_acgt_kmers(df.sparkSession, ks)
     return candidates.join(F.broadcast(seen), "kmer", "left_anti").select("k", "kmer")
 
@@ -144,11 +143,17 @@ def cleaned_sequence(df: DataFrame, col: str = "line") -> DataFrame:
 def acgt_kmer_counts(df: DataFrame, col: str = "line", ks: Iterable[int] = DEFAULT_KS) -> DataFrame:
     """``kmer, n`` over cleaned sequence: only k-mers made of A, C, G, T."""
     seq = cleaned_sequence(df.select(col), col)
-    arrays = [acgt_kmer_array(F.col("seq"), k) for k in sorted(set(ks))]
-    occ = seq.select(F.explode(F.concat(*arrays) if len(arrays) > 1 else arrays[0]).alias("kmer"))
+    occ = seq.select(F.explode(acgt_kmers_of_lengths(F.col("seq"), ks)).alias("kmer"))
     return occ.groupBy("kmer").agg(F.count(F.lit(1)).alias("n"))
 
 
+def acgt_kmer_counts_by_sample(df: DataFrame, col: str = "line", ks: Iterable[int] = DEFAULT_KS) -> DataFrame:
+    """``sample, kmer, n`` over cleaned sequence: only k-mers made of A, C, G, T, per sample."""
+    seq = cleaned_sequence(df.select("sample", col), col)
+    occ = seq.select("sample", F.explode(acgt_kmers_of_lengths(F.col("seq"), ks)).alias("kmer"))
+    return occ.groupBy("sample", "kmer").agg(F.count(F.lit(1)).alias("n"))
+
+
 def reverse_complement(kmer: Column) -> Column:
     """The k-mer read on the other strand: reversed, with A<->T and C<->G swapped."""
     return F.reverse(F.translate(kmer, "ACGT", "TGCA"))
@@ -162,8 +167,7 @@ def canonical_kmer_counts(df: DataFrame, col: str = "line", ks: Iterable[int] =
     the counts do not depend on which strand was sequenced.
     """
     seq = cleaned_sequence(df.select(col), col)
-    arrays = [acgt_kmer_array(F.col("seq"), k) for k in sorted(set(ks))]
-    occ = seq.select(F.explode(F.concat(*arrays) if len(arrays) > 1 else arrays[0]).alias("kmer"))
+    occ = seq.select(F.explode(acgt_kmers_of_lengths(F.col("seq"), ks)).alias("kmer"))
     canonical = F.least(F.col("kmer"), reverse_complement(F.col("kmer")))
     return occ.groupBy(canonical.alias("kmer")).agg(F.count(F.lit(1)).alias("n"))
 

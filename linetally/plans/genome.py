@@ -81,3 +81,8 @@ def approx_frequent_21mers(spark: SparkSession, root: str, support: float = 0.00
 def canonical_kmer_counts(spark: SparkSession, root: str) -> DataFrame:
     """Strand-independent 2-, 3- and 4-mer counts over cleaned sequence."""
     return seq.canonical_kmer_counts(_lines(spark, root, "line"))
+
+
+def kmer_counts_by_sample_acgt(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned 2-, 3- and 4-mer counts per sample, over A, C, G, T only."""
+    return seq.acgt_kmer_counts_by_sample(_lines(spark, root, "sample", "line"))

@@ -164,3 +164,8 @@ def test_canonical_kmers(spark):
                 w = s[i:i + k]
                 want[min(w, rc(w))] += 1
     assert_rows(seq.canonical_kmer_counts(df), list(want.items()))
+
+
+def test_acgt_by_sample_sums_to_acgt_counts(spark, sf001):
+    by_sample = genome.kmer_counts_by_sample_acgt(spark, sf001).groupBy("kmer").agg(F.sum("n").alias("n"))
+    assert_rows(by_sample, [tuple(r) for r in genome.kmer_counts_acgt(spark, sf001).collect()])
