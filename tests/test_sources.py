@@ -72,3 +72,12 @@ def test_version_after_failed_write(spark, scratch):
     assert latest_version(spark, root) == first
     third = write_version(spark, spark.range(4), root)
     assert third.endswith("v=00000003") and latest_version(spark, root) == third
+
+
+def test_spread_only_narrow_inputs(spark):
+    from linetally.sources.tables import spread_narrow_input
+    slots = spark.sparkContext.defaultParallelism
+    narrow = spark.range(100).coalesce(1)
+    assert spread_narrow_input(narrow).rdd.getNumPartitions() == slots
+    wide = spark.range(1000).repartition(slots * 4)
+    assert spread_narrow_input(wide) is wide
