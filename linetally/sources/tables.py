@@ -62,8 +62,13 @@ def spread_narrow_input(df: DataFrame) -> DataFrame:
     without spreading, while the rest is spread (round-robin dealing was
     measured 50% slower here, because of the sort it needs for retries).
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 4 <= slots:
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except NotImplementedError:
+        # sessions without access to the SparkContext (Spark Connect) keep the scan as it is
+        return df
+    if splits * 4 <= slots:
         return df.repartition(slots, *df.columns)
     return df
 
