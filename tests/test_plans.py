@@ -78,3 +78,12 @@ def test_degrees_shared_by_stats_and_filter(spark, sf001):
     df.collect()
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "ReusedExchange" in text
+
+
+def test_top_k_limits_before_the_shuffle(spark, sf001):
+    for df in (corpus.top_numeronyms_per_book(spark, sf001), movies.top_genres_by_year(spark, sf001)):
+        df.collect()
+        assert "WindowGroupLimit" in plan_text(df, "executed")
+    top = graph.top_degree_vertices(spark, sf001)
+    top.collect()
+    assert "TakeOrderedAndProject" in plan_text(top, "executed")
