@@ -36,6 +36,7 @@ SCHEMAS = {
 
 
 def table_path(root: str, name: str) -> str:
+    """Location of table ``name`` below ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

@@ -52,6 +52,7 @@ def compact(spark: SparkSession, work: str, totals: tuple) -> int | None:
 
 def start_numeronym_counts(spark: SparkSession, source: str, work: str, trigger: dict | None = None,
                            max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
+    """Start the running numeronym totals over the ``book_lines`` files landing at ``source``."""
     lines = read_stream(spark, source, BOOK_LINES, max_files_per_trigger).select("line")
     counts = numeronym_occurrences(lines).groupBy("numeronym").agg(F.count(F.lit(1)).alias("n"))
     return [start_totals(counts, work, trigger=trigger)]
@@ -81,6 +82,7 @@ def utc_day(ts: F.Column) -> F.Column:
 
 def start_numeronym_daily(spark: SparkSession, source: str, work: str, trigger: dict | None = None,
                           max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
+    """Start the running numeronym totals per UTC load day (rows without a load time left out)."""
     lines = read_stream(spark, source, BOOK_LINES, max_files_per_trigger)
     dated = lines.where(F.col("loaded_at").isNotNull()).select(utc_day(F.col("loaded_at")).alias("day"), "line")
     counts = numeronym_occurrences(dated, keep=("day",)).groupBy("day", "numeronym").agg(
@@ -89,6 +91,7 @@ def start_numeronym_daily(spark: SparkSession, source: str, work: str, trigger:
 
 
 def numeronym_daily_totals(spark: SparkSession, work: str) -> DataFrame:
+    """Current ``day, numeronym, n`` totals of a daily numeronym stream."""
     return current_totals(spark, work, *NUMERONYM_DAILY_TOTALS)
 
 
@@ -103,11 +106,13 @@ def streaming_numeronym_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def start_kmer_counts(spark: SparkSession, source: str, work: str, trigger: dict | None = None,
                       max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
+    """Start the running 2-, 3- and 4-mer totals over ``genome_lines`` files landing at ``source``."""
     lines = read_stream(spark, source, GENOME_LINES, max_files_per_trigger).select("line")
     return [start_totals(seq.kmer_counts(lines), work, trigger=trigger)]
 
 
 def kmer_totals(spark: SparkSession, work: str) -> DataFrame:
+    """Current ``kmer, n`` totals of a k-mer stream."""
     return current_totals(spark, work, *KMER_TOTALS)
 
 
@@ -122,6 +127,7 @@ def streaming_kmer_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def start_runtime_by_country(spark: SparkSession, source: str, work: str, trigger: dict | None = None,
                              max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
+    """Start the running runtime totals per country and the quarantine of rejected catalogue lines."""
     rows = read_stream(spark, source, MOVIE_ROWS, max_files_per_trigger).select("line_id", "line")
     totals = mv.runtime_by_country(mv.load_movies(rows))
     rejects = mv.movie_rejects(rows)
@@ -129,6 +135,7 @@ def start_runtime_by_country(spark: SparkSession, source: str, work: str, trigge
 
 
 def runtime_totals(spark: SparkSession, work: str) -> DataFrame:
+    """Current ``country, total_runtime`` totals of a runtime stream."""
     return current_totals(spark, work, *RUNTIME_TOTALS)
 
 
@@ -144,6 +151,7 @@ def streaming_runtime_by_country(spark: SparkSession, root: str) -> DataFrame:
 def start_expected_degrees(spark: SparkSession, source: str, work: str, threshold: float = 0.5,
                            trigger: dict | None = None,
                            max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
+    """Start the running expected degrees and the quarantine of malformed edge lines."""
     t = check_probability(threshold)
     rows = read_stream(spark, source, EDGE_LINES, max_files_per_trigger).select(
         "line_id", "file_name", "line_no", "line")
@@ -153,6 +161,7 @@ def start_expected_degrees(spark: SparkSession, source: str, work: str, threshol
 
 
 def degree_totals(spark: SparkSession, work: str) -> DataFrame:
+    """Current ``vertex, degree`` totals of an expected-degree stream."""
     return current_totals(spark, work, *DEGREE_TOTALS)
 
 
@@ -172,6 +181,7 @@ MOVIE_REJECT_SCHEMA = "line_id bigint, line string, reason string"
 
 def start_catalog_load(spark: SparkSession, source: str, work: str, trigger: dict | None = None,
                        max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
+    """Start appending parsed catalogue rows, and rejected lines, as catalogue lines land."""
     rows = read_stream(spark, source, MOVIE_ROWS, max_files_per_trigger).select("line_id", "line")
     return [
         start_append(mv.load_movies(rows), f"{work}/catalogue", f"{work}/checkpoints/catalogue", trigger),
@@ -180,6 +190,7 @@ def start_catalog_load(spark: SparkSession, source: str, work: str, trigger: dic
 
 
 def catalogue_rows(spark: SparkSession, work: str) -> DataFrame:
+    """Rows committed so far by a catalogue stream."""
     return read_appended(spark, f"{work}/catalogue", CATALOGUE_SCHEMA)
 
 
