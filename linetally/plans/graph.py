@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from linetally.operators import graph as g
 from linetally.operators.common import check_probability, once_per_line
 from linetally.operators.components import connected_components
+from linetally.session import ensure_dataframe_checkpoint_dir
 from linetally.sources.tables import EDGE_LINES, read_columns
 from linetally.sources.writers import write_kv, write_table
 
@@ -29,6 +30,20 @@ def _degrees(spark: SparkSession, root: str, threshold: float = g.DEFAULT_THRESH
     return g.expected_degrees(_edges(spark, root, keep=()), threshold)
 
 
+def _parse_once_and_quarantine(spark: SparkSession, root: str, quarantine: str) -> DataFrame:
+    """Parse every line once, write the malformed ones to ``quarantine``, return the edges.
+
+    The parsed lines (line id, reason and three numbers, far smaller than the
+    text) are checkpointed to the shared checkpoint folder, so the text is
+    read and split once for both outputs.
+    """
+    ensure_dataframe_checkpoint_dir(spark)
+    parsed = g.split_edge_lines(_rows(spark, root, "line_id", "line")).select(
+        "line_id", "reason", "src", "dst", "prob").checkpoint()
+    write_table(parsed.where(F.col("reason").isNotNull()).select("line_id", "reason"), quarantine)
+    return parsed.where(F.col("reason").isNull()).select("line_id", "src", "dst", "prob")
+
+
 def read_degrees(spark: SparkSession, path: str) -> DataFrame:
     """Degrees written by ``graph_expected_degree_job`` as ``vertex<TAB>degree`` lines."""
     parts = F.split(F.col("value"), "\t")
@@ -47,10 +62,11 @@ def graph_expected_degree_job(spark: SparkSession, root: str, threshold: float =
     vertex count for the second phase are written as a one-row table.
     """
     t = check_probability(threshold)
-    rows = _rows(spark, root, "line_id", "line")
     if quarantine:
-        write_table(g.edge_line_rejects(rows).select("line_id", "reason"), quarantine)
-    degrees = g.expected_degrees(g.load_edges(_rows(spark, root, "line"), keep=()), t)
+        edges = _parse_once_and_quarantine(spark, root, quarantine)
+    else:
+        edges = g.load_edges(_rows(spark, root, "line"), keep=())
+    degrees = g.expected_degrees(edges, t)
     if output:
         write_kv(degrees, output, "vertex", "degree")
         degrees = read_degrees(spark, output)
@@ -86,10 +102,10 @@ def graph_above_mean_as_shipped(spark: SparkSession, root: str, output: str | No
 def edge_list_load(spark: SparkSession, root: str, output: str | None = None,
                    quarantine: str | None = None) -> DataFrame:
     """``line_id, src, dst, prob`` for every well-formed line; optionally written with its rejects."""
-    rows = _rows(spark, root, "line_id", "line")
-    edges = g.load_edges(rows)
     if quarantine:
-        write_table(g.edge_line_rejects(rows).select("line_id", "reason"), quarantine)
+        edges = _parse_once_and_quarantine(spark, root, quarantine)
+    else:
+        edges = g.load_edges(_rows(spark, root, "line_id", "line"))
     if output:
         write_table(edges, output)
     return edges

@@ -31,8 +31,10 @@ def test_latest_versions_merge_reruns_change_nothing(spark, sf0001, scratch):
 def test_edge_table_and_quarantine(spark, sf0001, scratch):
     edges, q = _out(scratch, "edges"), _out(scratch, "bad-edges")
     loaded = graph.edge_list_load(spark, sf0001, output=edges, quarantine=q)
-    assert spark.read.parquet(edges).count() == loaded.count()
+    assert spark.read.parquet(edges).count() == loaded.count() == graph.edge_list_load(spark, sf0001).count()
     assert spark.read.parquet(q).columns == ["line_id", "reason"]
+    assert_rows(spark.read.parquet(q),
+                [tuple(r) for r in graph.edge_line_rejects(spark, sf0001).select("line_id", "reason").collect()])
 
 
 def test_sorted_kmer_and_shipped_outputs(spark, sf0001, scratch):
