@@ -17,10 +17,10 @@ from linetally.operators import movies as mv
 from linetally.operators import numeronyms as nym
 from linetally.operators import sequences as seq
 from linetally.operators.common import check_probability
-from linetally.plans.graph import read_degrees
+from linetally.plans.graph import load_edges_with_quarantine, read_degrees
 from linetally.sources.tables import spread_narrow_input
 from linetally.sources.text_files import read_lines
-from linetally.sources.writers import write_kv, write_table
+from linetally.sources.writers import write_kv
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
@@ -73,8 +73,10 @@ def expected_degrees_from_text(spark: SparkSession, path: str, output: str | Non
     t = check_probability(threshold)
     lines = _lines(spark, path)
     if quarantine:
-        write_table(g.edge_line_rejects(lines, keep=()), quarantine)
-    degrees = g.expected_degrees(g.load_edges(lines, keep=()), t)
+        edges = load_edges_with_quarantine(spark, lines, quarantine, keep=())
+    else:
+        edges = g.load_edges(lines, keep=())
+    degrees = g.expected_degrees(edges, t)
     if output:
         write_kv(degrees, output, "vertex", "degree")
         degrees = read_degrees(spark, output)

@@ -30,18 +30,21 @@ def _degrees(spark: SparkSession, root: str, threshold: float = g.DEFAULT_THRESH
     return g.expected_degrees(_edges(spark, root, keep=()), threshold)
 
 
-def _parse_once_and_quarantine(spark: SparkSession, root: str, quarantine: str) -> DataFrame:
-    """Parse every line once, write the malformed ones to ``quarantine``, return the edges.
-
-    The parsed lines (line id, reason and three numbers, far smaller than the
-    text) are checkpointed to the shared checkpoint folder, so the text is
-    read and split once for both outputs.
+def load_edges_with_quarantine(spark: SparkSession, rows: DataFrame, quarantine: str,
+                               keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
+    """Parse edge lines once, write the malformed ones to ``quarantine``, return the edges.
+
+    The parsed lines (``keep`` columns, reason and three numbers, far smaller
+    than the text) are checkpointed to the shared checkpoint folder, so the
+    text is read and split once for both outputs.  The quarantine table holds
+    the ``keep`` columns (or the line itself when none are kept) and the reason.
     """
     ensure_dataframe_checkpoint_dir(spark)
-    parsed = g.split_edge_lines(_rows(spark, root, "line_id", "line")).select(
-        "line_id", "reason", "src", "dst", "prob").checkpoint()
-    write_table(parsed.where(F.col("reason").isNotNull()).select("line_id", "reason"), quarantine)
-    return parsed.where(F.col("reason").isNull()).select("line_id", "src", "dst", "prob")
+    ids = list(keep) if keep else ["line"]
+    parsed = g.split_edge_lines(rows, keep=keep).select(
+        *ids, "reason", "src", "dst", "prob").checkpoint()
+    write_table(parsed.where(F.col("reason").isNotNull()).select(*ids, "reason"), quarantine)
+    return parsed.where(F.col("reason").isNull()).select(*keep, "src", "dst", "prob")
 
 
 def read_degrees(spark: SparkSession, path: str) -> DataFrame:
@@ -63,7 +66,7 @@ def graph_expected_degree_job(spark: SparkSession, root: str, threshold: float =
     """
     t = check_probability(threshold)
     if quarantine:
-        edges = _parse_once_and_quarantine(spark, root, quarantine)
+        edges = load_edges_with_quarantine(spark, _rows(spark, root, "line_id", "line"), quarantine)
     else:
         edges = g.load_edges(_rows(spark, root, "line"), keep=())
     degrees = g.expected_degrees(edges, t)
@@ -103,7 +106,7 @@ def edge_list_load(spark: SparkSession, root: str, output: str | None = None,
                    quarantine: str | None = None) -> DataFrame:
     """``line_id, src, dst, prob`` for every well-formed line; optionally written with its rejects."""
     if quarantine:
-        edges = _parse_once_and_quarantine(spark, root, quarantine)
+        edges = load_edges_with_quarantine(spark, _rows(spark, root, "line_id", "line"), quarantine)
     else:
         edges = g.load_edges(_rows(spark, root, "line_id", "line"))
     if output:
