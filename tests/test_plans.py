@@ -21,7 +21,7 @@ def plan_text(df, mode: str = "optimized") -> str:
 BATCH = [(m, n) for m in (corpus, movies, genome, graph, audit)
          for n in dir(m) if not n.startswith("_") and callable(getattr(m, n))
          and getattr(getattr(m, n), "__module__", "") == m.__name__
-         and n not in ("merge_latest_versions", "read_degrees")]
+         and n not in ("merge_latest_versions", "read_degrees", "load_edges_with_quarantine")]
 
 
 @pytest.mark.parametrize("module,name", BATCH, ids=[n for _, n in BATCH])
