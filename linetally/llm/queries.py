@@ -7,15 +7,22 @@ compare between runs.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.llm import line_dedup, mixing, secrets, sentencepiece, vector_search
+from linetally.llm import (
+    language, language_model, line_dedup, mixing, neighbours, quality, secrets, sentencepiece, spots, text,
+    vector_search,
+)
 from linetally.sources.tables import read_table
 
 TOKENIZER_FILE = "piece_bpe_32k.model"
+# Documents with at least this score count as good.
+GOOD_QUALITY = 0.3
 
 
 def tokenizer_model() -> bytes:
@@ -68,3 +75,61 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def source_mixture(spark: SparkSession, root: str) -> DataFrame:
     """Words that a mix of all sources takes from each document."""
     return mixing.mixture(read_table(spark, root, "documents"))
+
+
+def language_names(spark: SparkSession, root: str) -> DataFrame:
+    """Language of each document, learnt from four fifths of them."""
+    docs = read_table(spark, root, "documents")
+    held_out = text.fold(F.col("doc_id"), 5) == 0
+    filters = language.fit_languages(docs.where(~held_out).select("text", "lang"))
+    found = docs.select("doc_id", held_out.alias("held_out"), language.language(F.col("text"), filters).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of each document, learnt from labels of four fifths of them."""
+    docs = read_table(spark, root, "documents")
+    held_out = text.fold(F.col("doc_id"), 5) == 0
+    labels = read_table(spark, root, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    voters = quality.fit_voters(docs, labels)
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality.quality_score(F.col("text"), voters).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_QUALITY).cast("int"))
+
+
+def text_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint of each document, and how it changes when the last quarter gives way to other text.
+
+    The other text is the beginning of the next document by id.  The
+    fingerprint is also compared with that of the next document itself.
+    """
+    docs = read_table(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    row = ("n_chars bigint,edited_sha256 string,fingerprint string,edited_fingerprint string,"
+           "near_edited double,near_next double,n_spots int")
+
+    @F.arrow_udf(f"struct<{row}>")
+    def compare(texts: pa.Array, following: pa.Array) -> pa.Array:
+        out = []
+        for start in range(0, len(texts), 256):
+            own, after = (column[start:start + 256].to_pylist() for column in (texts, following))
+            edited = [t[:len(t) - len(t) // 4] + (a or "")[:len(t) // 4] for t, a in zip(own, after)]
+            spot = spots.spot_signatures(own + edited + [a or "" for a in after])
+            n = len(own)
+            out += [{"n_chars": len(t), "edited_sha256": hashlib.sha256(e.encode()).hexdigest(),
+                     "fingerprint": spots.pack(a), "edited_fingerprint": spots.pack(b),
+                     "near_edited": spots.likeness(a, b), "near_next": spots.likeness(a, c), "n_spots": len(a)}
+                    for t, e, a, b, c in zip(own, edited, spot[:n], spot[n:2 * n], spot[2 * n:])]
+        kinds = {"bigint": pa.int64(), "string": pa.string(), "double": pa.float64(), "int": pa.int32()}
+        return pa.array(out, pa.struct([(name, kinds[kind]) for name, kind in map(str.split, row.split(","))]))
+
+    pairs = neighbours.with_next(docs, "doc_id", "text", "following")
+    return pairs.select("doc_id", compare("text", "following").alias("c")).select("doc_id", "c.*")
+
+
+def text_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probability of each document under a model of six sevenths of them."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    held_out = text.fold(F.col("doc_id"), 7) == 2
+    model = language_model.fit_language_model(docs.where(~held_out).select("text"))
+    return language_model.score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
