@@ -9,6 +9,7 @@ filter has a fixed size and is sent to all tasks.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,7 +29,7 @@ _PROBES = 5
 _CAPACITY = int(_SEGMENTS * _SEGMENT_BITS * math.log(2) / _PROBES)
 # most frequent words, whose exact counts are sent to all tasks
 _FREQUENT = 1 << 17
-_TOKENS_AT_ONCE = 1 << 20
+_TOKENS_AT_ONCE = 1 << 18
 _M1, _M2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
@@ -90,12 +91,19 @@ def _level_counts() -> np.ndarray:
     return np.concatenate([[0], (low + high) / 2])
 
 
-def _places(keys: np.ndarray, level: np.ndarray | int) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Segment of each key, and its bits there for a level."""
-    segment = (_mix(keys) >> np.uint64(56)).astype(np.int64)
-    mixed = _mix(keys + np.asarray(level, np.uint64) * _M1)
-    step = mixed >> np.uint64(32) | np.uint64(1)
-    return segment, [((mixed + np.uint64(i) * step) % np.uint64(_SEGMENT_BITS)).astype(np.int64) for i in range(_PROBES)]
+def _segment(keys: np.ndarray) -> np.ndarray:
+    """Part of the filter that holds each key."""
+    return (_mix(keys) >> np.uint64(56)).astype(np.int64)
+
+
+def _places(keys: np.ndarray, level: int) -> Iterator[np.ndarray]:
+    """Bits of each key in its segment for a level.  Keys sent in between replace the first ones."""
+    mixed = _mix(keys + np.uint64(level) * _M2)
+    for probe in range(_PROBES):
+        at = (mixed + np.uint64(probe) * (mixed >> np.uint64(32) | np.uint64(1))) & np.uint64(_SEGMENT_BITS - 1)
+        kept = yield at.astype(np.int64)
+        if kept is not None:
+            mixed = mixed[kept]
 
 
 @dataclass(frozen=True)
@@ -115,14 +123,16 @@ class LanguageModel:
     def about(self, keys: np.ndarray) -> np.ndarray:
         """Approximate counts of n-grams, from the filter."""
         level = np.zeros(len(keys), np.int64)
-        left = np.arange(len(keys))
+        left, start = np.arange(len(keys)), _segment(keys) * _SEGMENT_BITS
         while left.size:
-            segment, places = _places(keys[left], int(level[left[0]]) + 1)
-            within = np.arange(len(left))
-            for place in places:
-                at = segment[within] * _SEGMENT_BITS + place[within]
-                within = within[self.bits[at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1]
-            left = left[within]
+            places = _places(keys[left], int(level[left[0]]) + 1)
+            place = next(places)
+            for probe in range(_PROBES):
+                at = start[left] + place
+                hit = self.bits[at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1
+                left = left[hit]
+                if probe < _PROBES - 1:
+                    place = places.send(hit)
             level[left] += 1
         return _level_counts()[level]
 
@@ -131,7 +141,7 @@ def _segment_bits(rows: pd.DataFrame) -> pd.DataFrame:
     keys, level = rows["key"].to_numpy().view(np.uint64), rows["level"].to_numpy()
     bits = np.zeros(_SEGMENT_BITS, bool)
     for below in range(1, int(level.max()) + 1):
-        for places in _places(keys[level >= below], below)[1]:
+        for places in _places(keys[level >= below], below):
             bits[places] = True
     return pd.DataFrame({"segment": rows["segment"].iloc[:1], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
 
@@ -168,7 +178,7 @@ def fit_language_model(text: DataFrame, least_pairs: int = 2) -> LanguageModel:
 
     @F.arrow_udf("int")
     def segment(key: pa.Array) -> pa.Array:
-        return pa.array(_places(np.asarray(key, np.int64).view(np.uint64), 1)[0].astype(np.int32))
+        return pa.array(_segment(np.asarray(key, np.int64).view(np.uint64)).astype(np.int32))
 
     bits = np.zeros((_SEGMENTS, _SEGMENT_BITS // 8), np.uint8)
     built = keys.select(segment("key").alias("segment"), "key", "level").groupBy("segment")

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.llm import (
-    language, language_model, line_dedup, mixing, neighbours, quality, secrets, sentencepiece, spots, text,
-    vector_search,
+    language, language_model, line_dedup, mixing, near_duplicates, neighbours, quality, secrets, sentencepiece, spots,
+    text, vector_search,
 )
 from linetally.sources.tables import read_table
 
@@ -133,3 +133,8 @@ def text_likelihood(spark: SparkSession, root: str) -> DataFrame:
     return language_model.score_texts(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Group of near-duplicates that each document belongs to, by shingles of four words."""
+    return near_duplicates.near_duplicates(read_table(spark, root, "documents"), shingle_words=4)
