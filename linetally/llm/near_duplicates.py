@@ -6,7 +6,9 @@ of a tree puts similar sets side by side: the next ones in that order share the
 longest prefixes that the region offers, deep where many texts are alike and
 shallow elsewhere.  These neighbours are candidates.  The full sets of the
 closest candidates are compared first, and pairs that a chain of links already
-joins are not compared at all.
+joins are not compared at all.  In the end, groups in which close texts turned
+out unlike are compared as a whole, so that a dense group loses no member whose
+only link is far away in every order.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,6 +34,8 @@ _NEIGHBOURS = 4
 # links that each group tries in turn; the last time it tries all that are left
 _TRIES = (1, 4, None)
 _SALTS = 16
+# texts of a group that one task compares at once
+_BLOCK = 1000
 _SHINGLES_AT_ONCE = 1 << 19
 _FACTORS = np.random.default_rng(20).integers(1, 2 ** 63, _TREES * _DEPTH, np.uint64) * np.uint64(2) + np.uint64(1)
 _M1, _M2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x9E3779B97F4A7C15)
@@ -164,13 +169,13 @@ def _linked(docs: DataFrame, pairs: DataFrame, shingle_words: int, percent: int)
     @F.arrow_udf("array<bigint>")
     def shingles(rows: pa.Array) -> pa.Array:
         sets = _shingle_sets(rows, shingle_words)
-        return pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))
+        return pa.array([np.sort(s.view(np.int64)) for s in sets], pa.list_(pa.int64()))
 
     candidates = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
     texts = docs.select("doc_id", "text").join(candidates, F.col("doc_id") == F.col("doc")).dropDuplicates(["doc_id"])
     sets = _saved(texts.select("doc", shingles(_word_hashes(F.col("text"))).alias("set")), "near-duplicate-shingles")
 
-    links = None
+    links = failed = None
     left = pairs.select("a", "b", "closeness", F.col("a").alias("group_a"), F.col("b").alias("group_b"))
     for tries in _TRIES:
         chosen = left
@@ -186,13 +191,59 @@ def _linked(docs: DataFrame, pairs: DataFrame, shingle_words: int, percent: int)
                     .alias("linked")), "near-duplicate-links")
         new = compared.where("linked").select("a", "b")
         links = new if links is None else links.unionByName(new)
-        labels = connected_components(links, "a", "b").select(F.col("vertex").alias("doc"), "component")
+        unlike = compared.where("not linked").select("a", "b")
+        failed = unlike if failed is None else failed.unionByName(unlike)
+        labels = _saved(connected_components(links, "a", "b").withColumnRenamed("vertex", "doc"), "near-duplicate-labels")
         if not tries:
-            return labels
-        labels = _saved(labels, "near-duplicate-labels")
+            links = links.unionByName(_links_between_groups(failed, labels, sets, percent))
+            return connected_components(links, "a", "b").select(F.col("vertex").alias("doc"), "component")
+        labels = labels.select("doc", "component")
         left = left.join(compared.select("a", "b"), ["a", "b"], "left_anti").select("a", "b", "closeness")
         for side in ("a", "b"):
             left = left.join(labels.toDF(side, f"label_{side}"), side, "left").withColumn(
                 f"group_{side}", F.coalesce(f"label_{side}", side)).drop(f"label_{side}")
         left = _saved(left.where("group_a != group_b"), "near-duplicate-left")
     raise AssertionError("the last try takes all pairs")
+
+
+def _links_between_groups(failed: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between groups that have a pair of close but unlinked texts.
+
+    Another text of the larger group may still be linked with one of the
+    smaller.  All texts of the smaller group are compared with all of the
+    larger, which comes in blocks of bounded size.
+    """
+    grouped = sets.join(labels, "doc", "left").select(
+        "doc", "set", F.coalesce("component", "doc").alias("component"), F.coalesce("size", F.lit(1)).alias("size"))
+    grouped = _saved(grouped, "near-duplicate-groups")
+    members = grouped.select("doc", "component", "size")
+    contacts = failed
+    for side in ("a", "b"):
+        contacts = contacts.join(members.toDF(side, f"group_{side}", f"size_{side}"), side)
+    a, b = (F.struct(F.col(f"size_{side}").alias("size"), F.col(f"group_{side}").alias("group")) for side in "ab")
+    contacts = (contacts.where("group_a != group_b and size_a + size_b > 2")
+                .select(F.least(a, b).alias("small"), F.greatest(a, b).alias("large")).distinct()
+                .select(F.col("small.group").alias("component"), F.col("large.group").alias("host"),
+                        F.ceil(F.col("large.size") / _BLOCK).cast("int").alias("blocks")))
+    contacts = _saved(contacts, "near-duplicate-contacts")
+    guests = (grouped.select("doc", "set", "component").join(contacts, "component")
+              .select("host", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "doc", "set")
+              .toDF("host", "block", "doc", "set"))
+    blocks = F.ceil(F.col("size") / _BLOCK).cast("int")
+    hosts = (grouped.join(contacts.select(F.col("host").alias("component")).distinct(), "component", "left_semi")
+             .select(F.col("component").alias("host"), F.pmod(F.hash("doc"), blocks).alias("block"), "doc", "set"))
+
+    def compare(guests, hosts):
+        found = []
+        if len(guests) and len(hosts):
+            lengths = hosts["set"].map(len).to_numpy()
+            starts, flat = np.cumsum(lengths) - lengths, np.concatenate(list(hosts["set"]))
+            for doc, own in zip(guests["doc"], guests["set"]):
+                at = np.minimum(np.searchsorted(own, flat), len(own) - 1)
+                shared = np.add.reduceat((own[at] == flat).astype(np.int64), starts)
+                like = np.flatnonzero(100 * shared >= percent * (lengths + len(own) - shared))
+                found += [(doc, hosts["doc"].iloc[i]) for i in like[:1]]
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    return _saved(guests.groupBy("host", "block").cogroup(hosts.groupBy("host", "block"))
+                  .applyInPandas(compare, "a bigint, b bigint"), "near-duplicate-group-links")
