@@ -30,7 +30,7 @@ _TREES = 24
 _DEPTH = 6
 _LEAST_DEPTH = 3
 # how many of the next signatures in each order are candidates
-_NEIGHBOURS = 4
+_NEIGHBOURS = 2
 # links that each group tries in turn; the last time it tries all that are left
 _TRIES = (1, 4, None)
 _SALTS = 16
@@ -141,11 +141,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     """
     sketches = _saved(docs.select("doc_id", _sketch(_word_hashes(F.col("text")), shingle_words).alias("s"))
                       .select("doc_id", "s.*"), "near-duplicate-sketches")
-    sets = (sketches.where(F.col("doc_id").isNotNull() & F.col("digest").isNotNull())
-            .groupBy("digest").agg(F.min("doc_id").alias("doc"), F.count("*").alias("copies")))
-    sets = _saved(sets, "near-duplicate-sets")
-    distinct = sketches.join(sets, (F.col("doc_id") == F.col("doc")) & (sketches["digest"] == sets["digest"]), "left_semi")
-    signed = distinct.select(F.col("doc_id").alias("doc"), F.posexplode("signatures").alias("tree", "signature")).distinct()
+    sets = _saved(sketches.where(F.col("doc_id").isNotNull() & F.col("digest").isNotNull()).groupBy("digest").agg(
+        F.min("doc_id").alias("doc"), F.count("*").alias("copies"), F.min_by("signatures", "doc_id").alias("signatures")),
+        "near-duplicate-sets")
+    signed = sets.select("doc", F.posexplode("signatures").alias("tree", "signature"))
     ordered = signed.repartitionByRange("tree", "signature", "doc").sortWithinPartitions("tree", "signature", "doc")
     pairs = _saved(ordered.mapInArrow(_neighbours, "a bigint, b bigint, prefix bigint").where("a < b")
                    .groupBy("a", "b").agg(F.sum("prefix").alias("closeness")), "near-duplicate-pairs")
