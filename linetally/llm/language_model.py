@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linetally.llm.text import lower_ascii, words
+from linetally.llm.text import lower_ascii, slices, words
 from linetally.session import new_run_folder
 
 _LEVEL_FACTOR = 1.5
@@ -62,7 +62,7 @@ def _flat(rows: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _before(hashes: np.ndarray, ends: np.ndarray, end: np.int64) -> np.ndarray:
     """The token before each one; a text begins after an end."""
-    before = np.concatenate([[end], hashes[:-1]]).astype(np.int64)
+    before = np.roll(hashes, 1)
     before[ends[:-1]] = end
     return before
 
@@ -70,12 +70,11 @@ def _before(hashes: np.ndarray, ends: np.ndarray, end: np.int64) -> np.ndarray:
 def _count_ngrams(batches):
     for batch in batches:
         hashes, ends = _flat(batch.column(0))
-        if not len(hashes):
-            continue
-        before = _before(hashes, ends, hashes[-1])
-        for start in range(0, len(hashes), 4 * _TOKENS_AT_ONCE):
-            part = slice(start, start + 4 * _TOKENS_AT_ONCE)
-            for keys in (_word_keys(hashes[part]), _pair_keys(before[part], hashes[part])):
+        for start, stop in slices(ends, 4 * _TOKENS_AT_ONCE):
+            part = hashes[ends[start]:ends[stop]]
+            # each text ends with the hash of the end
+            before = _before(part, ends[start:stop + 1] - ends[start], part[-1])
+            for keys in (_word_keys(part), _pair_keys(before, part)):
                 keys, n = np.unique(keys, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n.astype(np.int32))], ["key", "n"])
 
@@ -98,7 +97,7 @@ def _segment(keys: np.ndarray) -> np.ndarray:
 
 def _places(keys: np.ndarray, level: int) -> Iterator[np.ndarray]:
     """Bits of each key in its segment for a level.  Keys sent in between replace the first ones."""
-    mixed = _mix(keys + np.uint64(level) * _M2)
+    mixed = _mix(keys + np.full(1, level, np.uint64) * _M2)
     for probe in range(_PROBES):
         at = (mixed + np.uint64(probe) * (mixed >> np.uint64(32) | np.uint64(1))) & np.uint64(_SEGMENT_BITS - 1)
         kept = yield at.astype(np.int64)
@@ -210,9 +209,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, pair_share: float = 0.4)
         everything, ends = _flat(tokens)
         known, base, total, rare = [], [], [], []
         end_hash = np.int64(ends_with[0].as_py()) if len(ends_with) else np.int64(0)
-        start = 0
-        while start < len(ends) - 1:
-            stop = max(start + 1, int(np.searchsorted(ends, ends[start] + _TOKENS_AT_ONCE, "right")) - 1)
+        for start, stop in slices(ends, _TOKENS_AT_ONCE):
             own = ends[start:stop + 1] - ends[start]
             hashes = everything[ends[start]:ends[stop]]
             keys = _word_keys(hashes)
@@ -236,13 +233,13 @@ def score_texts(docs: DataFrame, model: LanguageModel, pair_share: float = 0.4)
             single = (alone[inverse] + 1) / all_words
             both = (1 - pair_share) * single + pair_share * np.minimum(pair / np.maximum(n_before, 1), 1)
             total += np.add.reduceat(np.log10(np.where(n_before > 0, both, single)), own[:-1]).tolist()
-            start = stop
         return pa.StructArray.from_arrays(
             [pa.array(np.diff(ends)), pa.array(known, pa.int64()), pa.array(base, pa.float64()),
              pa.array(total, pa.float64()), pa.array(rare, pa.list_(pa.int64()))],
             ["n_tokens", "n_known", "base", "score", "rare"])
 
-    scored = docs.select("doc_id", score(token_hashes(F.col("text")), end).alias("s"))
+    # declared nondeterministic because Spark would run it once for each use of its fields
+    scored = docs.select("doc_id", score.asNondeterministic()(token_hashes(F.col("text")), end).alias("s"))
     # the sums of a document travel with its first rare word only
     words_left = scored.select("doc_id", F.when(F.size("s.rare") > 0, F.col("s.rare")).otherwise(
         F.array(F.lit(None).cast("bigint"))).alias("rare"), F.col("s").dropFields("rare").alias("s"))
