@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from linetally.llm.text import flat_utf8, gather_rows, slices
 
 SPACE = "▁"
-_BYTES_AT_ONCE = 8 << 20
-_WORDS_KEPT = 400_000
+_BYTES_AT_ONCE = 2 << 20
+_WORDS_KEPT = 200_000
 _NONE = np.iinfo(np.int64).max
 
 
@@ -251,7 +251,7 @@ def decode(ids: Column, model: bytes) -> Column:
         ends = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)
         values = np.asarray(rows.flatten(), np.int64)
         texts: list[str] = []
-        for i, j in slices(ends, _BYTES_AT_ONCE // 4):
+        for i, j in slices(ends, _BYTES_AT_ONCE // 8):
             texts += decode_ids(model, values[ends[i]:ends[j]], ends[i:j + 1] - ends[i])
         return pa.array(texts, pa.string())
 
