@@ -62,7 +62,7 @@ def source_cuts(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), share: f
     """
     targets = source_targets(sizes, weights, share, max_epochs)
     whole = F.round("target").cast("bigint")
-    targets = targets.withColumn("epochs", F.coalesce(F.floor(whole / F.col("source_size")), F.lit(0))) \
+    targets = targets.withColumn("epochs", F.floor(whole / F.greatest("source_size", F.lit(1)))) \
         .withColumn("rest", whole - F.col("epochs") * F.col("source_size"))
     ranges = sizes.groupBy("source", F.shiftright("key", _RANGE_SHIFT).alias("range")).agg(F.sum("size").alias("words"))
     upto = F.sum("words").over(Window.partitionBy("source").orderBy("range"))
