@@ -18,11 +18,11 @@ WHITESPACE = r" \t\n\x0B\f\r"
 _TRIM_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 # Integer text: optional sign and ASCII digits (range is checked by the cast).
-INT_TEXT = r"^[+-]?[0-9]+$"
+INT_TEXT = r"^[+-]?[0-9]+\z"
 
 # Number text accepted as a double: optional sign, then NaN, Infinity, or
 # digits with an optional decimal point and an optional exponent.
-DOUBLE_TEXT = r"^[+-]?(?:NaN|Infinity|(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)$"
+DOUBLE_TEXT = r"^[+-]?(?:NaN|Infinity|(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\z"
 
 
 def java_trim(c: Column) -> Column:
@@ -42,7 +42,7 @@ def parse_int32(c: Column) -> Column:
 
 def is_double(c: Column) -> Column:
     """True when ``c`` is a number in the accepted double syntax."""
-    return F.coalesce(c.rlike(DOUBLE_TEXT), F.lit(False))
+    return F.coalesce(c.rlike(DOUBLE_TEXT) & c.try_cast("double").isNotNull(), F.lit(False))
 
 
 def parse_double(c: Column) -> Column:

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linetally.operators.common import join_spread
+
 DAY_MICROS = 86_400_000_000
 
 
@@ -25,16 +27,15 @@ def load_audit(rows: DataFrame) -> DataFrame:
     their number, which also yields the distinct line count without a
     distinct aggregate.  A line is late when loaded more than one day after
     the unit's first load, so each unit's first load time is joined back to
-    its lines (a join on small per-unit rows that adaptive execution
-    broadcasts when it measures them small and otherwise splits on skew) and
+    its lines (the lines of one unit are dealt over several tasks) and
     all figures come from one aggregation over the joined lines.  Both uses
     of the per-line rows read the same columns, so their shuffle is shared.
     """
     per_line = rows.groupBy("source", "unit", "line_id", "loaded_at").agg(F.count(F.lit(1)).alias("copies"))
     firsts = per_line.groupBy("source", "unit").agg(
         F.min("loaded_at").alias("first_loaded"), F.sum("copies").alias("unit_rows"))
-    lines = per_line.join(firsts.select("source", "unit", F.unix_micros("first_loaded").alias("first_us")),
-                          ["source", "unit"])
+    lines = join_spread(per_line, firsts.select("source", "unit", F.unix_micros("first_loaded").alias("first_us")),
+                        ["source", "unit"], "line_id", copies=32)
     late = F.unix_micros("loaded_at") > F.col("first_us") + F.lit(DAY_MICROS)
     return lines.groupBy("source", "unit").agg(
         F.sum("copies").cast("bigint").alias("rows"),

@@ -11,8 +11,7 @@ Every round is a few distributed aggregations and joins over the current
 edge set, which is checkpointed to the shared checkpoint folder so the
 lineage stays short and a lost executor costs at most one round.  Minimums
 per vertex are partial aggregates, so a hub vertex with millions of edges
-is combined map-side; the joins on a hub's key rely on adaptive skew-join
-splitting.  The driver only loops over rounds and reads one count each.
+is combined map-side; the joins deal the edges of a hub over several tasks.  The driver only loops over rounds and reads one count each.
 """
 
 from __future__ import annotations
@@ -20,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linetally.operators.common import join_spread
 from linetally.session import ensure_dataframe_checkpoint_dir
 
 
@@ -30,14 +30,14 @@ def _large_star(edges: DataFrame) -> DataFrame:
     # m(x): smallest of x and its neighbours
     low = both.groupBy("x").agg(F.min("y").alias("m")).select("x", F.least("x", "m").alias("m"))
     # every larger neighbour y of x is re-attached to m(x)
-    moved = both.where(F.col("y") > F.col("x")).join(low, "x")
+    moved = join_spread(both.where(F.col("y") > F.col("x")), low, ["x"], "y")
     return moved.select(F.col("y").alias("a"), F.col("m").alias("b")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     # edges are (a, b) with a > b: b is a smaller neighbour of a
     low = edges.groupBy("a").agg(F.min("b").alias("m"))
-    rows = edges.join(low, "a").select(F.inline(F.array(
+    rows = join_spread(edges, low, ["a"], "b").select(F.inline(F.array(
         F.struct(F.col("a").alias("a"), F.col("m").alias("b")),
         F.struct(F.col("b").alias("a"), F.col("m").alias("b")),
     )))
@@ -81,4 +81,4 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     labelled = vertices.join(current.withColumnRenamed("a", "vertex"), "vertex", "left").select(
         "vertex", F.coalesce(F.col("b"), F.col("vertex")).alias("component"))
     sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return labelled.join(sizes, "component").select("vertex", "component", "size")
+    return join_spread(labelled, sizes, ["component"], "vertex").select("vertex", "component", "size")

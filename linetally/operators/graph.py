@@ -150,8 +150,8 @@ def degree_threshold_sweep(edges: DataFrame, thresholds: tuple[float, ...] = SWE
     """Per threshold: kept edges, vertices, total and mean degree, in one pass.
 
     Each edge is placed in the band of the highest threshold it reaches and
-    each vertex in the band of its most probable edge.  Edge rows, vertex
-    rows and one empty row per band are then summed per band, and the
+    each vertex in the band of its most probable edge.  The figures of every
+    vertex and one empty row per band are then summed per band, and the
     per-threshold figures are running sums from the top band down, so the
     edges are read once whatever the number of thresholds.
     """
@@ -159,16 +159,21 @@ def degree_threshold_sweep(edges: DataFrame, thresholds: tuple[float, ...] = SWE
     p = F.col("prob")
     band = sum((p >= F.lit(t)).cast("int") for t in ts)
     kept = edges.select("src", "dst", "prob").where(is_probable(p, ts[0]))
-    edge_rows = kept.select(band.alias("band"), F.lit(1).alias("edges"), p.alias("prob_sum"),
-                            F.lit(0).alias("vertices"))
-    vertex_max = edge_endpoints(kept).groupBy("vertex").agg(F.max("prob").alias("prob"))
-    vertex_rows = vertex_max.select(band.alias("band"), F.lit(0).alias("edges"), F.lit(0.0).alias("prob_sum"),
-                                    F.lit(1).alias("vertices"))
+    ends = edge_endpoints(kept).select("vertex", "prob", band.alias("band"))
+    bands = range(1, len(ts) + 1)
+    per_vertex = ends.groupBy("vertex").agg(
+        F.max("band").alias("top"),
+        *(F.count_if(F.col("band") == i).alias(f"n_{i}") for i in bands),
+        *(F.sum(F.when(F.col("band") == i, p)).alias(f"p_{i}") for i in bands))
+    # every edge was counted at both of its ends
+    rows = per_vertex.select(F.inline(F.array(*(F.struct(
+        F.lit(i).alias("band"), F.col(f"n_{i}").alias("edges"), (F.coalesce(F.col(f"p_{i}"), F.lit(0.0)) / 2).alias("prob_sum"),
+        (F.col("top") == i).cast("int").alias("vertices")) for i in bands))))
     empty_bands = edges.sparkSession.range(1, len(ts) + 1).select(
         F.col("id").cast("int").alias("band"), F.lit(0).alias("edges"), F.lit(0.0).alias("prob_sum"),
         F.lit(0).alias("vertices"))
-    per_band = edge_rows.unionByName(vertex_rows).unionByName(empty_bands).groupBy("band").agg(
-        F.sum("edges").alias("edges"), F.sum("prob_sum").alias("prob_sum"), F.sum("vertices").alias("vertices"))
+    per_band = rows.unionByName(empty_bands).groupBy("band").agg(
+        (F.sum("edges") / 2).cast("bigint").alias("edges"), F.sum("prob_sum").alias("prob_sum"), F.sum("vertices").alias("vertices"))
     downward = Window.orderBy(F.col("band").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     threshold = F.element_at(F.array(*[F.lit(t) for t in ts]), F.col("band"))
     cum = per_band.select(

@@ -154,16 +154,16 @@ def numeronym_length_profile(df: DataFrame, col: str = "line") -> DataFrame:
     )
 
 
-def approx_distinct_numeronyms_by_book(df: DataFrame, col: str = "line", rsd: float = 0.02) -> DataFrame:
-    """Per book: HyperLogLog++ estimates of distinct numeronyms and distinct long words.
+def approx_distinct_numeronyms_by_book(df: DataFrame, col: str = "line") -> DataFrame:
+    """Per book: HyperLogLog estimates of distinct numeronyms and distinct long words.
 
-    Each book keeps two fixed-size sketches (about 4 KB each at the default
-    ``rsd``) that merge across partitions, whatever the size of the book.
+    Each book keeps two fixed-size sketches (4,096 registers each, all but
+    exact below a few hundred values) that merge across partitions, whatever the size of the book.
     """
     occ = numeronym_occurrences(df, col, keep=("book_id",))
     return occ.groupBy("book_id").agg(
-        F.approx_count_distinct("numeronym", rsd).cast("bigint").alias("est_numeronyms"),
-        F.approx_count_distinct("word", rsd).cast("bigint").alias("est_words"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("numeronym", F.lit(12))).alias("est_numeronyms"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("word", F.lit(12))).alias("est_words"),
     )
 
 

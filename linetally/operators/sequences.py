@@ -172,12 +172,11 @@ def canonical_kmer_counts(df: DataFrame, col: str = "line", ks: Iterable[int] =
     return occ.groupBy(canonical.alias("kmer")).agg(F.count(F.lit(1)).alias("n"))
 
 
-def approx_distinct_kmers_by_sample(df: DataFrame, col: str = "line", k: int = 21,
-                                    rsd: float = 0.02) -> DataFrame:
-    """``sample, est_distinct``: HyperLogLog++ estimate of distinct cleaned k-mers per sample."""
+def approx_distinct_kmers_by_sample(df: DataFrame, col: str = "line", k: int = 21) -> DataFrame:
+    """``sample, est_distinct``: HyperLogLog estimate of distinct cleaned k-mers per sample."""
     seq = cleaned_sequence(df.select("sample", col), col)
     occ = seq.select("sample", F.explode(acgt_kmer_array(F.col("seq"), k)).alias("kmer"))
-    return occ.groupBy("sample").agg(F.approx_count_distinct("kmer", rsd).cast("bigint").alias("est_distinct"))
+    return occ.groupBy("sample").agg(F.hll_sketch_estimate(F.hll_sketch_agg("kmer", F.lit(12))).alias("est_distinct"))
 
 
 def frequent_kmers(df: DataFrame, col: str = "line", k: int = 21, support: float = 0.0001) -> DataFrame:

@@ -73,9 +73,9 @@ def numeronym_length_profile(spark: SparkSession, root: str) -> DataFrame:
     return nym.numeronym_length_profile(_lines(spark, root, "line"))
 
 
-def approx_distinct_numeronyms_by_book(spark: SparkSession, root: str, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_numeronyms_by_book(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct numeronyms and distinct long words per book."""
-    return nym.approx_distinct_numeronyms_by_book(_lines(spark, root, "book_id", "line"), rsd=rsd)
+    return nym.approx_distinct_numeronyms_by_book(_lines(spark, root, "book_id", "line"))
 
 
 def approx_top_numeronyms(spark: SparkSession, root: str, support: float = 0.001) -> DataFrame:

@@ -18,19 +18,14 @@ from linetally.operators import numeronyms as nym
 from linetally.operators import sequences as seq
 from linetally.operators.common import check_probability
 from linetally.plans.graph import load_edges_with_quarantine, read_degrees
-from linetally.sources.tables import spread_narrow_input
 from linetally.sources.text_files import read_lines
 from linetally.sources.writers import write_kv
 
 
-def _lines(spark: SparkSession, path: str) -> DataFrame:
-    return spread_narrow_input(read_lines(spark, path))
-
-
 def numeronym_counts_from_text(spark: SparkSession, path: str, output: str | None = None,
                                min_count: int = 10) -> DataFrame:
     """Numeronyms seen at least ``min_count`` times in the text at ``path``."""
-    result = nym.numeronym_counts(_lines(spark, path), "line", min_count)
+    result = nym.numeronym_counts(read_lines(spark, path), "line", min_count)
     if output:
         write_kv(result, output, "numeronym", "n")
     return result
@@ -38,7 +33,7 @@ def numeronym_counts_from_text(spark: SparkSession, path: str, output: str | Non
 
 def runtime_by_country_from_csv(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
     """Total runtime per country of the movie CSV at ``path``."""
-    result = mv.runtime_by_country(mv.load_movies(_lines(spark, path), keep=()))
+    result = mv.runtime_by_country(mv.load_movies(read_lines(spark, path), keep=()))
     if output:
         write_kv(result, output, "country", "total_runtime")
     return result
@@ -47,7 +42,7 @@ def runtime_by_country_from_csv(spark: SparkSession, path: str, output: str | No
 def year_genre_counts_from_csv(spark: SparkSession, path: str, output: str | None = None,
                                rating: float = 8.0) -> DataFrame:
     """Movies rated strictly above ``rating`` per year_genre in the movie CSV at ``path``."""
-    result = mv.year_genre_counts(mv.load_movies(_lines(spark, path), keep=()), rating)
+    result = mv.year_genre_counts(mv.load_movies(read_lines(spark, path), keep=()), rating)
     if output:
         write_kv(result, output, "year_genre", "n")
     return result
@@ -56,7 +51,7 @@ def year_genre_counts_from_csv(spark: SparkSession, path: str, output: str | Non
 def kmer_counts_from_text(spark: SparkSession, path: str, output: str | None = None,
                           ks: tuple[int, ...] = seq.DEFAULT_KS) -> DataFrame:
     """K-mer counts of the sequence lines at ``path``."""
-    result = seq.kmer_counts(_lines(spark, path), ks=ks)
+    result = seq.kmer_counts(read_lines(spark, path), ks=ks)
     if output:
         write_kv(result, output, "kmer", "n")
     return result
@@ -71,7 +66,7 @@ def expected_degrees_from_text(spark: SparkSession, path: str, output: str | Non
     second phase reads the degrees back from ``output`` when it was written.
     """
     t = check_probability(threshold)
-    lines = _lines(spark, path)
+    lines = read_lines(spark, path)
     if quarantine:
         edges = load_edges_with_quarantine(spark, lines, quarantine, keep=())
     else:

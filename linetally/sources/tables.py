@@ -46,38 +46,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_columns(spark: SparkSession, root: str, name: str, *cols: str) -> DataFrame:
-    """Columns ``cols`` of table ``name``, spread over the cluster if the scan is narrow."""
-    return spread_narrow_input(read_table(spark, root, name).select(*cols))
-
-
-def spread_narrow_input(df: DataFrame) -> DataFrame:
-    """Hash-partition ``df`` over all task slots when its scan uses at most a quarter of them.
-
-    The line operators spend their time in per-line regular expressions, so
-    a small table stored as one or two row groups would otherwise run on a
-    single core.  A large table already yields many more splits than slots
-    and is returned unchanged, without a shuffle.  Hashing on the row's own
-    columns keeps the placement deterministic when a task is retried and
-    needs no sort.  Copies of one line land together; even if they were a
-    third of the table, that share would stay in one task as it would
-    without spreading, while the rest is spread (round-robin dealing was
-    measured 50% slower here, because of the sort it needs for retries).
-    """
-    try:
-        slots = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except NotImplementedError:
-        # sessions without access to the SparkContext (Spark Connect) keep the scan as it is
-        return df
-    if splits * 4 <= slots:
-        return df.repartition(slots, *df.columns)
-    return df
+    """Columns ``cols`` of table ``name``."""
+    return read_table(spark, root, name).select(*cols)
 
 
 def stream_path(root: str, name: str) -> str:
     """Path that a file stream source accepts for table ``name``.
 
-    A file stream source needs a folder or a glob; the glob matches both a
-    single parquet file and a folder of part files.
+    A file stream source needs a folder or a glob.  The glob matches only the
+    table itself, whether it is one parquet file or a folder of part files.
     """
-    return table_path(root, name) + "*"
+    return table_path(root, name)[:-1] + "[t]"

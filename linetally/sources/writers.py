@@ -25,16 +25,22 @@ def sort_by_key(df: DataFrame, *keys: str) -> DataFrame:
 
 def kv_lines(df: DataFrame, key: str, value: str) -> DataFrame:
     """Rows rendered as ``key<TAB>value`` text, in key order."""
-    ordered = sort_by_key(df.select(key, value), key)
+    return _rendered(sort_by_key(df.select(key, value), key), key, value)
+
+
+def _rendered(ordered: DataFrame, key: str, value: str) -> DataFrame:
     return ordered.select(
         F.concat_ws("\t", F.col(key).cast("string"), F.col(value).cast("string")).alias("value"))
 
 
 def write_kv(df: DataFrame, path: str, key: str, value: str, single_file: bool = False) -> None:
     """Replace ``path`` with sorted ``key<TAB>value`` lines."""
-    lines = kv_lines(df, key, value)
     if single_file:
-        lines = lines.coalesce(1)
+        # one sorted partition; merging partitions that are sorted would not promise their order
+        rows = df.select(key, value).repartition(1).sortWithinPartitions(key)
+        lines = _rendered(rows, key, value)
+    else:
+        lines = kv_lines(df, key, value)
     lines.write.mode("overwrite").text(path)
 
 

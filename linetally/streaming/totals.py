@@ -21,14 +21,21 @@ from linetally.sources.tables import SCHEMAS
 from linetally.sources.writers import path_exists
 
 AVAILABLE_NOW = {"availableNow": True}
+BATCH_BYTES = 16 << 30
 
 
 def read_stream(spark: SparkSession, source: str, table: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of the raw table ``table`` landing at ``source`` (a folder or glob)."""
+    """Stream of the raw table ``table`` landing at ``source`` (a folder or glob).
+
+    A batch takes at most ``max_files_per_trigger`` files or, by default, about
+    ``BATCH_BYTES``, so that a stop never loses more than one batch of a backlog.
+    """
     reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     return reader.parquet(source)
 
 

@@ -137,3 +137,12 @@ def test_counts_add_up_to_long_words(spark, sf001):
     long_words = corpus.book_text_stats(spark, sf001).agg(F.sum("long_words")).first()[0]
     tokens = corpus.word_tokens(spark, sf001).where(F.length("word") >= 3).count()
     assert total == long_words == tokens
+
+
+def test_small_distinct_counts_are_nearly_exact(spark):
+    # made-up books of 90 words with different numeronyms
+    books = spark.range(2000).selectExpr("id as book_id", "array_join(transform(sequence(0, 89), i -> concat("
+        "char(97 + i % 26), repeat('b', 1 + cast(i / 26 as int)), 'x', char(97 + cast((id + i) % 26 as int)))), ' ') as line")
+    exact = {r.book_id: len({w for w in r.line.split()}) for r in books.collect()}
+    found = nym.approx_distinct_numeronyms_by_book(books).collect()
+    assert len(found) == 2000 and all(abs(r.est_words - exact[r.book_id]) <= 2 for r in found)

@@ -194,3 +194,8 @@ def test_components_empty_and_loops_only(spark):
     assert connected_components(empty).count() == 0
     loops = spark.createDataFrame([(3, 3), (4, 4), (3, 3)], "src int, dst int")
     assert_rows(connected_components(loops), [(3, 3, 1), (4, 4, 1)])
+
+
+def test_probability_before_an_unusual_line_end_is_malformed(spark):
+    lines = spark.createDataFrame([(1, "1 2 0.5\u0085"), (2, "1 2 0.5\u2028"), (3, "3 4 0.5")], "line_id bigint, line string")
+    assert [r.src for r in g.load_edges(lines).collect()] == [3]

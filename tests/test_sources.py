@@ -7,6 +7,7 @@ import os
 import uuid
 
 from linetally.operators import graph as g
+from linetally.sources.tables import stream_path
 from linetally.sources.text_files import read_lines
 from linetally.sources.writers import latest_version, sort_by_key, write_kv, write_version
 
@@ -74,10 +75,19 @@ def test_version_after_failed_write(spark, scratch):
     assert third.endswith("v=00000003") and latest_version(spark, root) == third
 
 
-def test_spread_only_narrow_inputs(spark):
-    from linetally.sources.tables import spread_narrow_input
-    slots = spark.sparkContext.defaultParallelism
-    narrow = spark.range(100).coalesce(1)
-    assert spread_narrow_input(narrow).rdd.getNumPartitions() == slots
-    wide = spark.range(1000).repartition(slots * 4)
-    assert spread_narrow_input(wide) is wide
+def test_single_result_file_is_sorted(spark, scratch):
+    path = f"{scratch}/single-{uuid.uuid4().hex}"
+    write_kv(spark.range(5000).selectExpr("lpad(cast(id * 7919 % 5000 as string), 5, '0') as k", "id as v").repartition(40),
+             path, "k", "v", single_file=True)
+    files = [f for f in os.listdir(path) if f.startswith("part-")]
+    assert len(files) == 1
+    with open(f"{path}/{files[0]}") as file:
+        keys = [line.split("\t")[0] for line in file]
+    assert keys == sorted(keys) and len(keys) == 5000
+
+
+def test_stream_path_ignores_similar_folders(spark, scratch):
+    root = f"{scratch}/similar-{uuid.uuid4().hex}"
+    spark.range(3).write.parquet(f"{root}/lines.parquet")
+    spark.range(4).write.parquet(f"{root}/lines.parquet_old")
+    assert spark.read.parquet(stream_path(root, "lines")).count() == 3
