@@ -290,3 +290,19 @@ def country_name_variants(movies: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("spellings"),
     )
     return groups.where(F.col("spellings") >= 2).select("name_key", "variants", "entries")
+
+
+def country_coproductions(movies: DataFrame) -> DataFrame:
+    """``country_a, country_b, movies, total_runtime`` for each pair of countries listed together.
+
+    Each movie with a valid runtime gives every unordered pair of different
+    countries on its list once, with its full runtime; ``country_a`` comes
+    first in byte order.
+    """
+    listed = movies.where(F.col("runtime_min").isNotNull()).select(
+        "runtime_min", F.array_sort(F.array_distinct("countries")).alias("names"))
+    pairs = F.flatten(F.transform("names", lambda a, i: F.transform(
+        F.slice("names", i + 2, F.size("names")), lambda b: F.struct(a.alias("country_a"), b.alias("country_b")))))
+    rows = listed.where(F.size("names") > 1).select("runtime_min", F.inline(pairs))
+    return rows.groupBy("country_a", "country_b").agg(
+        F.count(F.lit(1)).alias("movies"), F.sum("runtime_min").cast("bigint").alias("total_runtime"))

@@ -18,10 +18,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linetally.functions.kmers import acgt_kmer_array, acgt_kmers_of_lengths, kmers_of_lengths
+from linetally.operators.common import once_per_line
 from linetally.operators.frequent import frequent_items
 
 DEFAULT_KS = (2, 3, 4)
@@ -189,3 +190,43 @@ def frequent_kmers(df: DataFrame, col: str = "line", k: int = 21, support: float
     seq = cleaned_sequence(df.select(col), col)
     occ = seq.select(F.explode(acgt_kmer_array(F.col("seq"), k)).alias("kmer"))
     return frequent_items(occ, "kmer", support)
+
+
+def kmer_spectrum(df: DataFrame, col: str = "line", k: int = 21) -> DataFrame:
+    """``occurrences, kmers``: how many different k-mers occur once, twice and so on.
+
+    A k-mer and its reverse complement are one.  ``k`` must be odd, so that no
+    k-mer is its own reverse complement.
+    """
+    if k % 2 == 0:
+        raise ValueError(f"k must be odd, got {k!r}")
+    counts = canonical_kmer_counts(df, col, ks=(k,))
+    return counts.groupBy(F.col("n").alias("occurrences")).agg(F.count(F.lit(1)).alias("kmers"))
+
+
+def sequence_records(df: DataFrame, lines_per_block: int = 1 << 16) -> DataFrame:
+    """``sample, record_no, header, sequence``: whole records from ``sample, line_no, line_id, line``.
+
+    A line that starts with '>' opens a record, numbered from 1 in each sample.
+    Lines before the first one are record 0, without a header.  A trailing
+    carriage return is not part of a line.  Each line id counts once.
+
+    Headers are counted per block of line numbers first, so that a large sample
+    is numbered in many tasks.  Only the lines of one record come together.
+    """
+    lines = once_per_line(df.select("sample", "line_no", "line_id", "line")).select(
+        "sample", "line_no", "line_id", F.regexp_replace("line", r"\r\z", "").alias("line"),
+        F.floor(F.col("line_no") / lines_per_block).alias("block"))
+    opens = F.col("line").startswith(HEADER_PREFIX).cast("bigint")
+    earlier = Window.partitionBy("sample").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("sample", "block").agg(F.sum(opens).alias("headers")).select(
+        "sample", "block", F.coalesce(F.sum("headers").over(earlier), F.lit(0)).alias("before"))
+    within = Window.partitionBy("sample", "block").orderBy("line_no", "line_id").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    numbered = lines.withColumn("record_no", F.sum(opens).over(within)).join(blocks, ["sample", "block"]).select(
+        "sample", (F.col("record_no") + F.col("before")).alias("record_no"), "line_no", "line_id", "line")
+    is_header = F.col("line").startswith(HEADER_PREFIX)
+    parts = F.array_sort(F.collect_list(F.when(~is_header, F.struct("line_no", "line_id", "line"))))
+    return numbered.groupBy("sample", "record_no").agg(
+        F.max(F.when(is_header, F.substring("line", 2, 2 ** 31 - 1))).alias("header"),
+        F.array_join(F.transform(parts, lambda part: part["line"]), "").alias("sequence"))

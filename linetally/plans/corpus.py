@@ -1,4 +1,4 @@
-"""Queries over the text corpus table ``book_lines``.
+"""Queries over the text corpus table ``book_lines`` and the landed files of ``raw_text_files``.
 
 Columns used: ``line_id`` (delivered line, copies share it), ``book_id``,
 ``line``.  Every row counts, a repeated row again, unless the query says
@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linetally.operators import numeronyms as nym
+from linetally.operators import phrases
 from linetally.operators.common import once_per_line
-from linetally.sources.tables import BOOK_LINES, read_columns
-from linetally.sources.writers import write_kv
+from linetally.sources.tables import BOOK_LINES, RAW_TEXT_FILES, read_columns
+from linetally.sources.text_files import file_lines
+from linetally.sources.writers import write_kv, write_table
 
 
 def _lines(spark: SparkSession, root: str, *cols: str) -> DataFrame:
@@ -81,3 +83,31 @@ def approx_distinct_numeronyms_by_book(spark: SparkSession, root: str) -> DataFr
 def approx_top_numeronyms(spark: SparkSession, root: str, support: float = 0.001) -> DataFrame:
     """Numeronyms holding at least ``support`` of all occurrences, with their counts."""
     return nym.frequent_numeronyms(_lines(spark, root, "line"), support=support)
+
+
+def word_collocations(spark: SparkSession, root: str, min_count: int = 10) -> DataFrame:
+    """Pairs of neighbouring words and how much more often than by chance they meet."""
+    return phrases.collocations(_lines(spark, root, "line"), min_count=min_count)
+
+
+def book_keywords(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` words that most set each book apart from the others."""
+    return phrases.book_keywords(_lines(spark, root, "book_id", "line"), k=k)
+
+
+def text_file_load(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Lines of all landed text files; with ``output``, also replaces that parquet table."""
+    lines = file_lines(read_columns(spark, root, RAW_TEXT_FILES, "file_id", "file_name", "content"))
+    if output:
+        write_table(lines, output)
+    return lines
+
+
+def numeronym_counts_text_files(spark: SparkSession, root: str, min_count: int = 10,
+                                output: str | None = None) -> DataFrame:
+    """Numeronyms of all landed text files; with ``output``, also sorted ``numeronym<TAB>count`` lines."""
+    lines = file_lines(read_columns(spark, root, RAW_TEXT_FILES, "content"), keep=())
+    result = nym.numeronym_counts(lines, "line", min_count)
+    if output:
+        write_kv(result, output, "numeronym", "n")
+    return result

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linetally.operators import sequences as seq
 from linetally.operators.common import once_per_line
 from linetally.sources.tables import GENOME_LINES, read_columns
-from linetally.sources.writers import write_kv
+from linetally.sources.writers import write_kv, write_table
 
 
 def _lines(spark: SparkSession, root: str, *cols: str) -> DataFrame:
@@ -86,3 +86,16 @@ def canonical_kmer_counts(spark: SparkSession, root: str) -> DataFrame:
 def kmer_counts_by_sample_acgt(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned 2-, 3- and 4-mer counts per sample, over A, C, G, T only."""
     return seq.acgt_kmer_counts_by_sample(_lines(spark, root, "sample", "line"))
+
+
+def kmer_spectrum(spark: SparkSession, root: str, k: int = 21) -> DataFrame:
+    """Number of different k-mers per number of occurrences, both strands together."""
+    return seq.kmer_spectrum(_lines(spark, root, "line"), k=k)
+
+
+def fasta_record_load(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Whole sequence records; with ``output``, also replaces that parquet table."""
+    records = seq.sequence_records(_lines(spark, root, "sample", "line_no", "line_id", "line"))
+    if output:
+        write_table(records, output)
+    return records

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.operators import graph as g
+from linetally.operators import triangles
 from linetally.operators.common import check_probability, once_per_line
 from linetally.operators.components import connected_components
 from linetally.session import ensure_dataframe_checkpoint_dir
@@ -175,3 +176,8 @@ def expected_degrees_distinct_lines(spark: SparkSession, root: str,
     """
     kept = g.probable_edges(_edges(spark, root), threshold)
     return g.expected_degrees(once_per_line(kept), threshold)
+
+
+def expected_triangles(spark: SparkSession, root: str, threshold: float = g.DEFAULT_THRESHOLD) -> DataFrame:
+    """Number and expected number of triangles through each vertex."""
+    return triangles.expected_triangles(_edges(spark, root, keep=()), threshold)

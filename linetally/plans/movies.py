@@ -143,3 +143,8 @@ def movie_duplicate_ids(spark: SparkSession, root: str) -> DataFrame:
 def country_name_variants(spark: SparkSession, root: str) -> DataFrame:
     """Country names that differ only in case or surrounding white space."""
     return mv.country_name_variants(_movies(spark, root, keep=()))
+
+
+def country_coproductions(spark: SparkSession, root: str) -> DataFrame:
+    """Joint movie entries and their runtime for each pair of countries."""
+    return mv.country_coproductions(_movies(spark, root, keep=()))

@@ -15,6 +15,8 @@ BOOK_LINES = "book_lines"
 MOVIE_ROWS = "movie_rows"
 GENOME_LINES = "genome_lines"
 EDGE_LINES = "edge_lines"
+# Whole text files, one row each, with their bytes in ``content``.
+RAW_TEXT_FILES = "raw_text_files"
 
 # The source unit of each raw table: one delivery (book, file or sample).
 UNIT_COLUMN = {
