@@ -17,9 +17,6 @@ from linetally.functions.javatext import WHITESPACE
 _DROPPED = "[^a-zA-Z" + WHITESPACE + "]"
 # Word separators: space, tab, LF, CR, FF (no vertical tab).
 WORD_SEPARATORS = r"[ \t\n\r\f]+"
-# One word, and one word of at least three characters.
-_WORD = r"[^ \t\n\r\f]+"
-_LONG_WORD = r"[^ \t\n\r\f]{3,}"
 
 
 def cleaned_text(line: Column) -> Column:
@@ -32,16 +29,6 @@ def raw_word_array(line: Column) -> Column:
     return F.split(cleaned_text(line), WORD_SEPARATORS)
 
 
-def word_count(line: Column) -> Column:
-    """Number of words in the line."""
-    return F.regexp_count(cleaned_text(line), F.lit(_WORD))
-
-
-def long_word_count(line: Column) -> Column:
-    """Number of words of three or more characters in the line."""
-    return F.regexp_count(cleaned_text(line), F.lit(_LONG_WORD))
-
-
 def numeronym(word: Column) -> Column:
     """First character, the decimal number length - 2, last character.
 

@@ -263,8 +263,10 @@ def duplicate_ids(movies: DataFrame) -> DataFrame:
     Input needs ``line_id, movie_id, line, file_name, loaded_at``.  Copies of
     a line (same ``line_id``) count once.
     """
-    # copies of a line are equal in every column: a hash-aggregated distinct
-    once = movies.select("line_id", "movie_id", "line", "file_name", "loaded_at").distinct()
+    # copies of a line are equal in every column: a hash-aggregated distinct,
+    # for which a digest stands for the text
+    digest = F.unhex(F.sha2("line", 256)).alias("line")
+    once = movies.select("line_id", "movie_id", digest, "file_name", "loaded_at").distinct()
     agg = once.groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.countDistinct("line").alias("versions"),

@@ -16,12 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linetally.functions.words import (
-    long_word_count,
-    numeronym,
-    raw_word_array,
-    word_count,
-)
+from linetally.functions.words import numeronym, raw_word_array
 from linetally.operators.common import check_positive_int, top_k_per_group
 
 
@@ -106,12 +101,13 @@ def book_text_stats(df: DataFrame, col: str = "line") -> DataFrame:
     """
     line = F.col(col)
     # line statistics are computed before the explode, once per line
-    stats = df.select(
-        "book_id",
-        F.length(line).alias("chars"),
-        word_count(line).cast("bigint").alias("words"),
-        long_word_count(line).cast("bigint").alias("long_words"),
-        F.concat(F.array(F.lit(None).cast("string")), raw_word_array(line)).alias("items"),
+    found = df.select("book_id", F.length(line).alias("chars"),
+                      F.filter(raw_word_array(line), lambda word: word != "").alias("found"))
+    stats = found.select(
+        "book_id", "chars",
+        F.size("found").cast("bigint").alias("words"),
+        F.size(F.filter("found", lambda word: F.length(word) >= 3)).cast("bigint").alias("long_words"),
+        F.concat(F.array(F.lit(None).cast("string")), F.col("found")).alias("items"),
     )
     per_line = stats.select(
         "book_id", "chars", "words", "long_words",
