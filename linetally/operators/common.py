@@ -75,12 +75,13 @@ def trunc_toward_zero(c: Column) -> Column:
     return F.when(c >= 0, F.floor(c)).otherwise(F.ceil(c)).cast("bigint")
 
 
-def join_spread(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], by: str, copies: int = 8) -> DataFrame:
-    """Inner join of ``rows`` with ``per_key`` (one row per key), each key's rows dealt over ``copies`` tasks.
+def join_spread(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], by: str, copies: int = 8,
+                how: str = "inner") -> DataFrame:
+    """Join ``rows`` with ``per_key`` (one row per key), each key's rows dealt over ``copies`` tasks.
 
-    Spark does not split a hot key when the other side is an aggregate, so the
+    ``how`` is ``inner`` or ``left``.  Spark does not split a hot key when the other side is an aggregate, so the
     rows are salted by the column ``by`` and ``per_key`` is copied for each salt.
     """
     salted = rows.withColumn("_salt", F.pmod(F.hash(by), F.lit(copies)))
     copied = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-    return salted.join(copied, [*keys, "_salt"]).drop("_salt")
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")

@@ -53,13 +53,12 @@ def _not_a_star_forest(edges: DataFrame) -> int:
     return bad.limit(1).count()
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 100) -> DataFrame:
-    """``vertex, component, size`` for every endpoint of ``edges``.
+def component_labels(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
+    """``vertex, component`` for every endpoint of ``edges``.
 
-    ``component`` is the smallest vertex id of the component and ``size`` its
-    number of vertices.  Raises if the rounds do not converge within
-    ``max_rounds`` rather than return a partial labelling.
+    ``component`` is the smallest vertex id of the component.  Raises if the
+    rounds do not converge within ``max_rounds`` rather than return a partial
+    labelling.
     """
     spark = edges.sparkSession
     ensure_dataframe_checkpoint_dir(spark)
@@ -78,7 +77,13 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    labelled = vertices.join(current.withColumnRenamed("a", "vertex"), "vertex", "left").select(
+    return vertices.join(current.withColumnRenamed("a", "vertex"), "vertex", "left").select(
         "vertex", F.coalesce(F.col("b"), F.col("vertex")).alias("component"))
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
+                         max_rounds: int = 100) -> DataFrame:
+    """``component_labels`` with the number of vertices of each component as ``size``."""
+    labelled = component_labels(edges, src, dst, max_rounds)
     sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return join_spread(labelled, sizes, ["component"], "vertex").select("vertex", "component", "size")
