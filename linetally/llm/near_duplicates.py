@@ -4,11 +4,10 @@ A text is the set of its word shingles.  Texts with equal sets are one from the
 start.  Every distinct set has one signature per tree.  Sorting all signatures
 of a tree puts similar sets side by side: the next ones in that order share the
 longest prefixes that the region offers, deep where many texts are alike and
-shallow elsewhere.  These neighbours are candidates.  The full sets of the
-closest candidates are compared first, and pairs that a chain of links already
-joins are not compared at all.  In the end, groups in which close texts turned
-out unlike are compared as a whole, so that a dense group loses no member whose
-only link is far away in every order.
+shallow elsewhere.  These neighbours are candidates, and their full sets are
+compared.  In the end, groups in which close texts turned out unlike are
+compared as a whole, so that a dense group loses no member whose only link is
+far away in every order.
 """
 
 from __future__ import annotations
@@ -18,11 +17,12 @@ import hashlib
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linetally.llm.text import lower_ascii, words
-from linetally.operators.components import connected_components
+from linetally.operators.common import join_spread
+from linetally.operators.components import component_labels
 from linetally.session import new_run_folder
 
 _TREES = 24
@@ -31,8 +31,6 @@ _DEPTH = 6
 _LEAST_DEPTH = 3
 # how many of the next signatures in each order are candidates
 _NEIGHBOURS = 2
-# links that each group tries in turn; the last time it tries all that are left
-_TRIES = (1, 4, None)
 _SALTS = 16
 # texts of a group that one task compares at once
 _BLOCK = 1000
@@ -99,7 +97,7 @@ def _sketch(hashes: Column, size: int) -> Column:
 
 
 def _neighbours(batches):
-    """Pairs of close rows (tree, signature, doc) of a sorted partition, with the length of their common prefix."""
+    """Pairs of close rows (tree, signature, doc) of a sorted partition."""
     carried = None
     for batch in batches:
         table = pa.Table.from_batches([batch])
@@ -116,9 +114,7 @@ def _neighbours(batches):
             # pairs within the carried rows were given before
             take = (prefix >= _LEAST_DEPTH) & (np.arange(step, len(doc)) >= new)
             one, other = doc[:-step][take], doc[step:][take]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.minimum(one, other)), pa.array(np.maximum(one, other)), pa.array(prefix[take].astype(np.int64))],
-                ["a", "b", "prefix"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(one, other)), pa.array(np.maximum(one, other))], ["a", "b"])
         carried = table.slice(max(0, len(doc) - _NEIGHBOURS))
 
 
@@ -146,8 +142,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         "near-duplicate-sets")
     signed = sets.select("doc", F.posexplode("signatures").alias("tree", "signature"))
     ordered = signed.repartitionByRange("tree", "signature", "doc").sortWithinPartitions("tree", "signature", "doc")
-    pairs = _saved(ordered.mapInArrow(_neighbours, "a bigint, b bigint, prefix bigint").where("a < b")
-                   .groupBy("a", "b").agg(F.sum("prefix").alias("closeness")), "near-duplicate-pairs")
+    pairs = _saved(ordered.mapInArrow(_neighbours, "a bigint, b bigint").where("a < b").distinct(),
+                   "near-duplicate-pairs")
     labels = _linked(docs, pairs, shingle_words, percent)
 
     # only sets with copies or links have a component other than their own document
@@ -163,7 +159,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
 
 def _linked(docs: DataFrame, pairs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """(doc, component) of all documents with a confirmed link, from candidate pairs (a, b, closeness)."""
+    """(doc, component) of all documents with a confirmed link, from candidate pairs (a, b)."""
 
     @F.arrow_udf("array<bigint>")
     def shingles(rows: pa.Array) -> pa.Array:
@@ -174,48 +170,36 @@ def _linked(docs: DataFrame, pairs: DataFrame, shingle_words: int, percent: int)
     texts = docs.select("doc_id", "text").join(candidates, F.col("doc_id") == F.col("doc")).dropDuplicates(["doc_id"])
     sets = _saved(texts.select("doc", shingles(_word_hashes(F.col("text"))).alias("set")), "near-duplicate-shingles")
 
-    links = failed = None
-    left = pairs.select("a", "b", "closeness", F.col("a").alias("group_a"), F.col("b").alias("group_b"))
-    for tries in _TRIES:
-        chosen = left
-        if tries:
-            # each group's closest pairs with other groups
-            sides = left.select("a", "b", "closeness", F.explode(F.array("group_a", "group_b")).alias("group"))
-            place = F.row_number().over(Window.partitionBy("group").orderBy(F.desc("closeness"), "a", "b"))
-            chosen = sides.withColumn("place", place).where(F.col("place") <= tries)
-        compared = _saved(
-            chosen.select("a", "b").distinct().join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-            .withColumn("shared", F.size(F.array_intersect("set_a", "set_b")))
-            .select("a", "b", (100 * F.col("shared") >= percent * (F.size("set_a") + F.size("set_b") - F.col("shared")))
-                    .alias("linked")), "near-duplicate-links")
-        new = compared.where("linked").select("a", "b")
-        links = new if links is None else links.unionByName(new)
-        unlike = compared.where("not linked").select("a", "b")
-        failed = unlike if failed is None else failed.unionByName(unlike)
-        labels = _saved(connected_components(links, "a", "b").withColumnRenamed("vertex", "doc"), "near-duplicate-labels")
-        if not tries:
-            links = links.unionByName(_links_between_groups(failed, labels, sets, percent))
-            return connected_components(links, "a", "b").select(F.col("vertex").alias("doc"), "component")
-        labels = labels.select("doc", "component")
-        left = left.join(compared.select("a", "b"), ["a", "b"], "left_anti").select("a", "b", "closeness")
-        for side in ("a", "b"):
-            left = left.join(labels.toDF(side, f"label_{side}"), side, "left").withColumn(
-                f"group_{side}", F.coalesce(f"label_{side}", side)).drop(f"label_{side}")
-        left = _saved(left.where("group_a != group_b"), "near-duplicate-left")
-    raise AssertionError("the last try takes all pairs")
-
-
-def _links_between_groups(failed: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between groups that have a pair of close but unlinked texts.
+    compared = _saved(
+        pairs.select("a", "b").join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+        .withColumn("shared", F.size(F.array_intersect("set_a", "set_b")))
+        .select("a", "b", (100 * F.col("shared") >= percent * (F.size("set_a") + F.size("set_b") - F.col("shared")))
+                .alias("linked")), "near-duplicate-links")
+    own_groups = sets.select("doc", F.col("doc").alias("component"))
+    groups = _saved(_merged(own_groups, compared.where("linked").select("a", "b")), "near-duplicate-labels")
+    return _merged(groups, _links_between_groups(compared.where("not linked").select("a", "b"), groups, sets, percent))
+
+
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (doc, component) after joining the groups that ``links`` name in pairs.
+
+    Only the groups are traced, not their texts.
+    """
+    merged = component_labels(links, *links.columns).toDF("component", "merged")
+    return join_spread(groups, merged, ["component"], "doc", how="left").select(
+        "doc", F.coalesce("merged", "component").alias("component"))
+
+
+def _links_between_groups(failed: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (guest, host) between groups that have a pair of close but unlinked texts.
 
     Another text of the larger group may still be linked with one of the
     smaller.  All texts of the smaller group are compared with all of the
     larger, which comes in blocks of bounded size.
     """
-    grouped = sets.join(labels, "doc", "left").select(
-        "doc", "set", F.coalesce("component", "doc").alias("component"), F.coalesce("size", F.lit(1)).alias("size"))
-    grouped = _saved(grouped, "near-duplicate-groups")
-    members = grouped.select("doc", "component", "size")
+    sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
+    members = _saved(join_spread(groups, sizes, ["component"], "doc").select("doc", "component", "size"),
+                     "near-duplicate-groups")
     contacts = failed
     for side in ("a", "b"):
         contacts = contacts.join(members.toDF(side, f"group_{side}", f"size_{side}"), side)
@@ -225,24 +209,28 @@ def _links_between_groups(failed: DataFrame, labels: DataFrame, sets: DataFrame,
                 .select(F.col("small.group").alias("component"), F.col("large.group").alias("host"),
                         F.ceil(F.col("large.size") / _BLOCK).cast("int").alias("blocks")))
     contacts = _saved(contacts, "near-duplicate-contacts")
-    guests = (grouped.select("doc", "set", "component").join(contacts, "component")
-              .select("host", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "doc", "set")
-              .toDF("host", "block", "doc", "set"))
+    guests = (members.join(contacts, "component")
+              .select("host", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "doc",
+                      F.col("component").alias("guest"))
+              .join(sets, "doc").select("host", "block", "guest", F.col("set").alias("own")))
     blocks = F.ceil(F.col("size") / _BLOCK).cast("int")
-    hosts = (grouped.join(contacts.select(F.col("host").alias("component")).distinct(), "component", "left_semi")
-             .select(F.col("component").alias("host"), F.pmod(F.hash("doc"), blocks).alias("block"), "doc", "set"))
+    hosts = (join_spread(members, contacts.select(F.col("host").alias("component")).distinct(), ["component"], "doc")
+             .select(F.col("component").alias("host"), F.pmod(F.hash("doc"), blocks).alias("block"), "doc")
+             .join(sets, "doc").select("host", "block", "set"))
 
     def compare(guests, hosts):
-        found = []
+        linked = set()
         if len(guests) and len(hosts):
             lengths = hosts["set"].map(len).to_numpy()
             starts, flat = np.cumsum(lengths) - lengths, np.concatenate(list(hosts["set"]))
-            for doc, own in zip(guests["doc"], guests["set"]):
-                at = np.minimum(np.searchsorted(own, flat), len(own) - 1)
-                shared = np.add.reduceat((own[at] == flat).astype(np.int64), starts)
-                like = np.flatnonzero(100 * shared >= percent * (lengths + len(own) - shared))
-                found += [(doc, hosts["doc"].iloc[i]) for i in like[:1]]
-        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+            for guest, own in zip(guests["guest"], guests["own"]):
+                # one link joins the groups
+                if guest not in linked:
+                    at = np.minimum(np.searchsorted(own, flat), len(own) - 1)
+                    shared = np.add.reduceat((own[at] == flat).astype(np.int64), starts)
+                    if (100 * shared >= percent * (lengths + len(own) - shared)).any():
+                        linked.add(guest)
+        return pd.DataFrame({"guest": sorted(linked), "host": hosts["host"].iloc[0] if linked else None}, dtype="int64")
 
     return _saved(guests.groupBy("host", "block").cogroup(hosts.groupBy("host", "block"))
-                  .applyInPandas(compare, "a bigint, b bigint"), "near-duplicate-group-links")
+                  .applyInPandas(compare, "guest bigint, host bigint"), "near-duplicate-group-links")
