@@ -2,18 +2,20 @@
 
 Counts of words and word pairs are rounded to levels that grow by a constant
 factor.  The filter holds an n-gram once for each level up to its own, so that
-asking for level 1, 2, ... until one is missing gives back its count.  The
-filter has a fixed size and is sent to all tasks.
+asking for level 1, 2, ... until one is missing gives back its count.  It has as
+many segments as all words and pairs of the training texts need.  A small
+filter is sent to all tasks.  A larger one stays in segments, and the n-grams of
+the texts are sent to them.
 """
 
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,14 +24,16 @@ from linetally.llm.text import lower_ascii, slices, words
 from linetally.session import new_run_folder
 
 _LEVEL_FACTOR = 1.5
-_SEGMENTS = 256
-_SEGMENT_BITS = 1 << 20
+_SEGMENT_BITS = 1 << 23
 _PROBES = 5
-# n-grams and levels that fill half of the bits
-_CAPACITY = int(_SEGMENTS * _SEGMENT_BITS * math.log(2) / _PROBES)
+# n-grams and levels that fill half of the bits of a segment
+_SEGMENT_ROOM = int(_SEGMENT_BITS * math.log(2) / _PROBES)
+# a filter of up to so many segments (32 MB) is sent to all tasks
+_SENT_SEGMENTS = 32
 # most frequent words, whose exact counts are sent to all tasks
 _FREQUENT = 1 << 17
 _TOKENS_AT_ONCE = 1 << 18
+_NGRAMS_AT_ONCE = 1 << 20
 _M1, _M2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
@@ -79,10 +83,6 @@ def _count_ngrams(batches):
                 yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n.astype(np.int32))], ["key", "n"])
 
 
-def _levels(n: np.ndarray) -> np.ndarray:
-    return np.floor(np.log(n) / math.log(_LEVEL_FACTOR) + 1e-9).astype(np.int64) + 1
-
-
 def _level_counts() -> np.ndarray:
     """Middle of the counts of each level; 0 for level 0."""
     low = np.ceil(_LEVEL_FACTOR ** np.arange(100) - 1e-9)
@@ -90,14 +90,14 @@ def _level_counts() -> np.ndarray:
     return np.concatenate([[0], (low + high) / 2])
 
 
-def _segment(keys: np.ndarray) -> np.ndarray:
+def _segment(keys: np.ndarray, segments: int) -> np.ndarray:
     """Part of the filter that holds each key."""
-    return (_mix(keys) >> np.uint64(56)).astype(np.int64)
+    return ((keys >> np.uint64(33)) % np.uint64(segments)).astype(np.int64)
 
 
 def _places(keys: np.ndarray, level: int) -> Iterator[np.ndarray]:
-    """Bits of each key in its segment for a level.  Keys sent in between replace the first ones."""
-    mixed = _mix(keys + np.full(1, level, np.uint64) * _M2)
+    """Bits of each key in its segment for a level, from its lower half.  Keys sent in between replace the first ones."""
+    mixed = _mix((keys & np.uint64(0xFFFFFFFF)) + np.full(1, level, np.uint64) * _M2)
     for probe in range(_PROBES):
         at = (mixed + np.uint64(probe) * (mixed >> np.uint64(32) | np.uint64(1))) & np.uint64(_SEGMENT_BITS - 1)
         kept = yield at.astype(np.int64)
@@ -105,90 +105,260 @@ def _places(keys: np.ndarray, level: int) -> Iterator[np.ndarray]:
             mixed = mixed[kept]
 
 
+def _filter_levels(bits: np.ndarray, keys: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Level of each key in the filter ``bits``, where its segment begins at bit ``start``."""
+    level = np.zeros(len(keys), np.uint8)
+    left = np.arange(len(keys))
+    while left.size:
+        places = _places(keys[left], int(level[left[0]]) + 1)
+        place = next(places)
+        for probe in range(_PROBES):
+            at = start[left] + place
+            hit = bits[at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1
+            left = left[hit]
+            if probe < _PROBES - 1:
+                place = places.send(hit)
+        level[left] += 1
+    return level
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """``counts`` is the table (key, n) of all words; the other fields are of fixed size."""
+    """``counts`` is the table (key, n) of all words and ``filter`` that of the filter (segment, bits).
 
-    bits: np.ndarray
+    ``bits`` is the whole filter, or null if it is too large to be sent to all tasks.
+    """
+
+    bits: np.ndarray | None
+    segments: int
     frequent: np.ndarray
     frequent_n: np.ndarray
     tokens: int
     vocabulary: int
     counts: DataFrame
+    filter: DataFrame
 
     def __getstate__(self):
-        return {**self.__dict__, "counts": None}
-
-    def about(self, keys: np.ndarray) -> np.ndarray:
-        """Approximate counts of n-grams, from the filter."""
-        level = np.zeros(len(keys), np.int64)
-        left, start = np.arange(len(keys)), _segment(keys) * _SEGMENT_BITS
-        while left.size:
-            places = _places(keys[left], int(level[left[0]]) + 1)
-            place = next(places)
-            for probe in range(_PROBES):
-                at = start[left] + place
-                hit = self.bits[at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1
-                left = left[hit]
-                if probe < _PROBES - 1:
-                    place = places.send(hit)
-            level[left] += 1
-        return _level_counts()[level]
-
-
-def _segment_bits(rows: pd.DataFrame) -> pd.DataFrame:
-    keys, level = rows["key"].to_numpy().view(np.uint64), rows["level"].to_numpy()
+        return {**self.__dict__, "counts": None, "filter": None}
+
+
+def _by_segment(keys: np.ndarray, segments: int) -> tuple[np.ndarray, np.ndarray]:
+    """Order of the keys by segment and where each segment begins in it."""
+    own = _segment(keys, segments)
+    order = np.argsort(own, kind="stable")
+    return order, np.searchsorted(own[order], np.arange(segments + 1))
+
+
+def _packed(values: np.ndarray, cuts: np.ndarray, chosen: np.ndarray) -> pa.Array:
+    """The chosen parts of ``values``, each as bytes."""
+    return pa.array([values[cuts[i]:cuts[i + 1]].tobytes() for i in chosen], pa.binary())
+
+
+def _pack_counts(segments: int):
+    """Function that sends the n-grams of batches (key, level) to their segments, many in a row."""
+
+    def pack(gathered):
+        keys, level = (np.concatenate(column) for column in zip(*gathered))
+        order, cuts = _by_segment(keys.view(np.uint64), segments)
+        full = np.flatnonzero(np.diff(cuts))
+        # a segment tells its n-grams apart by the lower half of their keys
+        return pa.RecordBatch.from_arrays(
+            [pa.array(full, pa.int32()), _packed(keys[order].astype(np.uint32), cuts, full),
+             _packed(level[order].astype(np.uint8), cuts, full)], ["segment", "keys", "levels"])
+
+    def run(batches):
+        gathered, n = [], 0
+        for batch in batches:
+            gathered.append((np.asarray(batch.column(0)), np.asarray(batch.column(1))))
+            n += batch.num_rows
+            if n >= _NGRAMS_AT_ONCE:
+                yield pack(gathered)
+                gathered, n = [], 0
+        if n:
+            yield pack(gathered)
+
+    return run
+
+
+def _segment_bits(rows: pa.Table) -> pa.Table:
+    keys = np.frombuffer(b"".join(rows["keys"].to_pylist()), np.uint32).astype(np.uint64)
+    level = np.frombuffer(b"".join(rows["levels"].to_pylist()), np.uint8)
     bits = np.zeros(_SEGMENT_BITS, bool)
     for below in range(1, int(level.max()) + 1):
         for places in _places(keys[level >= below], below):
             bits[places] = True
-    return pd.DataFrame({"segment": rows["segment"].iloc[:1], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+    return pa.table({"segment": rows["segment"][:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()])})
 
 
-def fit_language_model(text: DataFrame, least_pairs: int = 2) -> LanguageModel:
+def fit_language_model(text: DataFrame, sent_segments: int = _SENT_SEGMENTS) -> LanguageModel:
     """Model of all texts in the only column of ``text`` (null: empty).
 
-    All words and pairs are counted.  The filter takes words before pairs and
-    frequent before rare ones, as many levels as it has room for; pairs seen
-    less than ``least_pairs`` times never enter.
+    All words and pairs are counted and enter the filter.  A filter of more
+    than ``sent_segments`` segments is not sent to all tasks.
     """
     spark = text.sparkSession
     tokens = text.select(token_hashes(F.col(text.columns[0])).alias("tokens"))
     is_pair = F.col("key").bitwiseAND(1) == 1
     folder = new_run_folder(spark, "ngram-counts")
-    (tokens.mapInArrow(_count_ngrams, "key bigint, n int").groupBy("key").agg(F.sum("n").alias("n"))
-     .where(~is_pair | (F.col("n") >= least_pairs)).write.parquet(folder))
+    tokens.mapInArrow(_count_ngrams, "key bigint, n int").groupBy("key").agg(F.sum("n").alias("n")).write.parquet(folder)
     counts = spark.read.schema("key bigint, n bigint").parquet(folder)
 
-    @F.arrow_udf("int")
-    def level(n: pa.Array) -> pa.Array:
-        return pa.array(_levels(np.asarray(n, np.int64)).astype(np.int32))
-
-    sized = counts.select("key", is_pair.alias("pair"), level("n").alias("level"), "n")
-    sizes = sorted(sized.groupBy("pair", "level").agg(F.count("*").alias("grams"), F.sum("n").alias("n")).collect(),
-                   key=lambda r: (r["pair"], -r["level"]))
-    room, least = _CAPACITY, {False: 100, True: 100}
-    for row in sizes:
-        room -= row["grams"] * row["level"]
-        if room < 0:
-            break
-        least[row["pair"]] = row["level"]
-    keys = sized.where(F.col("level") >= F.when(F.col("pair"), least[True]).otherwise(least[False]))
-
-    @F.arrow_udf("int")
-    def segment(key: pa.Array) -> pa.Array:
-        return pa.array(_segment(np.asarray(key, np.int64).view(np.uint64)).astype(np.int32))
-
-    bits = np.zeros((_SEGMENTS, _SEGMENT_BITS // 8), np.uint8)
-    built = keys.select(segment("key").alias("segment"), "key", "level").groupBy("segment")
-    for row in built.applyInPandas(_segment_bits, "segment int, bits binary").toLocalIterator():
-        bits[row["segment"]] = np.frombuffer(row["bits"], np.uint8)
+    level = (F.floor(F.log("n") / math.log(_LEVEL_FACTOR) + 1e-9) + 1).cast("int").alias("level")
+    sizes = {row["pair"]: row for row in counts.select(is_pair.alias("pair"), level, "n").groupBy("pair").agg(
+        F.count("*").alias("grams"), F.sum("level").alias("levels"), F.sum("n").alias("n")).collect()}
+    segments = max(1, math.ceil(sum(row["levels"] for row in sizes.values()) / _SEGMENT_ROOM))
+
+    folder = new_run_folder(spark, "ngram-filter")
+    (counts.select("key", level).mapInArrow(_pack_counts(segments), "segment int, keys binary, levels binary")
+     .groupBy("segment").applyInArrow(_segment_bits, "segment int, bits binary").write.parquet(folder))
+    parts = spark.read.schema("segment int, bits binary").parquet(folder)
+    bits = None
+    if segments <= sent_segments:
+        bits = np.zeros((segments, _SEGMENT_BITS // 8), np.uint8)
+        for row in parts.toLocalIterator():
+            bits[row["segment"]] = np.frombuffer(row["bits"], np.uint8)
+        bits = bits.reshape(-1)
 
     word_counts = counts.where(~is_pair)
     frequent = word_counts.orderBy(F.desc("n"), "key").limit(_FREQUENT).toPandas().sort_values("key")
-    of_words = [row for row in sizes if not row["pair"]]
-    return LanguageModel(bits.reshape(-1), frequent["key"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64),
-                         sum(row["n"] for row in of_words), sum(row["grams"] for row in of_words), word_counts)
+    of_words = sizes.get(False, {"n": 0, "grams": 0})
+    return LanguageModel(bits, segments, frequent["key"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64),
+                         of_words["n"], of_words["grams"], word_counts, parts)
+
+
+@dataclass(frozen=True)
+class _Slice:
+    """Some texts: distinct token hashes, the place of each token among them, and the offsets of the texts."""
+
+    vocabulary: np.ndarray
+    tokens: np.ndarray
+    ends: np.ndarray
+
+    def before(self) -> np.ndarray:
+        # each text ends with the end, which also stands before its first word
+        return _before(self.tokens, self.ends, self.tokens[-1])
+
+    def ngrams(self) -> tuple[np.ndarray, np.ndarray]:
+        """Keys of the distinct words and then of the distinct pairs, and the place of each token's pair among these."""
+        pairs, place = np.unique(self.before().astype(np.int64) * len(self.vocabulary) + self.tokens, return_inverse=True)
+        before, after = np.divmod(pairs, len(self.vocabulary))
+        return np.concatenate([_word_keys(self.vocabulary),
+                               _pair_keys(self.vocabulary[before], self.vocabulary[after])]), place
+
+
+def _slices(tokens: pa.Array) -> Iterator[tuple[int, int, _Slice]]:
+    """The texts in slices of bounded size, each with its first row and the one after its last."""
+    everything, ends = _flat(tokens)
+    for start, stop in slices(ends, _TOKENS_AT_ONCE):
+        vocabulary, place = np.unique(everything[ends[start]:ends[stop]], return_inverse=True)
+        yield start, stop, _Slice(vocabulary, place.astype(np.int32), ends[start:stop + 1] - ends[start])
+
+
+_SCORES = "n_tokens bigint,n_known bigint,base double,score double,rare array<bigint>"
+
+
+def _scores(model: LanguageModel, part: _Slice, levels: np.ndarray, pair_place: np.ndarray, pair_share: float) -> pa.StructArray:
+    """Sums of each text, from the levels of the n-grams of the slice.
+
+    Exact counts of frequent words are at hand; the others are given as ``rare``.
+    """
+    own, tokens = part.ends, part.tokens
+    all_words = float(model.tokens + model.vocabulary + 1)
+    keys = _word_keys(part.vocabulary).view(np.int64)
+    exact = np.zeros(len(keys), np.int64)
+    if len(model.frequent):
+        at = np.minimum(np.searchsorted(model.frequent, keys), len(model.frequent) - 1)
+        exact = np.where(model.frequent[at] == keys, model.frequent_n[at], 0)
+    is_rare = (exact == 0)[tokens]
+    cuts = np.concatenate([[0], np.cumsum(is_rare)])[own]
+    n_tokens = np.diff(own)
+
+    about = _level_counts()[levels]
+    alone, pair = about[:len(keys)], about[len(keys):][pair_place]
+    n_before, single = alone[part.before()], ((alone + 1) / all_words)[tokens]
+    both = (1 - pair_share) * single + pair_share * np.minimum(pair / np.maximum(n_before, 1), 1)
+    return pa.StructArray.from_arrays(
+        [pa.array(n_tokens, pa.int64()), pa.array(n_tokens - np.diff(cuts), pa.int64()),
+         pa.array(np.add.reduceat(np.log10(exact + 1.0)[tokens], own[:-1])),
+         pa.array(np.add.reduceat(np.log10(np.where(n_before > 0, both, single)), own[:-1])),
+         pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(keys[tokens[is_rare]]))],
+        ["n_tokens", "n_known", "base", "score", "rare"])
+
+
+def _scored_at_hand(docs: DataFrame, model: LanguageModel, pair_share: float) -> DataFrame:
+    """(doc_id, s) with the sums of each text, by the filter that all tasks have."""
+
+    @F.arrow_udf(f"struct<{_SCORES}>")
+    def score(tokens: pa.Array) -> pa.Array:
+        found = []
+        for _, _, part in _slices(tokens):
+            keys, pair_place = part.ngrams()
+            levels = _filter_levels(model.bits, keys, _segment(keys, model.segments) * _SEGMENT_BITS)
+            found.append(_scores(model, part, levels, pair_place, pair_share))
+        return pa.concat_arrays(found)
+
+    # declared nondeterministic because Spark would run it once for each use of its fields
+    return docs.select("doc_id", score.asNondeterministic()(token_hashes(F.col("text"))).alias("s"))
+
+
+def _scored_by_segment(docs: DataFrame, model: LanguageModel, pair_share: float) -> DataFrame:
+    """As ``_scored_at_hand``, but the n-grams of each slice of texts go to the segments and their levels come back."""
+    segments = model.segments
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    slice_row = f"slice bigint, ids array<{id_type}>, ends array<bigint>, vocabulary array<bigint>, tokens array<int>"
+
+    def cut(batches):
+        for batch in batches:
+            for start, stop, part in _slices(batch.column(1)):
+                ids = batch.column(0).slice(start, stop - start)
+                lists = [ids, *(pa.array(values) for values in (part.ends, part.vocabulary, part.tokens))]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([uuid.uuid4().int >> 65], pa.int64()),
+                     *(pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values) for values in lists)],
+                    ["slice", "ids", "ends", "vocabulary", "tokens"])
+
+    def part_of(table, row: int) -> _Slice:
+        return _Slice(*(np.asarray(table[name][row].values) for name in ("vocabulary", "tokens", "ends")))
+
+    def ask(batches):
+        for batch in batches:
+            for row in range(batch.num_rows):
+                keys, _ = part_of(batch, row).ngrams()
+                order, cuts = _by_segment(keys, segments)
+                asked = np.flatnonzero(np.diff(cuts))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(asked, pa.int32()), pa.array(np.full(len(asked), batch["slice"][row].as_py())),
+                     _packed(keys[order].astype(np.uint32), cuts, asked)],
+                    ["segment", "slice", "keys"])
+
+    def answer(asked: pa.Table, parts: pa.Table) -> pa.Table:
+        # a segment without n-grams has no row
+        bits = np.frombuffer(parts["bits"][0].as_py() if len(parts) else bytes(_SEGMENT_BITS // 8), np.uint8)
+        levels = []
+        for keys in asked["keys"]:
+            keys = np.frombuffer(keys.as_py(), np.uint32).astype(np.uint64)
+            levels.append(_filter_levels(bits, keys, np.zeros(len(keys), np.int64)).tobytes())
+        return pa.table({"slice": asked["slice"], "segment": asked["segment"], "levels": pa.array(levels, pa.binary())})
+
+    def finish(parts: pa.Table, answers: pa.Table) -> pa.Table:
+        part = part_of(parts, 0)
+        keys, pair_place = part.ngrams()
+        levels = np.zeros(len(keys), np.uint8)
+        answers = answers.sort_by("segment")
+        levels[_by_segment(keys, segments)[0]] = np.frombuffer(b"".join(answers["levels"].to_pylist()), np.uint8)
+        return pa.table({"doc_id": parts["ids"][0].values, "s": _scores(model, part, levels, pair_place, pair_share)})
+
+    folder = new_run_folder(docs.sparkSession, "text-slices")
+    docs.select("doc_id", token_hashes(F.col("text")).alias("tokens")).mapInArrow(cut, slice_row).write.parquet(folder)
+    parts = docs.sparkSession.read.schema(slice_row).parquet(folder)
+    asked = parts.mapInArrow(ask, "segment int, slice bigint, keys binary")
+    answers = (asked.groupBy("segment").cogroup(model.filter.groupBy("segment"))
+               .applyInArrow(answer, "slice bigint, segment int, levels binary"))
+    scored = (parts.groupBy("slice").cogroup(answers.groupBy("slice"))
+              .applyInArrow(finish, f"doc_id {id_type}, s struct<{_SCORES}>"))
+    folder = new_run_folder(docs.sparkSession, "text-scores")
+    scored.write.parquet(folder)
+    return docs.sparkSession.read.schema(scored.schema).parquet(folder)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, pair_share: float = 0.4) -> DataFrame:
@@ -200,46 +370,8 @@ def score_texts(docs: DataFrame, model: LanguageModel, pair_share: float = 0.4)
     the one before it, by ``pair_share``, mixed with the share of the word alone.
     A null or empty text has only its end.  Equal rows are one document.
     """
-    end = F.xxhash64(F.lit(""))
     all_words = float(model.tokens + model.vocabulary + 1)
-    row = "n_tokens bigint,n_known bigint,base double,score double,rare array<bigint>"
-
-    @F.arrow_udf(f"struct<{row}>")
-    def score(tokens: pa.Array, ends_with: pa.Array) -> pa.Array:
-        everything, ends = _flat(tokens)
-        known, base, total, rare = [], [], [], []
-        end_hash = np.int64(ends_with[0].as_py()) if len(ends_with) else np.int64(0)
-        for start, stop in slices(ends, _TOKENS_AT_ONCE):
-            own = ends[start:stop + 1] - ends[start]
-            hashes = everything[ends[start]:ends[stop]]
-            keys = _word_keys(hashes)
-            sums = lambda values: np.diff(np.concatenate([[0], np.cumsum(values)])[own])
-            # exact counts of frequent words are at hand; the others are looked up by a join
-            exact = np.zeros(len(keys), np.int64)
-            if len(model.frequent):
-                at = np.minimum(np.searchsorted(model.frequent, keys.view(np.int64)), len(model.frequent) - 1)
-                exact = np.where(model.frequent[at] == keys.view(np.int64), model.frequent_n[at], 0)
-            known += sums(exact > 0).tolist()
-            base += np.add.reduceat(np.log10(exact + 1.0), own[:-1]).tolist()
-            cuts = np.concatenate([[0], np.cumsum(exact == 0)])[own]
-            others = keys.view(np.int64)[exact == 0]
-            rare += [others[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
-
-            before = _before(hashes, own, end_hash)
-            distinct, inverse = np.unique(keys, return_inverse=True)
-            alone = model.about(distinct)
-            pair = model.about(_pair_keys(before, hashes))
-            n_before = alone[np.searchsorted(distinct, _word_keys(before))]
-            single = (alone[inverse] + 1) / all_words
-            both = (1 - pair_share) * single + pair_share * np.minimum(pair / np.maximum(n_before, 1), 1)
-            total += np.add.reduceat(np.log10(np.where(n_before > 0, both, single)), own[:-1]).tolist()
-        return pa.StructArray.from_arrays(
-            [pa.array(np.diff(ends)), pa.array(known, pa.int64()), pa.array(base, pa.float64()),
-             pa.array(total, pa.float64()), pa.array(rare, pa.list_(pa.int64()))],
-            ["n_tokens", "n_known", "base", "score", "rare"])
-
-    # declared nondeterministic because Spark would run it once for each use of its fields
-    scored = docs.select("doc_id", score.asNondeterministic()(token_hashes(F.col("text")), end).alias("s"))
+    scored = (_scored_by_segment if model.bits is None else _scored_at_hand)(docs, model, pair_share)
     # the sums of a document travel with its first rare word only
     words_left = scored.select("doc_id", F.when(F.size("s.rare") > 0, F.col("s.rare")).otherwise(
         F.array(F.lit(None).cast("bigint"))).alias("rare"), F.col("s").dropFields("rare").alias("s"))

@@ -141,3 +141,19 @@ def test_likelihood_matches_exact_counts(spark):
         assert (r.n_tokens, r.n_known) == (len(own), sum(counts[w] > 0 for w in own))
         assert math.isclose(r.base_score, base, abs_tol=1e-9)
         assert r.score < 0
+
+
+def test_likelihood_knows_every_pair_however_large_the_filter(spark, monkeypatch):
+    # segments so small that the made-up texts need many
+    monkeypatch.setattr(language_model, "_SEGMENT_ROOM", 500)
+    rows = [(i, " ".join(f"w{i}x{j}" for j in range(20)), "") for i in range(60)]
+    # the same words in an order that was never seen
+    rows += [(100 + i, " ".join(reversed(t.split())), "") for i, t, _ in rows] + [(None, None, "")]
+    table = docs(spark, rows)
+    training = table.where("doc_id < 100").select("text")
+    whole, in_segments = (language_model.fit_language_model(training, sent_segments=n) for n in (1000, 1))
+    assert whole.segments > 4 and whole.bits is not None and in_segments.bits is None
+    found = {r.doc_id: r for r in language_model.score_texts(table, whole).collect()}
+    assert found == {r.doc_id: r for r in language_model.score_texts(table, in_segments).collect()}
+    # each pair was seen once, after a word that was seen once
+    assert all(found[i].score > -15 and found[100 + i].score < -40 for i in range(60))
