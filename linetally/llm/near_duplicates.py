@@ -5,9 +5,10 @@ start.  Every distinct set has one signature per tree.  Sorting all signatures
 of a tree puts similar sets side by side: the next ones in that order share the
 longest prefixes that the region offers, deep where many texts are alike and
 shallow elsewhere.  These neighbours are candidates, and their full sets are
-compared.  In the end, groups in which close texts turned out unlike are
-compared as a whole, so that a dense group loses no member whose only link is
-far away in every order.
+compared.  Then groups in which close texts turned out unlike are compared as a
+whole.  In the end, where more texts share a long prefix than were taken as
+neighbours, all of them that are still apart are compared, so that no link is
+lost in a crowd of texts that are almost alike.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,9 +31,12 @@ _DEPTH = 6
 _LEAST_DEPTH = 3
 # how many of the next signatures in each order are candidates
 _NEIGHBOURS = 2
+# minimum hashes that all texts of a crowd share; two texts at 80 % share so many in some tree but for 1 in 10,000
+_CROWD_DEPTH = 5
 _SALTS = 16
-# texts of a group that one task compares at once
+# texts on either side that one task compares at once, and shingles that it counts at once
 _BLOCK = 1000
+_COLUMNS = 4096
 _SHINGLES_AT_ONCE = 1 << 19
 _FACTORS = np.random.default_rng(20).integers(1, 2 ** 63, _TREES * _DEPTH, np.uint64) * np.uint64(2) + np.uint64(1)
 _M1, _M2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x9E3779B97F4A7C15)
@@ -144,7 +147,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     ordered = signed.repartitionByRange("tree", "signature", "doc").sortWithinPartitions("tree", "signature", "doc")
     pairs = _saved(ordered.mapInArrow(_neighbours, "a bigint, b bigint").where("a < b").distinct(),
                    "near-duplicate-pairs")
-    labels = _linked(docs, pairs, shingle_words, percent)
+    crowds = signed.select(F.xxhash64("tree", F.substring("signature", 1, 4 * _CROWD_DEPTH)).alias("pool"), "doc")
+    labels = _linked(docs, pairs, crowds, shingle_words, percent)
 
     # only sets with copies or links have a component other than their own document
     grouped = (sets.join(labels, "doc", "left").select(
@@ -158,8 +162,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
                         F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
 
 
-def _linked(docs: DataFrame, pairs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """(doc, component) of all documents with a confirmed link, from candidate pairs (a, b)."""
+def _linked(docs: DataFrame, pairs: DataFrame, crowds: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """(doc, component) of all candidates, from their pairs (a, b) and the texts (pool, doc) that share a prefix."""
 
     @F.arrow_udf("array<bigint>")
     def shingles(rows: pa.Array) -> pa.Array:
@@ -177,7 +181,9 @@ def _linked(docs: DataFrame, pairs: DataFrame, shingle_words: int, percent: int)
                 .alias("linked")), "near-duplicate-links")
     own_groups = sets.select("doc", F.col("doc").alias("component"))
     groups = _saved(_merged(own_groups, compared.where("linked").select("a", "b")), "near-duplicate-labels")
-    return _merged(groups, _links_between_groups(compared.where("not linked").select("a", "b"), groups, sets, percent))
+    groups = _saved(_merged(groups, _links_between_groups(compared.where("not linked").select("a", "b"), groups, sets, percent)),
+                    "near-duplicate-labels")
+    return _merged(groups, _links_in_crowds(crowds, groups, sets, percent))
 
 
 def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
@@ -194,8 +200,7 @@ def _links_between_groups(failed: DataFrame, groups: DataFrame, sets: DataFrame,
     """Links (guest, host) between groups that have a pair of close but unlinked texts.
 
     Another text of the larger group may still be linked with one of the
-    smaller.  All texts of the smaller group are compared with all of the
-    larger, which comes in blocks of bounded size.
+    smaller.  All texts of the smaller group are compared with all of the larger.
     """
     sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
     members = _saved(join_spread(groups, sizes, ["component"], "doc").select("doc", "component", "size"),
@@ -204,33 +209,85 @@ def _links_between_groups(failed: DataFrame, groups: DataFrame, sets: DataFrame,
     for side in ("a", "b"):
         contacts = contacts.join(members.toDF(side, f"group_{side}", f"size_{side}"), side)
     a, b = (F.struct(F.col(f"size_{side}").alias("size"), F.col(f"group_{side}").alias("group")) for side in "ab")
+    # two single texts have been compared already
     contacts = (contacts.where("group_a != group_b and size_a + size_b > 2")
                 .select(F.least(a, b).alias("small"), F.greatest(a, b).alias("large")).distinct()
-                .select(F.col("small.group").alias("component"), F.col("large.group").alias("host"),
-                        F.ceil(F.col("large.size") / _BLOCK).cast("int").alias("blocks")))
+                .select(F.col("small.group").alias("component"), F.col("large.group").alias("pool")))
     contacts = _saved(contacts, "near-duplicate-contacts")
-    guests = (members.join(contacts, "component")
-              .select("host", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "doc",
-                      F.col("component").alias("guest"))
-              .join(sets, "doc").select("host", "block", "guest", F.col("set").alias("own")))
-    blocks = F.ceil(F.col("size") / _BLOCK).cast("int")
-    hosts = (join_spread(members, contacts.select(F.col("host").alias("component")).distinct(), ["component"], "doc")
-             .select(F.col("component").alias("host"), F.pmod(F.hash("doc"), blocks).alias("block"), "doc")
-             .join(sets, "doc").select("host", "block", "set"))
-
-    def compare(guests, hosts):
-        linked = set()
+    guests = members.join(contacts, "component").select("pool", "doc", "component")
+    hosts = join_spread(members, contacts.select(F.col("pool").alias("component")).distinct(), ["component"], "doc").select(
+        F.col("component").alias("pool"), "doc", "component")
+    return _links_in_pools(guests, hosts, sets, percent)
+
+
+def _links_in_crowds(crowds: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (guest, host) between groups within the pools that have more texts than neighbours were taken.
+
+    The texts outside the largest group of a pool are compared with all of it.
+    """
+    crowded = crowds.groupBy("pool").count().where(F.col("count") > _NEIGHBOURS + 1).select("pool")
+    members = _saved(join_spread(crowds, crowded, ["pool"], "doc").join(groups, "doc").select("pool", "doc", "component"),
+                     "near-duplicate-crowds")
+    main = (members.groupBy("pool", "component").count().groupBy("pool")
+            .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("groups"))
+            .where("groups > 1").select("pool", "main"))
+    apart = _saved(join_spread(members, main, ["pool"], "doc"), "near-duplicate-crowds-apart")
+    return _links_in_pools(apart.where("component != main").drop("main"), apart.drop("main"), sets, percent)
+
+
+def _links_in_pools(guests: DataFrame, hosts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (guest, host) between the components of guests and hosts (pool, doc, component) of the same pool.
+
+    Both sides come in blocks of bounded size, and each task compares one
+    block of guests with one of hosts.
+    """
+    blocks = [side.groupBy("pool").agg(F.ceil(F.count("*") / _BLOCK).cast("int").alias(name))
+              for side, name in ((guests, "guest_blocks"), (hosts, "host_blocks"))]
+    blocks = _saved(blocks[0].join(blocks[1], "pool"), "near-duplicate-blocks")
+    keys = ["pool", "guest_block", "host_block"]
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        rows = join_spread(side, blocks, ["pool"], "doc").join(sets, "doc")
+        return rows.select(F.col("pool").alias("pool"), F.pmod(F.xxhash64("doc"), f"{own}_blocks").cast("int").alias(f"{own}_block"),
+                           F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(f"{other}_block"),
+                           F.col("component").alias(own), F.col("set").alias(f"{own}_set")).groupBy(*keys)
+
+    def compare(guests: pa.Table, hosts: pa.Table) -> pa.Table:
+        linked = np.zeros((0, 2), np.int64)
         if len(guests) and len(hosts):
-            lengths = hosts["set"].map(len).to_numpy()
-            starts, flat = np.cumsum(lengths) - lengths, np.concatenate(list(hosts["set"]))
-            for guest, own in zip(guests["guest"], guests["own"]):
-                # one link joins the groups
-                if guest not in linked:
-                    at = np.minimum(np.searchsorted(own, flat), len(own) - 1)
-                    shared = np.add.reduceat((own[at] == flat).astype(np.int64), starts)
-                    if (100 * shared >= percent * (lengths + len(own) - shared)).any():
-                        linked.add(guest)
-        return pd.DataFrame({"guest": sorted(linked), "host": hosts["host"].iloc[0] if linked else None}, dtype="int64")
-
-    return _saved(guests.groupBy("host", "block").cogroup(hosts.groupBy("host", "block"))
-                  .applyInPandas(compare, "guest bigint, host bigint"), "near-duplicate-group-links")
+            one, other = np.asarray(guests["guest"]), np.asarray(hosts["host"])
+            sizes, shared = _shared_shingles(guests["guest_set"], hosts["host_set"])
+            union = sizes[0][:, None] + sizes[1] - shared
+            at = np.nonzero((100 * shared >= percent * union) & (one[:, None] != other))
+            linked = np.unique(np.stack([one[at[0]], other[at[1]]], axis=1), axis=0)
+        return pa.table({"guest": pa.array(linked[:, 0]), "host": pa.array(linked[:, 1])})
+
+    return _saved(dealt(guests, "guest", "host").cogroup(dealt(hosts, "host", "guest"))
+                  .applyInArrow(compare, "guest bigint, host bigint"), "near-duplicate-group-links")
+
+
+def _shared_shingles(*sides: pa.ChunkedArray) -> tuple[list[np.ndarray], np.ndarray]:
+    """Sizes of the sets on both sides, and how many shingles each set of one side shares with each of the other."""
+    sizes, rows, flat = [], [], []
+    for side in sides:
+        side = side.combine_chunks()
+        sizes.append(np.asarray(side.value_lengths()).astype(np.int64))
+        rows.append(np.repeat(np.arange(len(side)), sizes[-1]))
+        flat.append(np.asarray(side.flatten()))
+    common = np.intersect1d(*flat)
+    columns = []
+    for side in (0, 1):
+        at = np.minimum(np.searchsorted(common, flat[side]), max(0, len(common) - 1))
+        known = common[at] == flat[side] if len(common) else np.zeros(len(at), bool)
+        order = np.argsort(at[known], kind="stable")
+        columns.append((at[known][order], rows[side][known][order]))
+    shared = np.zeros((len(sizes[0]), len(sizes[1])), np.float32)
+    for start in range(0, len(common), _COLUMNS):
+        parts = []
+        for (column, row), size in zip(columns, sizes):
+            a, b = np.searchsorted(column, [start, start + _COLUMNS])
+            part = np.zeros((len(size), min(_COLUMNS, len(common) - start)), np.float32)
+            part[row[a:b], column[a:b] - start] = 1
+            parts.append(part)
+        shared += parts[0] @ parts[1].T
+    return sizes, shared.astype(np.int64)

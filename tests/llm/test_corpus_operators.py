@@ -65,6 +65,16 @@ def test_near_duplicates_are_those_of_all_pairs(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_near_duplicates_are_found_in_a_crowd_of_almost_alike_texts(spark):
+    # made-up texts of one template at 77 % to each other; the last 40 have a partner at 80 %
+    template = [f"t{i}" for i in range(174)]
+    rows = [(i, " ".join(template + [f"own{i}x{j}" for j in range(26)]), "") for i in range(1500)]
+    rows += [(2000 + i, " ".join(template + [f"own{i}x{j}" for j in range(4)] + [f"new{i}x{j}" for j in range(22)]), "")
+             for i in range(1460, 1500)]
+    found = near_duplicates.near_duplicates(docs(spark, rows), shingle_words=1).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - 2000 if i >= 2000 else i for i, _, _ in rows}
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicates.near_duplicates(docs(spark, [])).count() == 0
 
