@@ -51,12 +51,11 @@ def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Tokens of each document and the text that they decode to, as digests."""
     model = tokenizer_model()
     docs = read_table(spark, root, "documents")
-    encoded = docs.select("doc_id", sentencepiece.encode(F.col("text"), model).alias("ids"))
-    decoded = encoded.withColumn("decoded", sentencepiece.decode(F.col("ids"), model))
-    return decoded.select(
-        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    coded = docs.select("doc_id", sentencepiece.round_trip(F.col("text"), model).alias("coded"))
+    return coded.select(
+        "doc_id", F.size("coded.ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("coded.text", 256).alias("decoded_sha256"))
 
 
 def boilerplate_removal(spark: SparkSession, root: str) -> DataFrame:

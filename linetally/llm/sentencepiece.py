@@ -3,7 +3,9 @@
 Encoding gives the ids of the ``sentencepiece`` library for models without a
 normalisation table and with byte fallback.  The distinct words of many texts
 form one flat array of symbols.  In every round the best pair of each word is
-merged, and words without a further pair leave the array.
+merged, and words without a further pair leave the array.  A merge can only
+matter to pairs within the reach of the longest piece, so long words also merge
+every pair that is the best one within that reach.
 """
 
 from __future__ import annotations
@@ -35,8 +37,9 @@ class Pieces:
     Symbols are numbered: ids of pieces first, then characters that occur only
     within pieces.  ``pairs`` holds left * n_symbols + right of every pair that
     can merge, in ascending order; ``merged`` is the piece it gives and ``rank``
-    its place in the order of merging.  ``steady`` marks pieces that no earlier
-    merge extends, so that all their occurrences can merge at once.
+    its place in the order of merging.  ``reach`` is a power of two that no piece
+    exceeds in characters.  ``steady`` marks pieces that no earlier merge extends,
+    so that equal pairs nearby still come next.
     """
 
     ids: dict[str, int]
@@ -44,6 +47,7 @@ class Pieces:
     pairs: np.ndarray
     merged: np.ndarray
     rank: np.ndarray
+    reach: int
     steady: np.ndarray
     text: np.ndarray
     text_ends: np.ndarray
@@ -90,7 +94,8 @@ def _pieces(model: bytes) -> Pieces:
     ends = np.concatenate([[0], np.cumsum([len(t) for t in texts])])
     # no piece has a space after another character, so texts can be cut there
     inner = any(re.search(f"[^{SPACE}]{SPACE}", name) for name in ids)
-    return Pieces(ids, n_symbols, keys, merged, rank[merged], steady,
+    reach = 1 << (max(map(len, ids)) - 1).bit_length()
+    return Pieces(ids, n_symbols, keys, merged, rank[merged], reach, steady,
                   np.frombuffer(b"".join(texts), np.uint8), ends, first_byte,
                   re.compile("(?s).+" if inner else f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+"))
 
@@ -103,6 +108,20 @@ def _pair_ranks(p: Pieces, left: np.ndarray, right: np.ndarray) -> tuple[np.ndar
     return np.where(known, p.rank[at], _NONE), p.merged[at]
 
 
+def _best_within(p: Pieces, rank: np.ndarray, result: np.ndarray) -> np.ndarray:
+    """Whether each pair merges before all others that are at most ``reach`` places away."""
+    edge = np.full(p.reach, _NONE)
+    low, width = np.concatenate([edge, rank, edge]), 1
+    while width < p.reach:
+        low, width = np.minimum(low[:-width], low[width:]), 2 * width
+    before, after = low[:len(rank)], low[p.reach + 1:]
+    best = (rank <= np.minimum(before, after)) & (rank < _NONE)
+    # equal pairs merge one by one from the left, every second one where they overlap
+    place = np.arange(len(rank))
+    start = np.maximum.accumulate(np.where(np.append(True, rank[1:] != rank[:-1]), place, 0))
+    return best & ((rank < before) | (p.steady[result] & best[start] & ((place - start) % 2 == 0)))
+
+
 def _encode_words(p: Pieces, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all ``words`` (none empty), one after the other, and the offsets of the words."""
     points = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
@@ -128,13 +147,12 @@ def _encode_words(p: Pieces, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
             if not len(symbol):
                 break
         at = np.flatnonzero(rank == np.repeat(best, lengths))
-        # the leftmost best pair of each word, and the others too where that cannot change the order
-        first = np.append(True, word[at[1:]] != word[at[:-1]])
-        at = at[first | p.steady[result[at]]]
-        # of overlapping pairs in a run, every second one from the left
-        begins = np.append(True, at[1:] != at[:-1] + 1)
-        run = np.maximum.accumulate(np.where(begins, np.arange(len(at)), 0))
-        at = at[(np.arange(len(at)) - run) % 2 == 0]
+        merging = np.zeros(len(rank), bool)
+        merging[at[np.append(True, word[at[1:]] != word[at[:-1]])]] = True
+        if lengths.max() > p.reach:
+            long = np.flatnonzero(np.repeat(lengths > p.reach, lengths))
+            merging[long[_best_within(p, rank[long], result[long])]] = True
+        at = np.flatnonzero(merging)
 
         symbol[at] = result[at]
         keep = np.ones(len(symbol), bool)
@@ -221,23 +239,49 @@ def read_model(path: str) -> bytes:
         return file.read()
 
 
+def _encode_column(model: bytes, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = flat_utf8(texts)
+    parts, lengths = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+    for i, j in slices(offsets, _BYTES_AT_ONCE):
+        flat = data[offsets[i]:offsets[j]].tobytes()
+        at = (offsets[i:j + 1] - offsets[i]).tolist()
+        ids, ends = encode_texts(model, [flat[a:b].decode() for a, b in zip(at[:-1], at[1:])])
+        parts.append(ids)
+        lengths.append(np.diff(ends))
+    return np.concatenate(parts), np.cumsum(np.concatenate(lengths))
+
+
+def _decode_column(model: bytes, ids: np.ndarray, ends: np.ndarray) -> pa.Array:
+    parts = [pa.array(decode_ids(model, ids[ends[i]:ends[j]], ends[i:j + 1] - ends[i]), pa.string())
+             for i, j in slices(ends, _BYTES_AT_ONCE // 8)]
+    return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
+
+
 def encode(text: Column, model: bytes) -> Column:
     """Ids of ``text`` without begin or end ids: array of int, empty for a null or empty text."""
 
     @F.arrow_udf("array<int>")
     def run(texts: pa.Array) -> pa.Array:
-        data, offsets = flat_utf8(texts)
-        parts, lengths = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
-        for i, j in slices(offsets, _BYTES_AT_ONCE):
-            flat = data[offsets[i]:offsets[j]].tobytes()
-            at = (offsets[i:j + 1] - offsets[i]).tolist()
-            ids, ends = encode_texts(model, [flat[a:b].decode() for a, b in zip(at[:-1], at[1:])])
-            parts.append(ids)
-            lengths.append(np.diff(ends))
-        ends = np.cumsum(np.concatenate(lengths))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(parts)))
-
-    # Spark repeats a deterministic function that another one takes as input
+        ids, ends = _encode_column(model, texts)
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
+
+    return run.asNondeterministic()(text)
+
+
+def round_trip(text: Column, model: bytes) -> Column:
+    """Struct of the ``ids`` of ``text`` and the ``text`` that they decode to.
+
+    One Python worker does both; ``decode`` after ``encode`` would hold two at
+    a time.
+    """
+
+    @F.arrow_udf("struct<ids:array<int>,text:string>")
+    def run(texts: pa.Array) -> pa.Array:
+        ids, ends = _encode_column(model, texts)
+        rows = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
+        return pa.StructArray.from_arrays([rows, _decode_column(model, ids, ends)], ["ids", "text"])
+
+    # Spark repeats a deterministic function for every field that is read
     return run.asNondeterministic()(text)
 
 
@@ -249,10 +293,6 @@ def decode(ids: Column, model: bytes) -> Column:
         rows = rows.combine_chunks() if isinstance(rows, pa.ChunkedArray) else rows
         lengths = np.asarray(rows.value_lengths().fill_null(0))
         ends = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)
-        values = np.asarray(rows.flatten(), np.int64)
-        texts: list[str] = []
-        for i, j in slices(ends, _BYTES_AT_ONCE // 8):
-            texts += decode_ids(model, values[ends[i]:ends[j]], ends[i:j + 1] - ends[i])
-        return pa.array(texts, pa.string())
+        return _decode_column(model, np.asarray(rows.flatten()), ends)
 
     return run(ids)

@@ -52,6 +52,22 @@ def test_ids_are_those_of_the_library_and_decode_back(spark, model):
     assert column(spark, texts, lambda t: sentencepiece.encode(t, model)) == expected
     decoded = column(spark, texts, lambda t: sentencepiece.decode(sentencepiece.encode(t, model), model))
     assert decoded == [(t or "").replace("▁", " ") for t in texts]
+    both = column(spark, texts, lambda t: sentencepiece.round_trip(t, model))
+    assert [r.ids for r in both] == expected and [r.text for r in both] == decoded
+
+
+def test_long_words_merge_like_those_of_the_library(model):
+    rng = random.Random(11)
+    alphabets = ["ab", "-=", "etaoin", "abcdefghijklmnopqrstuvwxyz", "0123456789abcdef", "的是中文x"]
+    words = ["".join(rng.choices(letters, k=n)) for letters in alphabets for n in (17, 300, 4000)] + ["-" * 5000, "ab" * 900]
+    ids, ends = sentencepiece.encode_texts(model, words)
+    found = [ids[a:b].tolist() for a, b in zip(ends[:-1], ends[1:])]
+    assert found == library.SentencePieceProcessor(model_proto=model).encode(words)
+
+
+def test_ids_of_no_rows(spark, model):
+    rows = spark.createDataFrame([], "text string")
+    assert rows.select(sentencepiece.round_trip(F.col("text"), model)).count() == 0
 
 
 def test_languages_are_told_apart(spark):
