@@ -56,9 +56,9 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def encoded_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, their number and the text that they stand for."""
     model = tokenizer_model()
-    encoded = docs.select("doc_id", "lang", "source", sentencepiece.encode(F.col("text"), model).alias("token_ids"))
-    return encoded.select("*", F.size("token_ids").alias("n_tokens"),
-                          sentencepiece.decode(F.col("token_ids"), model).alias("text"))
+    coded = docs.select("doc_id", "lang", "source", sentencepiece.round_trip(F.col("text"), model).alias("coded"))
+    return coded.select("doc_id", "lang", "source", F.col("coded.ids").alias("token_ids"),
+                        F.size("coded.ids").alias("n_tokens"), F.col("coded.text").alias("text"))
 
 
 STAGES = [
