@@ -20,10 +20,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linetally.llm.text import lower_ascii, words
+from linetally.llm.linking import (
+    candidate_sets, linked_groups, links_in_crowds, links_in_pools, merged_groups, pairs_apart, shingle_sets, word_hashes,
+)
+from linetally.llm.storage import saved
 from linetally.operators.common import join_spread
-from linetally.operators.components import component_labels
-from linetally.session import new_run_folder
 
 _TREES = 24
 # minimum hashes in each signature, and how many of them neighbours must share
@@ -34,36 +35,8 @@ _NEIGHBOURS = 2
 # minimum hashes that all texts of a crowd share; two texts at 80 % share so many in some tree but for 1 in 10,000
 _CROWD_DEPTH = 5
 _SALTS = 16
-# texts on either side that one task compares at once, and shingles that it counts at once
-_BLOCK = 1000
-_COLUMNS = 4096
 _SHINGLES_AT_ONCE = 1 << 19
 _FACTORS = np.random.default_rng(20).integers(1, 2 ** 63, _TREES * _DEPTH, np.uint64) * np.uint64(2) + np.uint64(1)
-_M1, _M2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x9E3779B97F4A7C15)
-
-
-def _word_hashes(text: Column) -> Column:
-    return F.transform(words(lower_ascii(text)), lambda word: F.xxhash64(word))
-
-
-def _shingle_sets(rows: pa.Array, size: int) -> list[np.ndarray]:
-    """Sorted distinct shingle hashes of each array of word hashes."""
-    sets = []
-    for start in range(0, len(rows), 512):
-        part = rows.slice(start, 512)
-        ends = np.concatenate([[0], np.cumsum(np.asarray(part.value_lengths()))]).astype(np.int64)
-        hashes = np.asarray(part.flatten(), np.int64).view(np.uint64)
-        mixed = np.zeros(max(0, len(hashes) - size + 1), np.uint64)
-        for step in range(size if len(mixed) else 0):
-            mixed = ((mixed ^ mixed >> np.uint64(31)) * _M1 + hashes[step:step + len(mixed)]) * _M2
-        mixed ^= mixed >> np.uint64(32)
-        for a, b in zip(ends[:-1].tolist(), ends[1:].tolist()):
-            if b - a >= size:
-                sets.append(np.unique(mixed[a:b - size + 1]))
-            else:
-                whole = hashlib.blake2b(hashes[a:b].tobytes(), digest_size=8).digest()
-                sets.append(np.frombuffer(whole if b > a else b"", np.uint64))
-    return sets
 
 
 def _signatures(sets: list[np.ndarray]) -> list[list[bytes]]:
@@ -90,7 +63,7 @@ def _sketch(hashes: Column, size: int) -> Column:
 
     @F.arrow_udf("struct<n:bigint,digest:binary,signatures:array<binary>>")
     def run(rows: pa.Array) -> pa.Array:
-        sets = _shingle_sets(rows, size)
+        sets = shingle_sets(rows, size)
         signatures = iter(_signatures([s for s in sets if len(s)]))
         return pa.array([{"n": len(s), "digest": hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None,
                           "signatures": next(signatures) if len(s) else None} for s in sets],
@@ -121,12 +94,6 @@ def _neighbours(batches):
         carried = table.slice(max(0, len(doc) - _NEIGHBOURS))
 
 
-def _saved(df: DataFrame, purpose: str) -> DataFrame:
-    folder = new_run_folder(df.sparkSession, purpose)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
-
-
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for each row (doc_id, text) of ``docs``.
 
@@ -138,15 +105,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     what their texts have in common.  A row with a null id is a group of its
     own, of id null, and is kept.
     """
-    sketches = _saved(docs.select("doc_id", _sketch(_word_hashes(F.col("text")), shingle_words).alias("s"))
-                      .select("doc_id", "s.*"), "near-duplicate-sketches")
-    sets = _saved(sketches.where(F.col("doc_id").isNotNull() & F.col("digest").isNotNull()).groupBy("digest").agg(
+    sketches = saved(docs.select("doc_id", _sketch(word_hashes(F.col("text")), shingle_words).alias("s"))
+                     .select("doc_id", "s.*"), "near-duplicate-sketches")
+    sets = saved(sketches.where(F.col("doc_id").isNotNull() & F.col("digest").isNotNull()).groupBy("digest").agg(
         F.min("doc_id").alias("doc"), F.count("*").alias("copies"), F.min_by("signatures", "doc_id").alias("signatures")),
         "near-duplicate-sets")
     signed = sets.select("doc", F.posexplode("signatures").alias("tree", "signature"))
     ordered = signed.repartitionByRange("tree", "signature", "doc").sortWithinPartitions("tree", "signature", "doc")
-    pairs = _saved(ordered.mapInArrow(_neighbours, "a bigint, b bigint").where("a < b").distinct(),
-                   "near-duplicate-pairs")
+    pairs = saved(ordered.mapInArrow(_neighbours, "a bigint, b bigint").where("a < b").distinct(),
+                  "near-duplicate-pairs")
     crowds = signed.select(F.xxhash64("tree", F.substring("signature", 1, 4 * _CROWD_DEPTH)).alias("pool"), "doc")
     labels = _linked(docs, pairs, crowds, shingle_words, percent)
 
@@ -164,130 +131,31 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
 def _linked(docs: DataFrame, pairs: DataFrame, crowds: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """(doc, component) of all candidates, from their pairs (a, b) and the texts (pool, doc) that share a prefix."""
-
-    @F.arrow_udf("array<bigint>")
-    def shingles(rows: pa.Array) -> pa.Array:
-        sets = _shingle_sets(rows, shingle_words)
-        return pa.array([np.sort(s.view(np.int64)) for s in sets], pa.list_(pa.int64()))
-
-    candidates = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
-    texts = docs.select("doc_id", "text").join(candidates, F.col("doc_id") == F.col("doc")).dropDuplicates(["doc_id"])
-    sets = _saved(texts.select("doc", shingles(_word_hashes(F.col("text"))).alias("set")), "near-duplicate-shingles")
-
-    compared = _saved(
-        pairs.select("a", "b").join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-        .withColumn("shared", F.size(F.array_intersect("set_a", "set_b")))
-        .select("a", "b", (100 * F.col("shared") >= percent * (F.size("set_a") + F.size("set_b") - F.col("shared")))
-                .alias("linked")), "near-duplicate-links")
-    own_groups = sets.select("doc", F.col("doc").alias("component"))
-    groups = _saved(_merged(own_groups, compared.where("linked").select("a", "b")), "near-duplicate-labels")
-    groups = _saved(_merged(groups, _links_between_groups(compared.where("not linked").select("a", "b"), groups, sets, percent)),
-                    "near-duplicate-labels")
-    return _merged(groups, _links_in_crowds(crowds, groups, sets, percent))
-
-
-def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
-    """``groups`` (doc, component) after joining the groups that ``links`` name in pairs.
-
-    Only the groups are traced, not their texts.
-    """
-    merged = component_labels(links, *links.columns).toDF("component", "merged")
-    return join_spread(groups, merged, ["component"], "doc", how="left").select(
-        "doc", F.coalesce("merged", "component").alias("component"))
+    sets = candidate_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc")), shingle_words)
+    groups = linked_groups(pairs, sets, percent)
+    groups = saved(merged_groups(groups, _links_between_groups(pairs, groups, sets, percent)), "near-duplicate-labels")
+    return merged_groups(groups, links_in_crowds(crowds, groups, sets, percent, _NEIGHBOURS + 2))
 
 
-def _links_between_groups(failed: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (guest, host) between groups that have a pair of close but unlinked texts.
+def _links_between_groups(pairs: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (guest, host) between groups that have a candidate pair, which is close but not linked.
 
     Another text of the larger group may still be linked with one of the
     smaller.  All texts of the smaller group are compared with all of the larger.
     """
     sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
-    members = _saved(join_spread(groups, sizes, ["component"], "doc").select("doc", "component", "size"),
-                     "near-duplicate-groups")
-    contacts = failed
+    members = saved(join_spread(groups, sizes, ["component"], "doc").select("doc", "component", "size"),
+                    "near-duplicate-groups")
+    contacts = pairs_apart(pairs, groups).select("group_a", "group_b").distinct()
     for side in ("a", "b"):
-        contacts = contacts.join(members.toDF(side, f"group_{side}", f"size_{side}"), side)
+        contacts = contacts.join(sizes.toDF(f"group_{side}", f"size_{side}"), f"group_{side}")
     a, b = (F.struct(F.col(f"size_{side}").alias("size"), F.col(f"group_{side}").alias("group")) for side in "ab")
     # two single texts have been compared already
-    contacts = (contacts.where("group_a != group_b and size_a + size_b > 2")
+    contacts = (contacts.where("size_a + size_b > 2")
                 .select(F.least(a, b).alias("small"), F.greatest(a, b).alias("large")).distinct()
                 .select(F.col("small.group").alias("component"), F.col("large.group").alias("pool")))
-    contacts = _saved(contacts, "near-duplicate-contacts")
+    contacts = saved(contacts, "near-duplicate-contacts")
     guests = members.join(contacts, "component").select("pool", "doc", "component")
     hosts = join_spread(members, contacts.select(F.col("pool").alias("component")).distinct(), ["component"], "doc").select(
         F.col("component").alias("pool"), "doc", "component")
-    return _links_in_pools(guests, hosts, sets, percent)
-
-
-def _links_in_crowds(crowds: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (guest, host) between groups within the pools that have more texts than neighbours were taken.
-
-    The texts outside the largest group of a pool are compared with all of it.
-    """
-    crowded = crowds.groupBy("pool").count().where(F.col("count") > _NEIGHBOURS + 1).select("pool")
-    members = _saved(join_spread(crowds, crowded, ["pool"], "doc").join(groups, "doc").select("pool", "doc", "component"),
-                     "near-duplicate-crowds")
-    main = (members.groupBy("pool", "component").count().groupBy("pool")
-            .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("groups"))
-            .where("groups > 1").select("pool", "main"))
-    apart = _saved(join_spread(members, main, ["pool"], "doc"), "near-duplicate-crowds-apart")
-    return _links_in_pools(apart.where("component != main").drop("main"), apart.drop("main"), sets, percent)
-
-
-def _links_in_pools(guests: DataFrame, hosts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (guest, host) between the components of guests and hosts (pool, doc, component) of the same pool.
-
-    Both sides come in blocks of bounded size, and each task compares one
-    block of guests with one of hosts.
-    """
-    blocks = [side.groupBy("pool").agg(F.ceil(F.count("*") / _BLOCK).cast("int").alias(name))
-              for side, name in ((guests, "guest_blocks"), (hosts, "host_blocks"))]
-    blocks = _saved(blocks[0].join(blocks[1], "pool"), "near-duplicate-blocks")
-    keys = ["pool", "guest_block", "host_block"]
-
-    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
-        rows = join_spread(side, blocks, ["pool"], "doc").join(sets, "doc")
-        return rows.select(F.col("pool").alias("pool"), F.pmod(F.xxhash64("doc"), f"{own}_blocks").cast("int").alias(f"{own}_block"),
-                           F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(f"{other}_block"),
-                           F.col("component").alias(own), F.col("set").alias(f"{own}_set")).groupBy(*keys)
-
-    def compare(guests: pa.Table, hosts: pa.Table) -> pa.Table:
-        linked = np.zeros((0, 2), np.int64)
-        if len(guests) and len(hosts):
-            one, other = np.asarray(guests["guest"]), np.asarray(hosts["host"])
-            sizes, shared = _shared_shingles(guests["guest_set"], hosts["host_set"])
-            union = sizes[0][:, None] + sizes[1] - shared
-            at = np.nonzero((100 * shared >= percent * union) & (one[:, None] != other))
-            linked = np.unique(np.stack([one[at[0]], other[at[1]]], axis=1), axis=0)
-        return pa.table({"guest": pa.array(linked[:, 0]), "host": pa.array(linked[:, 1])})
-
-    return _saved(dealt(guests, "guest", "host").cogroup(dealt(hosts, "host", "guest"))
-                  .applyInArrow(compare, "guest bigint, host bigint"), "near-duplicate-group-links")
-
-
-def _shared_shingles(*sides: pa.ChunkedArray) -> tuple[list[np.ndarray], np.ndarray]:
-    """Sizes of the sets on both sides, and how many shingles each set of one side shares with each of the other."""
-    sizes, rows, flat = [], [], []
-    for side in sides:
-        side = side.combine_chunks()
-        sizes.append(np.asarray(side.value_lengths()).astype(np.int64))
-        rows.append(np.repeat(np.arange(len(side)), sizes[-1]))
-        flat.append(np.asarray(side.flatten()))
-    common = np.intersect1d(*flat)
-    columns = []
-    for side in (0, 1):
-        at = np.minimum(np.searchsorted(common, flat[side]), max(0, len(common) - 1))
-        known = common[at] == flat[side] if len(common) else np.zeros(len(at), bool)
-        order = np.argsort(at[known], kind="stable")
-        columns.append((at[known][order], rows[side][known][order]))
-    shared = np.zeros((len(sizes[0]), len(sizes[1])), np.float32)
-    for start in range(0, len(common), _COLUMNS):
-        parts = []
-        for (column, row), size in zip(columns, sizes):
-            a, b = np.searchsorted(column, [start, start + _COLUMNS])
-            part = np.zeros((len(size), min(_COLUMNS, len(common) - start)), np.float32)
-            part[row[a:b], column[a:b] - start] = 1
-            parts.append(part)
-        shared += parts[0] @ parts[1].T
-    return sizes, shared.astype(np.int64)
+    return links_in_pools(guests, hosts, sets, percent)

@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.llm import (
-    language, language_model, line_dedup, mixing, near_duplicates, neighbours, quality, secrets, sentencepiece, spots,
-    text, vector_search,
+    alignment, language, language_model, line_dedup, mixing, near_duplicates, neighbours, quality, secrets, sentencepiece,
+    shingle_join, spots, storage, text, vector_search,
 )
 from linetally.sources.tables import read_table
 
 TOKENIZER_FILE = "piece_bpe_32k.model"
+BYTE_LEVEL_FILE = "byte_bpe_50k.tiktoken"
 # Documents with at least this score count as good.
 GOOD_QUALITY = 0.3
 
@@ -137,3 +138,19 @@ def text_likelihood(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Group of near-duplicates that each document belongs to, by shingles of four words."""
     return near_duplicates.near_duplicates(read_table(spark, root, "documents"), shingle_words=4)
+
+
+def similar_text_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Group of alike documents that each one belongs to, by an exact join on shingles of five words."""
+    return shingle_join.shingle_join(read_table(spark, root, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in each document, and how usual these links are in all documents."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], BYTE_LEVEL_FILE), "rb") as ranks:
+        tokenizers = alignment.Tokenizers(ranks.read(), tokenizer_model())
+    rows = alignment.aligned(read_table(spark, root, "documents"), tokenizers)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    rows = rows.withColumn("groups_sha256", digest).drop("groups")
+    return alignment.linked_counts(storage.saved(rows, "aligned-tokens")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

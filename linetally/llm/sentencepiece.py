@@ -220,6 +220,12 @@ def encode_texts(model: bytes, texts: list[str]) -> tuple[np.ndarray, np.ndarray
     return ids, ends[counts]
 
 
+def piece_bytes(model: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes that all ids stand for, one after the other, and their offsets."""
+    p = _pieces(model)
+    return p.text, p.text_ends
+
+
 def decode_ids(model: bytes, ids: np.ndarray, offsets: np.ndarray) -> list[str]:
     """Text of each row of ids.  Bytes that are no UTF-8 become U+FFFD; control ids have no text."""
     p = _pieces(model)
