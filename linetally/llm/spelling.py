@@ -2,17 +2,19 @@
 
 Words are compared through grams of variable length.  A gram begins at every
 character of a word and grows while it is still frequent among all words, so
-that its list of words stays short.  One edit only changes the grams that cover
+that its list of words stays short.  After the end of the word it goes on from
+the beginning.  One edit only changes the grams that cover
 its place.  The largest number of grams over one character therefore tells how
 many grams a near word can lack, and two near words share at least one of the
-rarest ones beyond that number.  Only the lists of those grams are joined, and
-each pair found is verified.
+rarest ones beyond that number, at most one place apart.  Only the lists of
+those grams are joined, and each pair found is verified.
+
+Longer words can do with longer grams.  Words are therefore compared by length:
+those of n characters meet each other and those of n + 1.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,9 +23,9 @@ from linetally.llm.storage import saved
 from linetally.llm.text import lower_ascii
 
 LETTERS = r"[A-Za-zÀ-ÿ]+"
-_SHORTEST = 2
+_SHORTEST, _LONGEST = 2, 8
 # a gram is frequent if it has more than one in so many of all places, so each length has fewer frequent grams than this
-_FREQUENT = 20_000
+_FREQUENT = 400_000
 _END = "\n"
 
 
@@ -36,36 +38,34 @@ def letter_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return docs.select(*keep, F.explode(F.regexp_extract_all(lower_ascii(F.col(text_col)), F.lit(LETTERS), F.lit(0))).alias("word"))
 
 
-def _frequent_grams(counts: DataFrame, longest: int) -> dict[str, int]:
-    """Number of places of each frequent gram of ``_SHORTEST`` to ``longest`` characters."""
+def _frequent_grams(counts: DataFrame) -> dict[str, int]:
+    """Number of places of each frequent gram."""
     places = counts.agg(F.sum(F.length("word"))).head()[0] or 0
-    ended = F.concat("word", F.lit(_END))
-    grams = F.flatten(F.array(*(
-        F.transform(F.sequence(F.lit(1), F.length("word") + 2 - size), lambda at, size=size: F.substring(ended, at, F.lit(size)))
-        for size in range(_SHORTEST, longest + 1))))
+    ring = F.concat("word", F.lit(_END), "word")
+    starts = F.sequence(F.lit(1), F.length("word") + 1)
+
+    def of_length(size: int) -> Column:
+        return F.transform(starts, lambda at: F.substring(ring, at, F.lit(size)))
+
+    grams = F.flatten(F.array(*map(of_length, range(_SHORTEST, _LONGEST + 1))))
     # the number of rows is bounded by the definition of a frequent gram
     found = counts.select(F.explode(grams).alias("gram")).groupBy("gram").count().where(F.col("count") > places // _FREQUENT)
     return {row["gram"]: row["count"] for row in found.collect()}
 
 
-def _rarest_grams(word: str, frequent: dict[str, int], longest: int) -> list[str]:
-    """The rarest grams of ``word``, one more than a single edit can change."""
-    ended = word + _END
-    grams, covered = [], [0] * len(ended)
-    for start in range(len(word)):
+def _rarest_grams(word: str, frequent: dict[str, int], longest: int) -> list[tuple[str, int]]:
+    """The rarest grams of ``word`` and their places, one more than a single edit can change."""
+    ring, n = word + _END + word, len(word) + 1
+    grams, covered = [], [0] * n
+    for start in range(n):
         stop = start + _SHORTEST
-        while stop < min(start + longest, len(ended)) and ended[start:stop] in frequent:
+        while stop < start + longest and ring[start:stop] in frequent:
             stop += 1
-        grams.append(ended[start:stop])
+        gram = ring[start:stop]
+        grams.append((frequent.get(gram, 0), gram, start))
         for at in range(start, stop):
-            covered[at] += 1
-    # a gram that a word holds twice is two different ones
-    seen: Counter[str] = Counter()
-    numbered = []
-    for gram in grams:
-        seen[gram] += 1
-        numbered.append((frequent.get(gram, 0), gram, seen[gram]))
-    return [f"{gram}{number}" for _, gram, number in sorted(numbered)[:max(covered) + 1]]
+            covered[at % n] += 1
+    return [(gram, start) for _, gram, start in sorted(grams)[:max(covered) + 1]]
 
 
 def near_words(counts: DataFrame, shortest_word: int) -> DataFrame:
@@ -76,22 +76,25 @@ def near_words(counts: DataFrame, shortest_word: int) -> DataFrame:
     """
     if shortest_word < _SHORTEST + 2:
         raise ValueError(f"words need at least {_SHORTEST + 2} characters, got {shortest_word!r}")
-    # so that every word has a gram that an edit leaves
-    longest = min(5, shortest_word - 1)
-    frequent = _frequent_grams(counts, longest)
+    frequent = _frequent_grams(counts)
+    kind = pa.list_(pa.struct([("size", pa.int32()), ("gram", pa.string()), ("at", pa.int32())]))
 
-    @F.arrow_udf("array<string>")
+    @F.arrow_udf("array<struct<size:int,gram:string,at:int>>")
     def rarest(words: pa.Array) -> pa.Array:
-        return pa.array([_rarest_grams(word, frequent, longest) for word in words.to_pylist()], pa.list_(pa.string()))
+        # a gram does not reach around a word, so that every word has one that an edit leaves
+        return pa.array([[{"size": size, "gram": gram, "at": at} for size in (len(word) - 1, len(word))
+                          for gram, at in _rarest_grams(word, frequent, min(_LONGEST, size))]
+                         for word in words.to_pylist()], kind)
 
-    index = saved(counts.select("word", "n", F.length("word").alias("size"), F.explode(rarest("word")).alias("gram")),
-                  "spelling-grams")
+    index = saved(counts.select("word", "n", F.inline(rarest("word"))), "spelling-grams")
     # each pair meets from its shorter word, or from the smaller of two equally long ones
-    probes = index.select("gram", F.explode(F.array("size", F.col("size") + 1)).alias("size"), F.col("word").alias("a"),
-                          F.col("n").alias("n_a"))
-    others = index.select("gram", "size", F.col("word").alias("b"), F.col("n").alias("n_b"))
-    close = (F.levenshtein("a", "b", 1) == 1) & ((F.length("a") < F.col("size")) | (F.col("a") < F.col("b")))
-    pairs = probes.join(others, ["gram", "size"]).where(close).select("a", "n_a", "b", "n_b").distinct()
+    one = index.where(F.length("word") == F.col("size")).select("size", "gram", F.col("at").alias("at_a"), F.col("word").alias("a"),
+                                                                F.col("n").alias("n_a"))
+    other = index.select("size", "gram", F.col("at").alias("at_b"), F.col("word").alias("b"), F.col("n").alias("n_b"))
+    beside = F.abs(F.col("at_a") - F.col("at_b")) <= 1
+    ordered = (F.length("b") > F.col("size")) | (F.col("a") < F.col("b"))
+    pairs = one.join(other, ["size", "gram"]).where(beside & ordered).where(F.levenshtein("a", "b", 1) == 1).select(
+        "a", "n_a", "b", "n_b").distinct()
     return pairs.select(F.inline(F.array(
         F.struct(F.col("a").alias("word"), F.col("b").alias("near"), F.col("n_b").alias("near_n")),
         F.struct(F.col("b").alias("word"), F.col("a").alias("near"), F.col("n_a").alias("near_n")))))
