@@ -52,6 +52,8 @@ def shingle_sets(rows: pa.Array, size: int) -> list[np.ndarray]:
 def candidate_sets(docs: DataFrame, candidates: DataFrame, shingle_words: int) -> DataFrame:
     """``doc, set``: the shingles of each text of ``docs`` (doc_id, text) that ``candidates`` (doc) name.
 
+    Several texts with one id have several sets, and each of them can link the id.
+
     ``candidates`` are stored first, so that Spark knows their size.  It sends
     them to the texts while they are small, and both sides by id otherwise.
     """
@@ -61,7 +63,7 @@ def candidate_sets(docs: DataFrame, candidates: DataFrame, shingle_words: int) -
         return pa.array([np.sort(s.view(np.int64)) for s in shingle_sets(rows, shingle_words)], pa.list_(pa.int64()))
 
     ids = saved(candidates.distinct(), "candidate-texts")
-    texts = docs.select("doc_id", "text").join(ids, F.col("doc_id") == F.col("doc")).dropDuplicates(["doc_id"])
+    texts = docs.select("doc_id", "text").join(ids, F.col("doc_id") == F.col("doc"))
     return saved(texts.select("doc", shingles(word_hashes(F.col("text"))).alias("set")), "candidate-shingles")
 
 
@@ -71,7 +73,7 @@ def linked_groups(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     At first each text is compared with one candidate only, which joins most
     texts of a group.  Then the pairs follow that are still apart.
     """
-    groups = sets.select("doc", F.col("doc").alias("component"))
+    groups = sets.select("doc", F.col("doc").alias("component")).distinct()
     first = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
     groups = saved(merged_groups(groups, _alike(first, sets, percent)), "text-groups")
     return saved(merged_groups(groups, _alike(pairs_apart(pairs, groups), sets, percent).select("group_a", "group_b")), "text-groups")
@@ -86,7 +88,9 @@ def pairs_apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
 
 def _alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The rows of ``pairs`` (a, b and more) whose sets share at least ``percent`` of their union."""
-    both = saved(pairs, "text-pairs").join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+    stored = saved(pairs, "text-pairs")
+    others = sets.toDF("a", "set_a").join(stored.select("a").distinct(), "a", "left_semi")
+    both = sets.toDF("b", "set_b").join(stored, "b").join(others, "a")
     shared = F.size(F.array_intersect("set_a", "set_b"))
     return saved(both.withColumn("shared", shared).where(
         100 * F.col("shared") >= percent * (F.size("set_a") + F.size("set_b") - F.col("shared"))).select(*pairs.columns), "text-links")
