@@ -10,6 +10,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linetally.operators import isolates
 from linetally.operators import sequences as seq
 from linetally.operators.common import once_per_line
 from linetally.sources.tables import GENOME_LINES, read_columns
@@ -99,3 +100,8 @@ def fasta_record_load(spark: SparkSession, root: str, output: str | None = None)
     if output:
         write_table(records, output)
     return records
+
+
+def isolate_clusters(spark: SparkSession, root: str, clusters: int = 5) -> DataFrame:
+    """Samples grouped by their 4-mer composition, to find related and contaminated ones."""
+    return isolates.isolate_clusters(_lines(spark, root, "sample", "line"), clusters)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.operators import graph as g
-from linetally.operators import triangles
+from linetally.operators import cores, paths, triangles
 from linetally.operators.common import check_probability, once_per_line
 from linetally.operators.components import connected_components
 from linetally.session import ensure_dataframe_checkpoint_dir
@@ -181,3 +181,13 @@ def expected_degrees_distinct_lines(spark: SparkSession, root: str,
 def expected_triangles(spark: SparkSession, root: str, threshold: float = g.DEFAULT_THRESHOLD) -> DataFrame:
     """Number and expected number of triangles through each vertex."""
     return triangles.expected_triangles(_edges(spark, root, keep=()), threshold)
+
+
+def most_probable_paths(spark: SparkSession, root: str, source: int = 1, threshold: float = g.DEFAULT_THRESHOLD) -> DataFrame:
+    """Probability of the most reliable path from ``source`` to each vertex it reaches."""
+    return paths.most_probable_paths(_edges(spark, root, keep=()), source, threshold)
+
+
+def vertex_core_numbers(spark: SparkSession, root: str, threshold: float = g.DEFAULT_THRESHOLD) -> DataFrame:
+    """Core number of each vertex, to tell dense groups from single hubs."""
+    return cores.vertex_core_numbers(_edges(spark, root, keep=()), threshold)

@@ -14,9 +14,11 @@ path it is reading from.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linetally.session import ensure_dataframe_checkpoint_dir
+
 
 def sort_by_key(df: DataFrame, *keys: str) -> DataFrame:
     """Ascending order on ``keys``: byte order for strings, numeric for numbers."""
@@ -44,6 +46,25 @@ def write_kv(df: DataFrame, path: str, key: str, value: str, single_file: bool =
     lines.write.mode("overwrite").text(path)
 
 
+def numbered_lines(df: DataFrame, key: str) -> DataFrame:
+    """``df`` with ``line_no``, the place from 1 of each row in ascending order of the unique ``key``.
+
+    The rows are sorted in ranges of keys.  The number of rows in each range
+    gives the place where the next one begins, so that no task holds all rows.
+    """
+    ensure_dataframe_checkpoint_dir(df.sparkSession)
+    ordered = df.repartitionByRange(key).sortWithinPartitions(key).checkpoint()
+    # the id holds the number of the range above its lowest 33 bits, and the place within it below
+    placed = ordered.withColumn("_id", F.monotonically_increasing_id())
+    part, place = F.shiftright("_id", 33), F.col("_id").bitwiseAND((1 << 33) - 1)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # one row for each range
+    starts = placed.groupBy(part.alias("_part")).agg(F.count("*").alias("_n")).select(
+        "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    return placed.withColumn("_part", part).join(F.broadcast(starts), "_part").select(
+        *df.columns, (F.col("_start") + place + 1).alias("line_no"))
+
+
 def write_table(df: DataFrame, path: str) -> None:
     """Replace the parquet table at ``path`` with ``df``."""
     df.write.mode("overwrite").parquet(path)
@@ -83,6 +104,7 @@ def write_version(spark: SparkSession, df: DataFrame, path: str) -> str:
     df.write.mode("errorifexists").parquet(target)
     return target
 
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm
