@@ -2,10 +2,14 @@
 
 Counts of words and word pairs are rounded to levels that grow by a constant
 factor.  The filter holds an n-gram once for each level up to its own, so that
-asking for level 1, 2, ... until one is missing gives back its count.  It has as
-many segments as all words and pairs of the training texts need.  A small
-filter is sent to all tasks.  A larger one stays in segments, and the n-grams of
-the texts are sent to them.
+asking for level 1, 2, ... until one is missing gives back its count.  N-grams
+go to segments by their hash, and each segment has as many bits as its n-grams
+need.  A small filter is sent to all tasks.  A larger one stays in segments, and
+the n-grams of the texts are sent to them.
+
+Now and then the filter knows a pair that no text has.  After a rare word, such
+pairs would outweigh the true ones, so their expected number is part of what
+the counts of pairs are divided by.  The shares of all words then add up to one.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,16 +29,16 @@ from linetally.llm.text import lower_ascii, slices, words
 from linetally.session import new_run_folder
 
 _LEVEL_FACTOR = 1.5
-_SEGMENT_BITS = 1 << 23
-_PROBES = 5
-# n-grams and levels that fill half of the bits of a segment
-_SEGMENT_ROOM = int(_SEGMENT_BITS * math.log(2) / _PROBES)
-# a filter of up to so many segments (32 MB) is sent to all tasks
-_SENT_SEGMENTS = 32
+# each n-gram and level sets so many bits; half of all bits are then set
+_PROBES = 12
+# training tokens for each segment
+_SEGMENT_TOKENS = 1 << 20
+# a filter of up to so many bytes is sent to all tasks
+_SENT_BYTES = 1 << 27
 # most frequent words, whose exact counts are sent to all tasks
 _FREQUENT = 1 << 17
 _TOKENS_AT_ONCE = 1 << 18
-_NGRAMS_AT_ONCE = 1 << 20
+_LOWER = np.uint64(0xFFFFFFFF)
 _M1, _M2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
@@ -71,23 +76,25 @@ def _before(hashes: np.ndarray, ends: np.ndarray, end: np.int64) -> np.ndarray:
     return before
 
 
-def _count_ngrams(batches):
+def _training_slices(batches) -> Iterator[np.ndarray]:
+    """Token hashes of whole texts, many at once; each text ends with the hash of the end."""
     for batch in batches:
         hashes, ends = _flat(batch.column(0))
         for start, stop in slices(ends, 4 * _TOKENS_AT_ONCE):
-            part = hashes[ends[start]:ends[stop]]
-            # each text ends with the hash of the end
-            before = _before(part, ends[start:stop + 1] - ends[start], part[-1])
-            for keys in (_word_keys(part), _pair_keys(before, part)):
-                keys, n = np.unique(keys, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n.astype(np.int32))], ["key", "n"])
+            yield hashes[ends[start]:ends[stop]]
 
 
-def _level_counts() -> np.ndarray:
-    """Middle of the counts of each level; 0 for level 0."""
-    low = np.ceil(_LEVEL_FACTOR ** np.arange(100) - 1e-9)
-    high = np.maximum(np.ceil(_LEVEL_FACTOR ** np.arange(1, 101) - 1e-9) - 1, low)
-    return np.concatenate([[0], (low + high) / 2])
+def _count_words(batches):
+    for tokens in _training_slices(batches):
+        keys, n = np.unique(_word_keys(tokens), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n.astype(np.int64))], ["key", "n"])
+
+
+def _level_counts() -> tuple[np.ndarray, np.ndarray]:
+    """Middle and highest of the counts of each level; 0 for level 0."""
+    low = np.ceil(_LEVEL_FACTOR ** np.arange(80) - 1e-9)
+    high = np.maximum(np.ceil(_LEVEL_FACTOR ** np.arange(1, 81) - 1e-9) - 1, low)
+    return np.concatenate([[0], (low + high) / 2]), np.concatenate([[0], high])
 
 
 def _segment(keys: np.ndarray, segments: int) -> np.ndarray:
@@ -95,51 +102,53 @@ def _segment(keys: np.ndarray, segments: int) -> np.ndarray:
     return ((keys >> np.uint64(33)) % np.uint64(segments)).astype(np.int64)
 
 
-def _places(keys: np.ndarray, level: int) -> Iterator[np.ndarray]:
-    """Bits of each key in its segment for a level, from its lower half.  Keys sent in between replace the first ones."""
-    mixed = _mix((keys & np.uint64(0xFFFFFFFF)) + np.full(1, level, np.uint64) * _M2)
-    for probe in range(_PROBES):
-        at = (mixed + np.uint64(probe) * (mixed >> np.uint64(32) | np.uint64(1))) & np.uint64(_SEGMENT_BITS - 1)
-        kept = yield at.astype(np.int64)
-        if kept is not None:
-            mixed = mixed[kept]
+def _level_hashes(keys: np.ndarray, level: int) -> np.ndarray:
+    """Hash of each key for a level.  A segment tells its keys apart by their lower half."""
+    return _mix((keys & _LOWER) + np.full(1, level, np.uint64) * _M2)
+
 
+def _place(hashes: np.ndarray, probe: int, size: np.ndarray) -> np.ndarray:
+    """Bit that a probe looks at, in segments of ``size`` bits."""
+    at = hashes + np.uint64(probe) * (hashes >> np.uint64(32) | np.uint64(1))
+    return ((at & _LOWER) * size >> np.uint64(32)).astype(np.int64)
 
-def _filter_levels(bits: np.ndarray, keys: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """Level of each key in the filter ``bits``, where its segment begins at bit ``start``."""
-    level = np.zeros(len(keys), np.uint8)
-    left = np.arange(len(keys))
+
+def _filter_levels(bits: np.ndarray, keys: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Level of each key in the filter ``bits``, where its segment begins at bit ``start`` and has ``size`` bits."""
+    levels = np.zeros(len(keys), np.uint8)
+    left, level = np.arange(len(keys)), 0
     while left.size:
-        places = _places(keys[left], int(level[left[0]]) + 1)
-        place = next(places)
+        level += 1
+        hashes = _level_hashes(keys[left], level)
         for probe in range(_PROBES):
-            at = start[left] + place
+            at = start[left] + _place(hashes, probe, size[left])
             hit = bits[at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1
-            left = left[hit]
-            if probe < _PROBES - 1:
-                place = places.send(hit)
-        level[left] += 1
-    return level
+            left, hashes = left[hit], hashes[hit]
+        levels[left] = level
+    return levels
 
 
 @dataclass(frozen=True)
 class LanguageModel:
     """``counts`` is the table (key, n) of all words and ``filter`` that of the filter (segment, bits).
 
-    ``bits`` is the whole filter, or null if it is too large to be sent to all tasks.
+    ``sent`` gives all tasks the bits of the whole filter and where each segment
+    begins.  It is null if the filter is too large for that.  ``false_pairs`` is
+    how many pairs that no text has the filter knows after each word.
     """
 
-    bits: np.ndarray | None
+    sent: Broadcast | None
     segments: int
     frequent: np.ndarray
     frequent_n: np.ndarray
     tokens: int
     vocabulary: int
+    false_pairs: float
     counts: DataFrame
     filter: DataFrame
 
     def __getstate__(self):
-        return {**self.__dict__, "counts": None, "filter": None}
+        return {**self.__dict__, "sent": None, "counts": None, "filter": None}
 
 
 def _by_segment(keys: np.ndarray, segments: int) -> tuple[np.ndarray, np.ndarray]:
@@ -154,76 +163,85 @@ def _packed(values: np.ndarray, cuts: np.ndarray, chosen: np.ndarray) -> pa.Arra
     return pa.array([values[cuts[i]:cuts[i + 1]].tobytes() for i in chosen], pa.binary())
 
 
-def _pack_counts(segments: int):
-    """Function that sends the n-grams of batches (key, level) to their segments, many in a row."""
+def _pack_pairs(segments: int):
+    """Function that counts the pairs of token hashes and sends them to their segments, many in a row."""
 
-    def pack(gathered):
-        keys, level = (np.concatenate(column) for column in zip(*gathered))
-        order, cuts = _by_segment(keys.view(np.uint64), segments)
-        full = np.flatnonzero(np.diff(cuts))
-        # a segment tells its n-grams apart by the lower half of their keys
-        return pa.RecordBatch.from_arrays(
-            [pa.array(full, pa.int32()), _packed(keys[order].astype(np.uint32), cuts, full),
-             _packed(level[order].astype(np.uint8), cuts, full)], ["segment", "keys", "levels"])
+    def run(batches):
+        for tokens in _training_slices(batches):
+            before = np.roll(tokens, 1)  # the last token is an end, which also stands before the first text
+            keys, n = np.unique(_pair_keys(before, tokens), return_counts=True)
+            yield _packed_counts(keys, n, segments)
+
+    return run
+
+
+def _pack_words(segments: int):
+    """As ``_pack_pairs``, for the rows (key, n) of the counted words."""
 
     def run(batches):
-        gathered, n = [], 0
         for batch in batches:
-            gathered.append((np.asarray(batch.column(0)), np.asarray(batch.column(1))))
-            n += batch.num_rows
-            if n >= _NGRAMS_AT_ONCE:
-                yield pack(gathered)
-                gathered, n = [], 0
-        if n:
-            yield pack(gathered)
+            yield _packed_counts(np.asarray(batch.column(0)).view(np.uint64), np.asarray(batch.column(1)), segments)
 
     return run
 
 
+def _packed_counts(keys: np.ndarray, n: np.ndarray, segments: int) -> pa.RecordBatch:
+    order, cuts = _by_segment(keys, segments)
+    full = np.flatnonzero(np.diff(cuts))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(full, pa.int32()), _packed(keys[order].astype(np.uint32), cuts, full),
+         _packed(n[order].astype(np.int64), cuts, full)], ["segment", "keys", "n"])
+
+
 def _segment_bits(rows: pa.Table) -> pa.Table:
-    keys = np.frombuffer(b"".join(rows["keys"].to_pylist()), np.uint32).astype(np.uint64)
-    level = np.frombuffer(b"".join(rows["levels"].to_pylist()), np.uint8)
-    bits = np.zeros(_SEGMENT_BITS, bool)
+    """Adds up the counts of a segment and sets its bits."""
+    keys, place = np.unique(np.frombuffer(b"".join(rows["keys"].to_pylist()), np.uint32), return_inverse=True)
+    n = np.bincount(place, np.frombuffer(b"".join(rows["n"].to_pylist()), np.int64))
+    keys, level = keys.astype(np.uint64), np.floor(np.log(n) / math.log(_LEVEL_FACTOR) + 1e-9).astype(np.int64) + 1
+    size = 8 * math.ceil(level.sum() * _PROBES / math.log(2) / 8)
+    bits = np.zeros(size, bool)
     for below in range(1, int(level.max()) + 1):
-        for places in _places(keys[level >= below], below):
-            bits[places] = True
-    return pa.table({"segment": rows["segment"][:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()])})
+        hashes = _level_hashes(keys[level >= below], below)
+        for probe in range(_PROBES):
+            bits[_place(hashes, probe, np.uint64(size))] = True
+    return pa.table({"segment": rows["segment"][:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()]),
+                     "false_hits": [float(bits.mean() ** _PROBES)]})
+
+
+def _whole_filter(parts: DataFrame, segments: int) -> tuple[np.ndarray, np.ndarray]:
+    """All bits, as bytes, and the bit where each segment begins, with the end of the last one."""
+    found = {row["segment"]: row["bits"] for row in parts.select("segment", "bits").toLocalIterator()}
+    # a segment without n-grams has a byte without a set bit
+    bits = [found.get(segment, bytes(1)) for segment in range(segments)]
+    return np.frombuffer(b"".join(bits), np.uint8), 8 * np.cumsum([0, *map(len, bits)])
 
 
-def fit_language_model(text: DataFrame, sent_segments: int = _SENT_SEGMENTS) -> LanguageModel:
+def fit_language_model(text: DataFrame, sent_bytes: int = _SENT_BYTES) -> LanguageModel:
     """Model of all texts in the only column of ``text`` (null: empty).
 
     All words and pairs are counted and enter the filter.  A filter of more
-    than ``sent_segments`` segments is not sent to all tasks.
+    than ``sent_bytes`` bytes is not sent to all tasks.
     """
     spark = text.sparkSession
     tokens = text.select(token_hashes(F.col(text.columns[0])).alias("tokens"))
-    is_pair = F.col("key").bitwiseAND(1) == 1
-    folder = new_run_folder(spark, "ngram-counts")
-    tokens.mapInArrow(_count_ngrams, "key bigint, n int").groupBy("key").agg(F.sum("n").alias("n")).write.parquet(folder)
+    folder = new_run_folder(spark, "word-counts")
+    tokens.mapInArrow(_count_words, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")).write.parquet(folder)
     counts = spark.read.schema("key bigint, n bigint").parquet(folder)
+    of_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("words")).first()
 
-    level = (F.floor(F.log("n") / math.log(_LEVEL_FACTOR) + 1e-9) + 1).cast("int").alias("level")
-    sizes = {row["pair"]: row for row in counts.select(is_pair.alias("pair"), level, "n").groupBy("pair").agg(
-        F.count("*").alias("grams"), F.sum("level").alias("levels"), F.sum("n").alias("n")).collect()}
-    segments = max(1, math.ceil(sum(row["levels"] for row in sizes.values()) / _SEGMENT_ROOM))
-
-    folder = new_run_folder(spark, "ngram-filter")
-    (counts.select("key", level).mapInArrow(_pack_counts(segments), "segment int, keys binary, levels binary")
-     .groupBy("segment").applyInArrow(_segment_bits, "segment int, bits binary").write.parquet(folder))
-    parts = spark.read.schema("segment int, bits binary").parquet(folder)
-    bits = None
-    if segments <= sent_segments:
-        bits = np.zeros((segments, _SEGMENT_BITS // 8), np.uint8)
-        for row in parts.toLocalIterator():
-            bits[row["segment"]] = np.frombuffer(row["bits"], np.uint8)
-        bits = bits.reshape(-1)
-
-    word_counts = counts.where(~is_pair)
-    frequent = word_counts.orderBy(F.desc("n"), "key").limit(_FREQUENT).toPandas().sort_values("key")
-    of_words = sizes.get(False, {"n": 0, "grams": 0})
-    return LanguageModel(bits, segments, frequent["key"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64),
-                         of_words["n"], of_words["grams"], word_counts, parts)
+    segments = math.ceil((of_words["n"] + 1) / _SEGMENT_TOKENS)
+    folder, packed = new_run_folder(spark, "ngram-filter"), "segment int, keys binary, n binary"
+    (tokens.mapInArrow(_pack_pairs(segments), packed).unionAll(counts.mapInArrow(_pack_words(segments), packed))
+     .groupBy("segment").applyInArrow(_segment_bits, "segment int, bits binary, false_hits double").write.parquet(folder))
+    parts = spark.read.schema("segment int, bits binary, false_hits double").parquet(folder)
+    built = parts.agg(F.coalesce(F.sum(F.length("bits")), F.lit(0)).alias("bytes"),
+                      F.coalesce(F.avg("false_hits"), F.lit(0.0)).alias("false_hits")).first()
+    sent = spark.sparkContext.broadcast(_whole_filter(parts, segments)) if built["bytes"] <= sent_bytes else None
+
+    frequent = counts.orderBy(F.desc("n"), "key").limit(_FREQUENT).toPandas().sort_values("key")
+    return LanguageModel(sent, segments, frequent["key"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64),
+                         of_words["n"], of_words["words"], of_words["words"] * built["false_hits"], counts,
+                         parts.select("segment", "bits"))
 
 
 @dataclass(frozen=True)
@@ -257,45 +275,57 @@ def _slices(tokens: pa.Array) -> Iterator[tuple[int, int, _Slice]]:
 _SCORES = "n_tokens bigint,n_known bigint,base double,score double,rare array<bigint>"
 
 
-def _scores(model: LanguageModel, part: _Slice, levels: np.ndarray, pair_place: np.ndarray, pair_share: float) -> pa.StructArray:
-    """Sums of each text, from the levels of the n-grams of the slice.
-
-    Exact counts of frequent words are at hand; the others are given as ``rare``.
-    """
-    own, tokens = part.ends, part.tokens
-    all_words = float(model.tokens + model.vocabulary + 1)
+def _exact_counts(model: LanguageModel, part: _Slice) -> np.ndarray:
+    """Counts of the words of the slice, 0 for those that are not frequent."""
     keys = _word_keys(part.vocabulary).view(np.int64)
-    exact = np.zeros(len(keys), np.int64)
-    if len(model.frequent):
-        at = np.minimum(np.searchsorted(model.frequent, keys), len(model.frequent) - 1)
-        exact = np.where(model.frequent[at] == keys, model.frequent_n[at], 0)
+    if not len(model.frequent):
+        return np.zeros(len(keys), np.int64)
+    at = np.minimum(np.searchsorted(model.frequent, keys), len(model.frequent) - 1)
+    return np.where(model.frequent[at] == keys, model.frequent_n[at], 0)
+
+
+def _shares(model: LanguageModel, part: _Slice, levels: np.ndarray, pair_place: np.ndarray, pair_share: float) -> np.ndarray:
+    """Probability of each token after the one before it, from the levels of the n-grams of the slice."""
+    exact, (middle, highest) = _exact_counts(model, part), _level_counts()
+    words, pair = levels[:len(exact)], middle[levels[len(exact):]][pair_place]
+    alone = (np.where(exact > 0, exact, middle[words]) + 1) / float(model.tokens + model.vocabulary + 1)
+    n_before = np.where(exact > 0, exact, highest[words])[part.before()]
+    answered = np.maximum(n_before + model.false_pairs, 1)
+    trust = pair_share * n_before / answered
+    return (1 - trust) * alone[part.tokens] + trust * np.minimum(pair / answered, 1)
+
+
+def _scores(model: LanguageModel, part: _Slice, shares: np.ndarray) -> pa.StructArray:
+    """Sums of each text.  Exact counts of frequent words are at hand; the other words are given as ``rare``."""
+    own, tokens, exact = part.ends, part.tokens, _exact_counts(model, part)
     is_rare = (exact == 0)[tokens]
+    rare = _word_keys(part.vocabulary).view(np.int64)[tokens[is_rare]]
     cuts = np.concatenate([[0], np.cumsum(is_rare)])[own]
     n_tokens = np.diff(own)
-
-    about = _level_counts()[levels]
-    alone, pair = about[:len(keys)], about[len(keys):][pair_place]
-    n_before, single = alone[part.before()], ((alone + 1) / all_words)[tokens]
-    both = (1 - pair_share) * single + pair_share * np.minimum(pair / np.maximum(n_before, 1), 1)
     return pa.StructArray.from_arrays(
         [pa.array(n_tokens, pa.int64()), pa.array(n_tokens - np.diff(cuts), pa.int64()),
          pa.array(np.add.reduceat(np.log10(exact + 1.0)[tokens], own[:-1])),
-         pa.array(np.add.reduceat(np.log10(np.where(n_before > 0, both, single)), own[:-1])),
-         pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(keys[tokens[is_rare]]))],
+         pa.array(np.add.reduceat(np.log10(shares), own[:-1])),
+         pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(rare))],
         ["n_tokens", "n_known", "base", "score", "rare"])
 
 
+def _shares_at_hand(model: LanguageModel, sent: Broadcast, part: _Slice, pair_share: float) -> np.ndarray:
+    bits, starts = sent.value
+    keys, pair_place = part.ngrams()
+    own = _segment(keys, model.segments)
+    levels = _filter_levels(bits, keys, starts[own], (starts[own + 1] - starts[own]).astype(np.uint64))
+    return _shares(model, part, levels, pair_place, pair_share)
+
+
 def _scored_at_hand(docs: DataFrame, model: LanguageModel, pair_share: float) -> DataFrame:
     """(doc_id, s) with the sums of each text, by the filter that all tasks have."""
+    sent = model.sent
 
     @F.arrow_udf(f"struct<{_SCORES}>")
     def score(tokens: pa.Array) -> pa.Array:
-        found = []
-        for _, _, part in _slices(tokens):
-            keys, pair_place = part.ngrams()
-            levels = _filter_levels(model.bits, keys, _segment(keys, model.segments) * _SEGMENT_BITS)
-            found.append(_scores(model, part, levels, pair_place, pair_share))
-        return pa.concat_arrays(found)
+        return pa.concat_arrays([_scores(model, part, _shares_at_hand(model, sent, part, pair_share))
+                                 for _, _, part in _slices(tokens)])
 
     # declared nondeterministic because Spark would run it once for each use of its fields
     return docs.select("doc_id", score.asNondeterministic()(token_hashes(F.col("text"))).alias("s"))
@@ -333,11 +363,12 @@ def _scored_by_segment(docs: DataFrame, model: LanguageModel, pair_share: float)
 
     def answer(asked: pa.Table, parts: pa.Table) -> pa.Table:
         # a segment without n-grams has no row
-        bits = np.frombuffer(parts["bits"][0].as_py() if len(parts) else bytes(_SEGMENT_BITS // 8), np.uint8)
+        bits = np.frombuffer(parts["bits"][0].as_py() if len(parts) else bytes(1), np.uint8)
         levels = []
         for keys in asked["keys"]:
             keys = np.frombuffer(keys.as_py(), np.uint32).astype(np.uint64)
-            levels.append(_filter_levels(bits, keys, np.zeros(len(keys), np.int64)).tobytes())
+            levels.append(_filter_levels(
+                bits, keys, np.zeros(len(keys), np.int64), np.full(len(keys), 8 * len(bits), np.uint64)).tobytes())
         return pa.table({"slice": asked["slice"], "segment": asked["segment"], "levels": pa.array(levels, pa.binary())})
 
     def finish(parts: pa.Table, answers: pa.Table) -> pa.Table:
@@ -346,7 +377,8 @@ def _scored_by_segment(docs: DataFrame, model: LanguageModel, pair_share: float)
         levels = np.zeros(len(keys), np.uint8)
         answers = answers.sort_by("segment")
         levels[_by_segment(keys, segments)[0]] = np.frombuffer(b"".join(answers["levels"].to_pylist()), np.uint8)
-        return pa.table({"doc_id": parts["ids"][0].values, "s": _scores(model, part, levels, pair_place, pair_share)})
+        shares = _shares(model, part, levels, pair_place, pair_share)
+        return pa.table({"doc_id": parts["ids"][0].values, "s": _scores(model, part, shares)})
 
     folder = new_run_folder(docs.sparkSession, "text-slices")
     docs.select("doc_id", token_hashes(F.col("text")).alias("tokens")).mapInArrow(cut, slice_row).write.parquet(folder)
@@ -366,12 +398,13 @@ def score_texts(docs: DataFrame, model: LanguageModel, pair_share: float = 0.4)
 
     ``n_tokens`` counts the words and the end.  ``n_known`` of them are in the
     training texts.  ``base_score`` is that of the exact word counts with one
-    added to each.  ``score`` is that of the filter: the share of a word after
-    the one before it, by ``pair_share``, mixed with the share of the word alone.
+    added to each.  ``score`` is that of the filter: the share of a word alone,
+    mixed with its share after the word before it.  The latter has the weight
+    ``pair_share``, or less after words so rare that the filter's errors count.
     A null or empty text has only its end.  Equal rows are one document.
     """
     all_words = float(model.tokens + model.vocabulary + 1)
-    scored = (_scored_by_segment if model.bits is None else _scored_at_hand)(docs, model, pair_share)
+    scored = (_scored_by_segment if model.sent is None else _scored_at_hand)(docs, model, pair_share)
     # the sums of a document travel with its first rare word only
     words_left = scored.select("doc_id", F.when(F.size("s.rare") > 0, F.col("s.rare")).otherwise(
         F.array(F.lit(None).cast("bigint"))).alias("rare"), F.col("s").dropFields("rare").alias("s"))

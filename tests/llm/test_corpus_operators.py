@@ -155,15 +155,36 @@ def test_likelihood_matches_exact_counts(spark):
 
 def test_likelihood_knows_every_pair_however_large_the_filter(spark, monkeypatch):
     # segments so small that the made-up texts need many
-    monkeypatch.setattr(language_model, "_SEGMENT_ROOM", 500)
+    monkeypatch.setattr(language_model, "_SEGMENT_TOKENS", 200)
     rows = [(i, " ".join(f"w{i}x{j}" for j in range(20)), "") for i in range(60)]
     # the same words in an order that was never seen
     rows += [(100 + i, " ".join(reversed(t.split())), "") for i, t, _ in rows] + [(None, None, "")]
     table = docs(spark, rows)
     training = table.where("doc_id < 100").select("text")
-    whole, in_segments = (language_model.fit_language_model(training, sent_segments=n) for n in (1000, 1))
-    assert whole.segments > 4 and whole.bits is not None and in_segments.bits is None
+    whole, in_segments = (language_model.fit_language_model(training, sent_bytes=n) for n in (1 << 20, 1))
+    assert whole.segments > 4 and whole.sent is not None and in_segments.sent is None
     found = {r.doc_id: r for r in language_model.score_texts(table, whole).collect()}
     assert found == {r.doc_id: r for r in language_model.score_texts(table, in_segments).collect()}
     # each pair was seen once, after a word that was seen once
     assert all(found[i].score > -15 and found[100 + i].score < -40 for i in range(60))
+
+
+def test_shares_of_all_words_add_up_to_one_after_rare_and_frequent_words(spark):
+    rng = random.Random(4)
+    # word i is about 1 / i as frequent as the first one, so most are seen once or twice
+    texts = [" ".join(f"w{int(3000 ** rng.random())}" for _ in range(40)) for _ in range(250)]
+    words = [t.split() for t in texts]
+    counts = Counter(w for ws in words for w in ws)
+    model = language_model.fit_language_model(docs(spark, [(i, t, "") for i, t in enumerate(texts)]).select("text"))
+    by_count = [w for w, _ in counts.most_common()]
+
+    def total(before):
+        table = docs(spark, [(i, f"{before} {w}", "") for i, w in enumerate([*counts, ""])])
+        tokens = table.select(language_model.token_hashes(F.col("text")).alias("t")).toArrow()["t"]
+        (_, _, part), = language_model._slices(tokens)
+        # the second token of each text is the word after ``before``
+        return language_model._shares_at_hand(model, model.sent, part, 0.4)[part.ends[:-1] + 1].sum()
+
+    assert all(0.95 < total(word) < 1.05 for word in by_count[:5])
+    # the filter's errors differ from word to word, but not on average
+    assert 0.95 < sum(map(total, by_count[-50:])) / 50 < 1.05
