@@ -29,8 +29,9 @@ from linetally.llm.text import lower_ascii, slices, words
 from linetally.session import new_run_folder
 
 _LEVEL_FACTOR = 1.5
-# each n-gram and level sets so many bits; half of all bits are then set
-_PROBES = 12
+# bits that an n-gram sets for its first level and for each further one, where an error only
+# makes a true count somewhat larger; half of all bits are then set
+_PROBES, _FURTHER_PROBES = 12, 5
 # training tokens for each segment
 _SEGMENT_TOKENS = 1 << 20
 # a filter of up to so many bytes is sent to all tasks
@@ -107,6 +108,10 @@ def _level_hashes(keys: np.ndarray, level: int) -> np.ndarray:
     return _mix((keys & _LOWER) + np.full(1, level, np.uint64) * _M2)
 
 
+def _probes(level: int) -> range:
+    return range(_PROBES if level == 1 else _FURTHER_PROBES)
+
+
 def _place(hashes: np.ndarray, probe: int, size: np.ndarray) -> np.ndarray:
     """Bit that a probe looks at, in segments of ``size`` bits."""
     at = hashes + np.uint64(probe) * (hashes >> np.uint64(32) | np.uint64(1))
@@ -120,7 +125,7 @@ def _filter_levels(bits: np.ndarray, keys: np.ndarray, start: np.ndarray, size:
     while left.size:
         level += 1
         hashes = _level_hashes(keys[left], level)
-        for probe in range(_PROBES):
+        for probe in _probes(level):
             at = start[left] + _place(hashes, probe, size[left])
             hit = bits[at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1
             left, hashes = left[hit], hashes[hit]
@@ -198,11 +203,12 @@ def _segment_bits(rows: pa.Table) -> pa.Table:
     keys, place = np.unique(np.frombuffer(b"".join(rows["keys"].to_pylist()), np.uint32), return_inverse=True)
     n = np.bincount(place, np.frombuffer(b"".join(rows["n"].to_pylist()), np.int64))
     keys, level = keys.astype(np.uint64), np.floor(np.log(n) / math.log(_LEVEL_FACTOR) + 1e-9).astype(np.int64) + 1
-    size = 8 * math.ceil(level.sum() * _PROBES / math.log(2) / 8)
+    set_bits = len(keys) * _PROBES + (level.sum() - len(keys)) * _FURTHER_PROBES
+    size = 8 * math.ceil(set_bits / math.log(2) / 8)
     bits = np.zeros(size, bool)
     for below in range(1, int(level.max()) + 1):
         hashes = _level_hashes(keys[level >= below], below)
-        for probe in range(_PROBES):
+        for probe in _probes(below):
             bits[_place(hashes, probe, np.uint64(size))] = True
     return pa.table({"segment": rows["segment"][:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()]),
                      "false_hits": [float(bits.mean() ** _PROBES)]})
@@ -210,10 +216,16 @@ def _segment_bits(rows: pa.Table) -> pa.Table:
 
 def _whole_filter(parts: DataFrame, segments: int) -> tuple[np.ndarray, np.ndarray]:
     """All bits, as bytes, and the bit where each segment begins, with the end of the last one."""
-    found = {row["segment"]: row["bits"] for row in parts.select("segment", "bits").toLocalIterator()}
     # a segment without n-grams has a byte without a set bit
-    bits = [found.get(segment, bytes(1)) for segment in range(segments)]
-    return np.frombuffer(b"".join(bits), np.uint8), 8 * np.cumsum([0, *map(len, bits)])
+    sizes = np.ones(segments + 1, np.int64)
+    for row in parts.select("segment", F.length("bits").alias("size")).toLocalIterator():
+        sizes[row["segment"] + 1] = row["size"]
+    sizes[0] = 0
+    starts = np.cumsum(sizes)
+    bits = np.zeros(starts[-1], np.uint8)
+    for row in parts.select("segment", "bits").toLocalIterator():
+        bits[starts[row["segment"]]:starts[row["segment"] + 1]] = np.frombuffer(row["bits"], np.uint8)
+    return bits, 8 * starts
 
 
 def fit_language_model(text: DataFrame, sent_bytes: int = _SENT_BYTES) -> LanguageModel:
@@ -364,12 +376,12 @@ def _scored_by_segment(docs: DataFrame, model: LanguageModel, pair_share: float)
     def answer(asked: pa.Table, parts: pa.Table) -> pa.Table:
         # a segment without n-grams has no row
         bits = np.frombuffer(parts["bits"][0].as_py() if len(parts) else bytes(1), np.uint8)
-        levels = []
-        for keys in asked["keys"]:
-            keys = np.frombuffer(keys.as_py(), np.uint32).astype(np.uint64)
-            levels.append(_filter_levels(
-                bits, keys, np.zeros(len(keys), np.int64), np.full(len(keys), 8 * len(bits), np.uint64)).tobytes())
-        return pa.table({"slice": asked["slice"], "segment": asked["segment"], "levels": pa.array(levels, pa.binary())})
+        asked_keys = [np.frombuffer(keys, np.uint32) for keys in asked["keys"].to_pylist()]
+        keys = np.concatenate(asked_keys or [np.zeros(0, np.uint32)]).astype(np.uint64)
+        levels = _filter_levels(bits, keys, np.zeros(len(keys), np.int64), np.full(len(keys), 8 * len(bits), np.uint64))
+        cuts = np.cumsum([0, *map(len, asked_keys)])
+        return pa.table({"slice": asked["slice"], "segment": asked["segment"],
+                         "levels": _packed(levels, cuts, np.arange(len(asked_keys)))})
 
     def finish(parts: pa.Table, answers: pa.Table) -> pa.Table:
         part = part_of(parts, 0)

@@ -188,3 +188,11 @@ def test_shares_of_all_words_add_up_to_one_after_rare_and_frequent_words(spark):
     assert all(0.95 < total(word) < 1.05 for word in by_count[:5])
     # the filter's errors differ from word to word, but not on average
     assert 0.95 < sum(map(total, by_count[-50:])) / 50 < 1.05
+
+
+def test_likelihood_without_training_texts_or_without_texts(spark):
+    empty = docs(spark, [])
+    model = language_model.fit_language_model(empty.select("text"))
+    (row,) = language_model.score_texts(docs(spark, [(1, "two words", "")]), model).collect()
+    assert (row.n_tokens, row.n_known, row.base_score, row.score) == (3, 0, 0.0, 0.0)
+    assert language_model.score_texts(empty, model).count() == 0
