@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linetally.operators.common import join_spread
+from linetally.session import ensure_dataframe_checkpoint_dir
 
 DAY_MICROS = 86_400_000_000
 
@@ -28,10 +29,11 @@ def load_audit(rows: DataFrame) -> DataFrame:
     distinct aggregate.  A line is late when loaded more than one day after
     the unit's first load, so each unit's first load time is joined back to
     its lines (the lines of one unit are dealt over several tasks) and
-    all figures come from one aggregation over the joined lines.  Both uses
-    of the per-line rows read the same columns, so their shuffle is shared.
+    all figures come from one aggregation over the joined lines.  The
+    per-line rows are stored for their two uses, so each table is read once.
     """
-    per_line = rows.groupBy("source", "unit", "line_id", "loaded_at").agg(F.count(F.lit(1)).alias("copies"))
+    ensure_dataframe_checkpoint_dir(rows.sparkSession)
+    per_line = rows.groupBy("source", "unit", "line_id", "loaded_at").agg(F.count(F.lit(1)).alias("copies")).checkpoint()
     firsts = per_line.groupBy("source", "unit").agg(
         F.min("loaded_at").alias("first_loaded"), F.sum("copies").alias("unit_rows"))
     lines = join_spread(per_line, firsts.select("source", "unit", F.unix_micros("first_loaded").alias("first_us")),

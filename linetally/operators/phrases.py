@@ -2,7 +2,7 @@
 
 Words are those of ``functions.words``.  Everything starts from one count per
 pair or per (book, word), combined before the shuffle; the figures that the
-scores need are sums over those counts, so the text is read once.
+scores need are sums over those counts, which are stored, so the text is read once.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from linetally.functions.words import raw_word_array
 from linetally.operators.common import check_positive_int, join_spread, top_k_per_group
 from linetally.operators.numeronyms import numeronym_occurrences
+from linetally.session import ensure_dataframe_checkpoint_dir
 
 
 def word_pairs(df: DataFrame, col: str = "line") -> DataFrame:
@@ -32,7 +33,8 @@ def collocations(df: DataFrame, col: str = "line", min_count: int = 10) -> DataF
     in the expectation.
     """
     check_positive_int(min_count, "min_count")
-    counts = word_pairs(df, col).groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("n"))
+    ensure_dataframe_checkpoint_dir(df.sparkSession)
+    counts = word_pairs(df, col).groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("n")).checkpoint()
     firsts = counts.groupBy("first_word").agg(F.sum("n").alias("n_first"))
     seconds = counts.groupBy("second_word").agg(F.sum("n").alias("n_second"))
     frequent = join_spread(counts.where(F.col("n") >= min_count), firsts, ["first_word"], "second_word")
@@ -49,8 +51,9 @@ def book_keywords(df: DataFrame, col: str = "line", k: int = 10) -> DataFrame:
     books over the books that have the word.  A word of every book is no
     keyword.  Only words of three or more letters count; ties rank by word.
     """
+    ensure_dataframe_checkpoint_dir(df.sparkSession)
     counts = numeronym_occurrences(df, col, keep=("book_id",)).groupBy("book_id", "word").agg(
-        F.count(F.lit(1)).alias("n"))
+        F.count(F.lit(1)).alias("n")).checkpoint()
     spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("books"))
     books = counts.agg(F.count_distinct("book_id")).scalar()
     scored = join_spread(counts, spread, ["word"], "book_id").where(F.col("books") < books).select(

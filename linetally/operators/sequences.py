@@ -213,13 +213,16 @@ def sequence_records(df: DataFrame, lines_per_block: int = 1 << 16) -> DataFrame
 
     Headers are counted per block of line numbers first, so that a large sample
     is numbered in many tasks.  Only the lines of one record come together.
+    The count reads the lines once more, but moves none of their text.
     """
     lines = once_per_line(df.select("sample", "line_no", "line_id", "line")).select(
         "sample", "line_no", "line_id", F.regexp_replace("line", r"\r\z", "").alias("line"),
         F.floor(F.col("line_no") / lines_per_block).alias("block"))
     opens = F.col("line").startswith(HEADER_PREFIX).cast("bigint")
     earlier = Window.partitionBy("sample").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = lines.groupBy("sample", "block").agg(F.sum(opens).alias("headers")).select(
+    without_text = once_per_line(df.select("sample", "line_no", "line_id", opens.alias("opens")))
+    blocks = without_text.groupBy("sample", F.floor(F.col("line_no") / lines_per_block).alias("block")).agg(
+        F.sum("opens").alias("headers")).select(
         "sample", "block", F.coalesce(F.sum("headers").over(earlier), F.lit(0)).alias("before"))
     within = Window.partitionBy("sample", "block").orderBy("line_no", "line_id").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
