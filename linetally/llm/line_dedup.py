@@ -19,6 +19,8 @@ from linetally.session import ensure_dataframe_checkpoint_dir
 # count: 12 standard errors of a sketch of 2^12 registers.
 _MARGIN = 0.2
 _LG_REGISTERS = 12
+# Half of all sites make a line boilerplate, but never fewer or more than these.
+_FEWEST_SITES, _MOST_SITES = 3, 10
 # A line on a third of all pages is joined in so many parts.
 _SALTS = 32
 
@@ -31,15 +33,23 @@ def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
-def boilerplate_lines(docs: DataFrame, min_sites: int = 10, id_col: str = "doc_id", text_col: str = "text",
+def site_limit(docs: DataFrame, site_col: str = "source") -> int:
+    """On how many sites a line must be to count as boilerplate: half of those in ``docs``, at least 3 and at most 10."""
+    # more sites than these do not change the limit
+    sites = docs.select(docs[site_col].cast("string")).distinct().limit(2 * _MOST_SITES).count()
+    return max(_FEWEST_SITES, (sites + 1) // 2)
+
+
+def boilerplate_lines(docs: DataFrame, min_sites: int | None = None, id_col: str = "doc_id", text_col: str = "text",
                       site_col: str = "source") -> DataFrame:
     """Lines to remove from each document: ``doc`` (its id) and ``hashes`` (array, without repeats).
 
-    A line counts if at least ``min_sites`` different sites have it; all null
-    sites together are one.  Blank lines never count.  Documents with nothing
+    A line counts if at least ``min_sites`` different sites have it, by default
+    ``site_limit``; all null sites together are one.  Blank lines never count.  Documents with nothing
     to remove have no row, and neither have those without an id.
     """
     ensure_dataframe_checkpoint_dir(docs.sparkSession)
+    min_sites = site_limit(docs, site_col) if min_sites is None else min_sites
     filled = F.filter(_lines(docs[text_col]), lambda line: F.btrim(line, F.lit(" \t\r\x0b\f")) != "")
     lines = docs.select(
         docs[id_col].alias("doc"), F.coalesce(docs[site_col].cast("string"), F.lit("")).alias("site"),
@@ -71,7 +81,7 @@ def remove_lines(text: Column, hashes: Column) -> Column:
     return F.when(hashes.isNull(), text).otherwise(F.array_join(kept, "\n"))
 
 
-def remove_boilerplate(docs: DataFrame, min_sites: int = 10, id_col: str = "doc_id", text_col: str = "text",
+def remove_boilerplate(docs: DataFrame, min_sites: int | None = None, id_col: str = "doc_id", text_col: str = "text",
                        site_col: str = "source", removed_col: str | None = None) -> DataFrame:
     """All rows of ``docs`` with boilerplate lines cut from the text; other columns stay.
 

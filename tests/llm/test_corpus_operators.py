@@ -33,6 +33,15 @@ def test_line_dedup_of_nothing(spark):
     assert line_dedup.remove_boilerplate(docs(spark, [])).count() == 0
 
 
+def test_site_limit_follows_the_number_of_sites(spark):
+    for sites, limit in ((0, 3), (2, 3), (7, 4), (12, 6), (20, 10), (50, 10)):
+        assert line_dedup.site_limit(docs(spark, [(i, "t", f"s{i % sites}") for i in range(3 * sites)])) == limit
+    # four sites and the rows without one: a line on three of these five is boilerplate, one on two is not
+    rows = [(i, f"own {i}\nthree" + "\ntwo" * (i < 2), f"s{i}") for i in range(3)] + [(3, "own 3", "s3"), (4, None, None)]
+    texts = {r.doc_id: r.text for r in line_dedup.remove_boilerplate(docs(spark, rows)).collect()}
+    assert texts == {0: "own 0\nthree\ntwo", 1: "own 1\ntwo", 2: "own 2", 3: "own 3", 4: None}
+
+
 def groups(rows, size, percent):
     """Component of each id, by comparing all pairs."""
     sets = {}
@@ -103,6 +112,21 @@ def test_mix_meets_each_target(spark):
     assert mixing.mixture(docs(spark, [])).count() == 0
 
 
+def test_one_source_of_most_rows_is_joined_in_many_tasks(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        for source in ("hot", None):
+            found = mixing.mixture(docs(spark, [(i, "a b c", source) for i in range(800)] + [(900, "a", "other")]))
+            tasks = Counter(r.task for r in found.select(F.spark_partition_id().alias("task")).collect())
+            assert len(tasks) >= 6 and max(tasks.values()) <= 300
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_vector_search_is_exact(spark):
     rng = random.Random(9)
     rows = [(i, [rng.randrange(-5, 6) for _ in range(12)]) for i in range(300)] + [(300, None), (301, []), (5, [1] * 12)]
