@@ -19,6 +19,8 @@ from linetally.session import ensure_dataframe_checkpoint_dir
 
 # The top 12 bits of the key make 4096 ranges per source.
 _RANGE_SHIFT = 52
+# A source with a third of all documents is joined in so many parts.
+_PARTS = 32
 
 
 def mixing_key(doc_id: Column, seed: int) -> Column:
@@ -82,6 +84,12 @@ def source_cuts(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), share: f
     return targets.join(cuts, F.col("source").eqNullSafe(F.col("s")), "left").drop("s", "rest")
 
 
+def _join_sources(rows: DataFrame, source: Column, key: Column, cuts: DataFrame, cut: str) -> DataFrame:
+    """``rows`` with the row of ``cuts`` for their source as the struct ``cut``; each source is dealt over many tasks."""
+    parts = cuts.select(F.struct(*cuts.columns).alias(cut), F.explode(F.sequence(F.lit(0), F.lit(_PARTS - 1))).alias(f"{cut}_part"))
+    return rows.join(parts, source.eqNullSafe(F.col(f"{cut}.source")) & (F.pmod(key, F.lit(_PARTS)) == F.col(f"{cut}_part")))
+
+
 def words_taken(size: Column, key: Column) -> Column:
     """Words that the mix takes from a document, repeats counted, next to the columns of ``source_cuts``."""
     part = F.when(key < F.col("cut_key"), size).when(
@@ -103,9 +111,9 @@ def mixture(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float
         docs[id_col].alias("doc_id"), docs[source_col].cast("string").alias("source"),
         F.size(words(docs[text_col])).cast("bigint").alias("size"), mixing_key(docs[id_col], seed).alias("key"),
     ).checkpoint()
-    cuts = source_cuts(sizes, weights, share, max_epochs).withColumnRenamed("source", "s")
-    return sizes.join(cuts, F.col("source").eqNullSafe(F.col("s"))).select(
-        "doc_id", "size", "source_size", "target", words_taken(F.col("size"), F.col("key")).alias("taken"))
+    cuts = source_cuts(sizes, weights, share, max_epochs)
+    joined = _join_sources(sizes, F.col("source"), F.col("key"), cuts, "cut").select("doc_id", "size", "key", "cut.*")
+    return joined.select("doc_id", "size", "source_size", "target", words_taken(F.col("size"), F.col("key")).alias("taken"))
 
 
 def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5,
@@ -121,9 +129,8 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share
     sizes = docs.select(docs[source_col].cast("string").alias("source"), size.alias("size"), key.alias("key"))
     cuts = source_cuts(sizes.checkpoint(), weights, share, max_epochs)
     cut = free_name(docs, "mixing_cut")
-    cuts = cuts.select(F.struct(*cuts.columns).alias(cut))
     full = F.when(key <= F.col(f"{cut}.cut_key"), 1).otherwise(0)
     full = F.when((key == F.col(f"{cut}.cut_key")) & (F.col(f"{cut}.cut_part") == 0), 0).otherwise(full)
     times = F.when(size > 0, F.col(f"{cut}.epochs") + full).otherwise(0).cast("int")
-    return (docs.join(cuts, docs[source_col].cast("string").eqNullSafe(F.col(f"{cut}.source")))
+    return (_join_sources(docs, docs[source_col].cast("string"), key, cuts, cut)
             .withColumn(cut, F.explode(F.array_repeat(F.lit(1), times))).select(*[docs[c] for c in docs.columns]))
