@@ -11,38 +11,75 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linetally.llm.storage import saved
-from linetally.llm.text import lower_ascii, words
+from linetally.llm.text import flat_utf8, slices
 from linetally.operators.common import join_spread
 from linetally.operators.components import component_labels
 
 # texts on either side that one task compares at once, and shingles that it counts at once
 _BLOCK = 1000
 _COLUMNS = 4096
+# bytes of text that a task hashes at once
+_TEXT_BYTES = 1 << 21
 _M1, _M2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x9E3779B97F4A7C15)
 
 
-def word_hashes(text: Column) -> Column:
-    return F.transform(words(lower_ascii(text)), lambda word: F.xxhash64(word))
+def _scattered(start: int, stop: int) -> np.ndarray:
+    """A random but fixed 64-bit number for each of ``start`` .. ``stop`` - 1."""
+    mixed = np.arange(start + 1, stop + 1, dtype=np.uint64) * _M2
+    for shift in (30, 27):
+        mixed = (mixed ^ mixed >> np.uint64(shift)) * _M1
+    return mixed ^ mixed >> np.uint64(31)
 
 
-def shingle_sets(rows: pa.Array, size: int) -> list[np.ndarray]:
-    """Sorted distinct shingle hashes of each array of word hashes."""
+def _byte_values() -> np.ndarray:
+    """A number for each byte: the same for A-Z as for a-z, and 0 for white space."""
+    values = _scattered(0, 256)
+    values[ord("A"):ord("Z") + 1] = values[ord("a"):ord("z") + 1]
+    values[[0x20, *range(0x09, 0x0E)]] = 0
+    return values
+
+
+_BYTE_VALUES = _byte_values()
+
+
+def _word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of some texts in UTF-8, and the offsets of each text's words.
+
+    A hash adds up the value of each byte times a number for its place in the word.
+    """
+    values = _BYTE_VALUES[data]
+    first = values != 0
+    first[1:] &= values[:-1] == 0
+    begins = offsets[:-1][offsets[:-1] < offsets[1:]]
+    first[begins] = values[begins] != 0
+    starts = np.flatnonzero(first)
+    if not len(starts):
+        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+    # white space after a word adds nothing
+    lengths = np.diff(starts, append=len(data))
+    place = np.arange(starts[0], len(data)) - np.repeat(starts, lengths)
+    factors = _scattered(256, 256 + int(lengths.max())) | np.uint64(1)
+    return np.add.reduceat(values[starts[0]:] * factors[place], starts - starts[0]), np.searchsorted(starts, offsets)
+
+
+def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
+    """Sorted distinct hashes of the shingles of ``size`` words of each text, with A-Z in lower case."""
     sets = []
-    for start in range(0, len(rows), 512):
-        part = rows.slice(start, 512)
-        ends = np.concatenate([[0], np.cumsum(np.asarray(part.value_lengths()))]).astype(np.int64)
-        hashes = np.asarray(part.flatten(), np.int64).view(np.uint64)
+    data, offsets = flat_utf8(texts)
+    for start, stop in slices(offsets, _TEXT_BYTES):
+        hashes, ends = _word_hashes(data[offsets[start]:offsets[stop]], offsets[start:stop + 1] - offsets[start])
         mixed = np.zeros(max(0, len(hashes) - size + 1), np.uint64)
         for step in range(size if len(mixed) else 0):
             mixed = ((mixed ^ mixed >> np.uint64(31)) * _M1 + hashes[step:step + len(mixed)]) * _M2
         mixed ^= mixed >> np.uint64(32)
         for a, b in zip(ends[:-1].tolist(), ends[1:].tolist()):
             if b - a >= size:
-                sets.append(np.unique(mixed[a:b - size + 1]))
+                own = np.sort(mixed[a:b - size + 1])
+                sets.append(own[np.append(True, own[1:] != own[:-1])])
             else:
                 whole = hashlib.blake2b(hashes[a:b].tobytes(), digest_size=8).digest()
                 sets.append(np.frombuffer(whole if b > a else b"", np.uint64))
@@ -64,7 +101,7 @@ def candidate_sets(docs: DataFrame, candidates: DataFrame, shingle_words: int) -
 
     ids = saved(candidates.distinct(), "candidate-texts")
     texts = docs.select("doc_id", "text").join(ids, F.col("doc_id") == F.col("doc"))
-    return saved(texts.select("doc", shingles(word_hashes(F.col("text"))).alias("set")), "candidate-shingles")
+    return saved(texts.select("doc", shingles("text").alias("set")), "candidate-shingles")
 
 
 def linked_groups(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linetally.llm.linking import (
-    candidate_sets, linked_groups, links_in_crowds, links_in_pools, merged_groups, pairs_apart, shingle_sets, word_hashes,
+    candidate_sets, linked_groups, links_in_crowds, links_in_pools, merged_groups, pairs_apart, shingle_sets,
 )
 from linetally.llm.storage import saved
 from linetally.operators.common import join_spread
@@ -58,7 +58,7 @@ def _signatures(sets: list[np.ndarray]) -> list[list[bytes]]:
     return out
 
 
-def _sketch(hashes: Column, size: int) -> Column:
+def _sketch(text: Column, size: int) -> Column:
     """Size, digest and signatures of a shingle set; digest and signatures are null if it is empty."""
 
     @F.arrow_udf("struct<n:bigint,digest:binary,signatures:array<binary>>")
@@ -69,7 +69,7 @@ def _sketch(hashes: Column, size: int) -> Column:
                           "signatures": next(signatures) if len(s) else None} for s in sets],
                         pa.struct([("n", pa.int64()), ("digest", pa.binary()), ("signatures", pa.list_(pa.binary()))]))
 
-    return run.asNondeterministic()(hashes)
+    return run.asNondeterministic()(text)
 
 
 def _neighbours(batches):
@@ -105,7 +105,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     what their texts have in common.  A row with a null id is a group of its
     own, of id null, and is kept.
     """
-    sketches = saved(docs.select("doc_id", _sketch(word_hashes(F.col("text")), shingle_words).alias("s"))
+    sketches = saved(docs.select("doc_id", _sketch(F.col("text"), shingle_words).alias("s"))
                      .select("doc_id", "s.*"), "near-duplicate-sketches")
     sets = saved(sketches.where(F.col("doc_id").isNotNull() & F.col("digest").isNotNull()).groupBy("digest").agg(
         F.min("doc_id").alias("doc"), F.count("*").alias("copies"), F.min_by("signatures", "doc_id").alias("signatures")),
