@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linetally.llm.text import lower_ascii, slices, words
-from linetally.session import new_run_folder
+from linetally.session import ensure_dataframe_checkpoint_dir, new_run_folder
 
 _LEVEL_FACTOR = 1.5
 # bits that an n-gram sets for its first level and for each further one, where an error only
@@ -359,19 +359,15 @@ def _scored_by_segment(docs: DataFrame, model: LanguageModel, pair_share: float)
                      *(pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values) for values in lists)],
                     ["slice", "ids", "ends", "vocabulary", "tokens"])
 
-    def part_of(table, row: int) -> _Slice:
-        return _Slice(*(np.asarray(table[name][row].values) for name in ("vocabulary", "tokens", "ends")))
+    def part_of(table: pa.Table) -> _Slice:
+        return _Slice(*(np.asarray(table[name][0].values) for name in ("vocabulary", "tokens", "ends")))
 
-    def ask(batches):
-        for batch in batches:
-            for row in range(batch.num_rows):
-                keys, _ = part_of(batch, row).ngrams()
-                order, cuts = _by_segment(keys, segments)
-                asked = np.flatnonzero(np.diff(cuts))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(asked, pa.int32()), pa.array(np.full(len(asked), batch["slice"][row].as_py())),
-                     _packed(keys[order].astype(np.uint32), cuts, asked)],
-                    ["segment", "slice", "keys"])
+    def ask(table: pa.Table) -> pa.Table:
+        keys, _ = part_of(table).ngrams()
+        order, cuts = _by_segment(keys, segments)
+        asked = np.flatnonzero(np.diff(cuts))
+        return pa.table({"segment": pa.array(asked, pa.int32()), "slice": np.full(len(asked), table["slice"][0].as_py()),
+                         "keys": _packed(keys[order].astype(np.uint32), cuts, asked)})
 
     def answer(asked: pa.Table, parts: pa.Table) -> pa.Table:
         # a segment without n-grams has no row
@@ -384,7 +380,7 @@ def _scored_by_segment(docs: DataFrame, model: LanguageModel, pair_share: float)
                          "levels": _packed(levels, cuts, np.arange(len(asked_keys)))})
 
     def finish(parts: pa.Table, answers: pa.Table) -> pa.Table:
-        part = part_of(parts, 0)
+        part = part_of(parts)
         keys, pair_place = part.ngrams()
         levels = np.zeros(len(keys), np.uint8)
         answers = answers.sort_by("segment")
@@ -392,10 +388,11 @@ def _scored_by_segment(docs: DataFrame, model: LanguageModel, pair_share: float)
         shares = _shares(model, part, levels, pair_place, pair_share)
         return pa.table({"doc_id": parts["ids"][0].values, "s": _scores(model, part, shares)})
 
-    folder = new_run_folder(docs.sparkSession, "text-slices")
-    docs.select("doc_id", token_hashes(F.col("text")).alias("tokens")).mapInArrow(cut, slice_row).write.parquet(folder)
-    parts = docs.sparkSession.read.schema(slice_row).parquet(folder)
-    asked = parts.mapInArrow(ask, "segment int, slice bigint, keys binary")
+    # A slice is a row of about a megabyte.  Checkpoints and groups hand over a few of them at a time, whereas
+    # columnar files and Arrow batches would hold thousands in memory.
+    ensure_dataframe_checkpoint_dir(docs.sparkSession)
+    parts = docs.select("doc_id", token_hashes(F.col("text")).alias("tokens")).mapInArrow(cut, slice_row).checkpoint()
+    asked = parts.groupBy("slice").applyInArrow(ask, "segment int, slice bigint, keys binary")
     answers = (asked.groupBy("segment").cogroup(model.filter.groupBy("segment"))
                .applyInArrow(answer, "slice bigint, segment int, levels binary"))
     scored = (parts.groupBy("slice").cogroup(answers.groupBy("slice"))

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from linetally.llm import language_model, line_dedup, mixing, near_duplicates, neighbours, spots, vector_search
+from linetally.session import new_run_folder
 
 DOCS = "doc_id bigint, text string, source string, hash string"
 
@@ -193,6 +194,16 @@ def test_likelihood_knows_every_pair_however_large_the_filter(spark, monkeypatch
     assert all(found[i].score > -15 and found[100 + i].score < -40 for i in range(60))
 
 
+def test_likelihood_keeps_slices_of_texts_out_of_columnar_files(spark, monkeypatch):
+    # readers of such files hold thousands of rows at once, and a slice is a row of about a megabyte
+    folders = []
+    monkeypatch.setattr(language_model, "new_run_folder", lambda *a: folders.append(new_run_folder(*a)) or folders[-1])
+    table = docs(spark, [(i, f"some words {i}", "") for i in range(9)])
+    model = language_model.fit_language_model(table.select("text"), sent_bytes=1)
+    assert language_model.score_texts(table, model).count() == 9
+    assert len(folders) == 3 and not any("tokens" in spark.read.parquet(folder).columns for folder in folders)
+
+
 def test_shares_of_all_words_add_up_to_one_after_rare_and_frequent_words(spark):
     rng = random.Random(4)
     # word i is about 1 / i as frequent as the first one, so most are seen once or twice
