@@ -86,7 +86,7 @@ def _can_be_alike(a: Column, b: Column, percent: int) -> Column:
     return 100 * shared >= percent * (both - shared)
 
 
-def _candidates(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _candidates(members: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """Pairs (a, b) of possibly alike sets, and the texts (list, doc) of long lists.
 
     Texts with a long list of a pair of shingles go by the rarer of the two, as
@@ -101,14 +101,16 @@ def _candidates(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     # what light sets up to each size cost more than as heavy ones
     extra = np.cumsum([0.0] + [row.keys - row.scanned for row in sizes])
     boundary = [0, *(row.n for row in sizes)][int(np.argmin(extra))]
+    # sets so small that one common shingle can do have no pair of shingles to meet by
+    heavy = (F.col("n") > boundary) | (percent * F.col("n") <= 100)
 
     # the rarer shingle of a pair comes first
-    light = members.where(F.col("n") <= boundary).groupBy("doc", "n").agg(
+    light = members.where(~heavy).groupBy("doc", "n").agg(
         F.array_sort(F.collect_set(F.struct("length", "shingle")))["shingle"].alias("own"))
     keys = light.select("doc", "n", F.posexplode("own").alias("at", "list"), "own").select(
         "doc", "n", "list", F.explode(F.transform(F.slice("own", F.col("at") + 2, F.size("own")), lambda other: F.xxhash64("list", other)))
         .alias("pool"))
-    heavy_lists = members.groupBy("shingle").agg(F.max("n").alias("largest")).where(F.col("largest") > boundary)
+    heavy_lists = members.groupBy("shingle").agg(F.bool_or(heavy).alias("heavy")).where("heavy")
     lists = join_spread(members, heavy_lists, ["shingle"], "doc").select(
         "doc", "n", F.col("shingle").alias("list"), F.col("shingle").alias("pool"))
     pools = saved(keys.unionByName(lists), "shingle-lists")
@@ -137,9 +139,9 @@ def shingle_join(docs: DataFrame, shingle_words: int = 5, percent: int = 80) ->
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = shingle_sets(batch["text"], shingle_words)
-            # what an alike set can lack, and two more
-            lacking = [len(s) * (100 - percent) // 100 for s in sets]
-            first = [_first_shingles(s, k + 2 if k else 0, frequent, counts).view(np.int64) for s, k in zip(sets, lacking)]
+            # what an alike set can lack, and two more; none if even a set with one shingle more is not alike
+            n_first = [len(s) * (100 - percent) // 100 + 2 if percent * (len(s) + 1) <= 100 * len(s) else 0 for s in sets]
+            first = [_first_shingles(s, n, frequent, counts).view(np.int64) for s, n in zip(sets, n_first)]
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch["doc_id"], "n": pa.array([len(s) for s in sets], pa.int64()),
                 "digest": pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
@@ -155,7 +157,7 @@ def shingle_join(docs: DataFrame, shingle_words: int = 5, percent: int = 80) ->
     lengths = saved(firsts.groupBy("shingle").agg(F.count("*").alias("length")).where("length > 1"), "shingle-counts")
     members = saved(firsts.join(lengths, "shingle"), "shingle-members")
 
-    near, long = _candidates(members)
+    near, long = _candidates(members, percent)
     crowds = saved(long.select(F.col("list").alias("pool"), "doc").distinct(), "shingle-crowds")
     similar_size = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
     along = long.where(F.col("doc") != F.col("first")).select(F.col("first").alias("a"), F.col("doc").alias("b"))

@@ -34,6 +34,16 @@ def test_groups_are_those_of_all_pairs(spark, monkeypatch, frequent, long_list):
     assert {r.doc_id: r.n_shingles for r in found} == {i: len(s) for i, s in sets.items()}
 
 
+@pytest.mark.parametrize("percent", [80, 50])
+def test_short_texts_link_with_those_of_one_word_more(spark, percent):
+    words = "a b c d e f g h i j k l m".split()
+    rows = [(i, " ".join(words[:n]), "") for i, n in enumerate(range(3, 14))] + [(20, "b c d e f", ""), (21, "c d e f g h", "")]
+    _, component = groups(rows, 5, percent)
+    assert component[6] == component[5] if percent == 80 else component[3] == component[2]
+    found = shingle_join.shingle_join(docs(spark, rows), 5, percent).collect()
+    assert {r.doc_id: r.component_id for r in found} == component
+
+
 def test_odd_rows(spark):
     text = "a text of some more words that is here twice"
     rows = [(None, text, ""), (7, text, ""), (7, text, ""), (9, text.upper(), ""), (9, "another text under the same id", "")]
