@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linetally.operators.common import join_spread
 from linetally.operators.graph import DEFAULT_THRESHOLD, probable_edges
 from linetally.session import ensure_dataframe_checkpoint_dir
 
+_ROUNDS_AT_ONCE = 3
+
 
 def vertex_core_numbers(edges: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """``vertex, core`` of each vertex with an edge (src, dst, prob) of at least ``threshold``.
@@ -23,21 +24,27 @@ def vertex_core_numbers(edges: DataFrame, threshold: float = DEFAULT_THRESHOLD)
     Where nothing changes any more, these are the core numbers.
     """
     ensure_dataframe_checkpoint_dir(edges.sparkSession)
-    kept = probable_edges(edges, threshold).select("src", "dst").distinct().checkpoint()
+    kept = probable_edges(edges, threshold)
     ends = kept.select(F.inline(F.array(F.struct(F.col("src").alias("vertex"), F.col("dst").alias("neighbour")),
-                                        F.struct(F.col("dst").alias("vertex"), F.col("src").alias("neighbour"))))).distinct()
-    links = ends.where("vertex != neighbour").checkpoint()
-    cores = links.groupBy("vertex").agg(F.count("*").cast("int").alias("core")).checkpoint()
-    falling = Window.partitionBy("vertex").orderBy(F.col("value").desc())
+                                        F.struct(F.col("dst").alias("vertex"), F.col("src").alias("neighbour")))))
+    # a row holds all neighbours of a vertex, so that a round moves little more than their ids and values
+    near = ends.groupBy("vertex").agg(
+        F.collect_set(F.when(F.col("vertex") != F.col("neighbour"), F.col("neighbour"))).alias("neighbours")).checkpoint()
+    linked = near.where(F.size("neighbours") > 0)
+    cores = linked.select("vertex", F.size("neighbours").alias("core"))
     while True:
-        # neighbours are counted by value first, so that a hub has few rows left
-        values = join_spread(links, cores.toDF("neighbour", "value"), ["neighbour"], "vertex").groupBy("vertex", "value").agg(
-            F.count("*").alias("n"))
-        index = values.withColumn("reaching", F.sum("n").over(falling)).groupBy("vertex").agg(
-            F.max(F.least(F.col("value"), F.col("reaching"))).cast("int").alias("next"))
-        stepped = cores.join(index, "vertex").select("vertex", F.least("core", "next").alias("core"),
-                                                     (F.col("next") < F.col("core")).alias("fell")).checkpoint()
+        # rounds of one job share one shuffle of all neighbours
+        for _ in range(_ROUNDS_AT_ONCE):
+            # each vertex tells its value to its neighbours and, marked by the sign, to itself
+            told = linked.join(cores, "vertex").select(
+                "vertex", "core", F.explode(F.concat("neighbours", F.array("vertex"))).alias("to")).select(
+                F.col("to").alias("vertex"), F.when(F.col("to") == F.col("vertex"), -F.col("core")).otherwise(F.col("core")).alias("value"))
+            heard = told.groupBy("vertex").agg(F.sort_array(F.collect_list("value"), asc=False).alias("values"))
+            own, reaching = -F.element_at("values", -1), F.size(F.filter("values", lambda value, place: value > place))
+            stepped = heard.select("vertex", F.least(own, reaching).alias("core"), (reaching < own).alias("fell"))
+            cores = stepped.drop("fell")
+        stepped = stepped.checkpoint()
         cores = stepped.drop("fell")
         if stepped.where("fell").isEmpty():
             break
-    return ends.select("vertex").distinct().join(cores, "vertex", "left").select("vertex", F.coalesce("core", F.lit(0)).alias("core"))
+    return cores.unionByName(near.where(F.size("neighbours") == 0).select("vertex", F.lit(0).alias("core")))

@@ -58,3 +58,13 @@ def test_cores_are_those_of_peeling(spark):
     assert found.dtypes == [("vertex", "int"), ("core", "int")]
     assert {r.vertex: r.core for r in found.collect()} == core
     assert core[500] == 0 and core[800] == 5
+
+
+def test_cores_store_a_row_for_each_vertex_not_for_each_link(spark, monkeypatch):
+    frame, stored = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda self, *a: stored.append(checkpoint(self, *a)) or stored[-1])
+    rows = [(a, b, 1.0) for a in range(12) for b in range(a)] + [(0, 20, 1.0), (30, 30, 1.0)]
+    found = {r.vertex: r.core for r in vertex_core_numbers(spark.createDataFrame(rows, EDGES)).collect()}
+    assert found == {**dict.fromkeys(range(12), 11), 20: 1, 30: 0}
+    assert stored and all(rows.count() <= len(found) for rows in stored)
