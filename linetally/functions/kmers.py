@@ -13,6 +13,7 @@ from __future__ import annotations
 import numbers
 from collections.abc import Iterable
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -56,3 +57,27 @@ def acgt_kmers_of_lengths(line: Column, ks: Iterable[int]) -> Column:
     """One array holding the A/C/G/T-only k-mers of every length in ``ks``."""
     arrays = [acgt_kmer_array(line, k) for k in _check_ks(ks)]
     return arrays[0] if len(arrays) == 1 else F.concat(*arrays)
+
+
+# a k-mer of up to so many bases fits a 64-bit number, at two bits a base
+LONGEST_NUMBERED = 31
+_BASES = np.full(256, 4, np.uint8)
+_BASES[list(b"ACGT")] = range(4)
+
+
+def canonical_kmer_numbers(lines: Iterable[str], k: int) -> np.ndarray:
+    """All A/C/G/T-only k-mers of ``lines`` as numbers, each the smaller of its own and its reverse complement's."""
+    bases = _BASES[np.frombuffer("\n".join(lines).encode(), np.uint8)]
+    others = np.concatenate([[0], np.cumsum(bases > 3)])
+    base = (bases & 3).astype(np.int64)
+    complement = 3 - base
+    # numbers of ``length`` bases from each place on, which doubles or grows by one
+    ahead, back, length = base, complement, 1
+    for bit in bin(k)[3:]:
+        ahead = ahead[:-length] << 2 * length | ahead[length:]
+        back = back[:-length] | back[length:] << 2 * length
+        length *= 2
+        if bit == "1":
+            ahead, back = ahead[:-1] << 2 | base[length:], back[:-1] | complement[length:] << 2 * length
+            length += 1
+    return np.minimum(ahead, back)[others[k:] == others[:-k]]

@@ -16,17 +16,23 @@ shuffle stays tiny however large the input).
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linetally.functions.kmers import acgt_kmer_array, acgt_kmers_of_lengths, kmers_of_lengths
-from linetally.operators.common import once_per_line
+from linetally.functions.kmers import (
+    LONGEST_NUMBERED, acgt_kmer_array, acgt_kmers_of_lengths, canonical_kmer_numbers, kmers_of_lengths,
+)
+from linetally.operators.common import check_positive_int, once_per_line
 from linetally.operators.frequent import frequent_items
 
 DEFAULT_KS = (2, 3, 4)
 HEADER_PREFIX = ">"
+# numbered k-mers are counted in two to the power of so many parts
+_PART_BITS = 11
 
 
 def kmers(df: DataFrame, col: str = "line", ks: Iterable[int] = DEFAULT_KS,
@@ -196,12 +202,38 @@ def kmer_spectrum(df: DataFrame, col: str = "line", k: int = 21) -> DataFrame:
     """``occurrences, kmers``: how many different k-mers occur once, twice and so on.
 
     A k-mer and its reverse complement are one.  ``k`` must be odd, so that no
-    k-mer is its own reverse complement.
+    k-mer is its own reverse complement.  K-mers that fit into 64 bits are
+    scattered over parts, many numbers in a row, and each part is counted alone.
     """
-    if k % 2 == 0:
+    if check_positive_int(k, "k") % 2 == 0:
         raise ValueError(f"k must be odd, got {k!r}")
-    counts = canonical_kmer_counts(df, col, ks=(k,))
-    return counts.groupBy(F.col("n").alias("occurrences")).agg(F.count(F.lit(1)).alias("kmers"))
+
+    if k > LONGEST_NUMBERED:
+        counts = canonical_kmer_counts(df, col, ks=(k,))
+        return counts.groupBy(F.col("n").alias("occurrences")).agg(F.count(F.lit(1)).alias("kmers"))
+
+    def scattered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # an odd factor keeps different numbers apart and spreads them evenly
+            mixed = canonical_kmer_numbers(batch["seq"].to_pylist(), k).view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+            kmers, n = np.unique(mixed, return_counts=True)
+            parts, starts = np.unique(kmers >> np.uint64(64 - _PART_BITS), return_index=True)
+            ends = [*starts[1:], len(kmers)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(parts.astype(np.int32)),
+                 *(pa.array([values[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()) for values in (kmers, n))],
+                ["part", "kmers", "n"])
+
+    def counted(rows: pa.Table) -> pa.Table:
+        kmers, n = (np.frombuffer(b"".join(rows[name].to_pylist()), np.int64) for name in ("kmers", "n"))
+        order = np.argsort(kmers)
+        starts = np.flatnonzero(np.diff(kmers[order], prepend=~kmers[order[0]]))
+        occurrences, found = np.unique(np.add.reduceat(n[order], starts), return_counts=True)
+        return pa.table({"occurrences": occurrences, "kmers": found})
+
+    packed = cleaned_sequence(df.select(col), col).mapInArrow(scattered, "part int, kmers binary, n binary")
+    return packed.groupBy("part").applyInArrow(counted, "occurrences bigint, kmers bigint").groupBy("occurrences").agg(
+        F.sum("kmers").alias("kmers"))
 
 
 def sequence_records(df: DataFrame, lines_per_block: int = 1 << 16) -> DataFrame:

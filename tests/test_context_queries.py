@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import random
+from collections import Counter
 
 import pytest
 
@@ -40,6 +42,20 @@ def test_spectrum_counts_both_strands(spark):
         sequences.kmer_spectrum(lines, k=4)
 
 
+@pytest.mark.parametrize("k", [1, 3, 5, 21, 31, 33])
+def test_spectrum_is_that_of_the_kmers_as_text(spark, k):
+    rng = random.Random(k)
+    repeat = "".join(rng.choices("ACGT", k=50))
+    rows = ["".join(rng.choices("ACGTacgtN", [9] * 8 + [1], k=rng.choice([0, 1, k, 90]))) for _ in range(40)]
+    rows += [repeat, repeat + "\r", repeat[::-1].translate(str.maketrans("ACGT", "TGCA")), "\u00e9" + repeat.lower(), ">" + repeat, None]
+    lines = spark.createDataFrame([(row,) for row in rows], "line string")
+    counts = Counter(r.n for r in sequences.canonical_kmer_counts(lines, ks=(k,)).collect())
+    found = sequences.kmer_spectrum(lines, k=k)
+    assert_rows(found, list(counts.items()))
+    # text of k-mers is not moved
+    assert ("regexp_extract_all" in found._jdf.queryExecution().toString()) == (k > 31)
+
+
 @pytest.mark.parametrize("lines_per_block", [1, 3, 1000])
 def test_records_do_not_depend_on_blocks(spark, lines_per_block):
     a = ["AC", "G\r", ">one\r", "AA", "", "cc", ">two", ">three", "T"]
