@@ -2,11 +2,12 @@
 
 Two alike sets of n shingles at most lack a fixed share of n in each other.
 With all shingles in one order, rare ones first, they therefore meet among the
-first ones of both, and any two of these must meet if two more are taken.  Sets
-up to a boundary are light: every pair of their first shingles is a key, and
-light sets meet where they have a key in common.  Heavy sets scan the lists of
-all sets that hold one of their first shingles.  The boundary is the size that
-makes both together cheapest.
+first ones of both, and in two shingles if one more is taken.  Sets up to a
+boundary are light: every pair of their first shingles is a key, and light sets
+meet where they have a key in common.  Heavy sets scan the lists of all sets
+that hold one of their first shingles.  The boundary is the size that makes both
+together cheapest.  Lists that many sets are in are neither scanned nor paired:
+their texts are linked along the list and then compared by groups.
 
 No alike pair can be missed.  Small tables of how many shingles fall into each
 of 256 buckets then show how many two sets can share at most.  The candidates
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linetally.llm.linking import candidate_sets, linked_groups, links_in_crowds, merged_groups, shingle_sets
@@ -30,7 +31,7 @@ from linetally.operators.common import join_spread
 # shingles of so many texts come last in the order; the most frequent ones, up to 16 MB, are sent to all tasks
 _FREQUENT = 64
 _MOST_FREQUENT = 2_000_000
-# lists up to this length give all their pairs; texts of longer ones are linked along the list and then compared by groups
+# sets in a list up to this length meet one by one
 _LONG_LIST = 128
 _LARGEST_LIGHT = 1000
 
@@ -89,14 +90,13 @@ def _can_be_alike(a: Column, b: Column, percent: int) -> Column:
 def _candidates(members: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """Pairs (a, b) of possibly alike sets, and the texts (list, doc) of long lists.
 
-    Texts with a long list of a pair of shingles go by the rarer of the two, as
-    a text has far fewer shingles than pairs of them.
-
-    ``members`` has a row (shingle, doc, n, length) for each of the first
-    shingles of a set of n that is in a list of more than one.
+    ``members`` has a row (shingle, doc, n, spare, length) for each of the first
+    shingles of a set of n that is in a list of more than one.  Alike sets also
+    meet without their ``spare`` shingles, which only pairs of shingles need.
     """
+    short = F.col("length") <= _LONG_LIST
     sizes = (members.where(F.col("n") <= _LARGEST_LIGHT).groupBy("doc", "n").agg(
-        (F.count("*") * (F.count("*") - 1) / 2).alias("keys"), F.sum("length").alias("scanned"))
+        (F.count("*") * (F.count("*") - 1) / 2).alias("keys"), F.sum(F.when(short, F.col("length")).otherwise(1)).alias("scanned"))
         .groupBy("n").agg(F.sum("keys").alias("keys"), F.sum("scanned").alias("scanned")).orderBy("n").collect())
     # what light sets up to each size cost more than as heavy ones
     extra = np.cumsum([0.0] + [row.keys - row.scanned for row in sizes])
@@ -104,24 +104,21 @@ def _candidates(members: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]
     # sets so small that one common shingle can do have no pair of shingles to meet by
     heavy = (F.col("n") > boundary) | (percent * F.col("n") <= 100)
 
-    # the rarer shingle of a pair comes first
-    light = members.where(~heavy).groupBy("doc", "n").agg(
-        F.array_sort(F.collect_set(F.struct("length", "shingle")))["shingle"].alias("own"))
-    keys = light.select("doc", "n", F.posexplode("own").alias("at", "list"), "own").select(
-        "doc", "n", "list", F.explode(F.transform(F.slice("own", F.col("at") + 2, F.size("own")), lambda other: F.xxhash64("list", other)))
-        .alias("pool"))
-    heavy_lists = members.groupBy("shingle").agg(F.bool_or(heavy).alias("heavy")).where("heavy")
-    lists = join_spread(members, heavy_lists, ["shingle"], "doc").select(
-        "doc", "n", F.col("shingle").alias("list"), F.col("shingle").alias("pool"))
-    pools = saved(keys.unionByName(lists), "shingle-lists")
-
-    ends = saved(pools.groupBy("pool").agg(F.count("*").alias("length"), F.min("doc").alias("first")).where("length > 1"),
-                 "shingle-list-lengths")
-    placed = saved(join_spread(pools, ends, ["pool"], "doc"), "shingle-lists-placed")
-    short, long = placed.where(F.col("length") <= _LONG_LIST), placed.where(F.col("length") > _LONG_LIST)
-    pairs = short.select("pool", F.col("doc").alias("a"), F.col("n").alias("n_a")).join(
-        short.select("pool", F.col("doc").alias("b"), F.col("n").alias("n_b")), "pool").where("a < b")
-    return pairs.select("a", "b", "n_a", "n_b"), long.select("list", "doc", "first")
+    # the rarer shingle of a pair comes first; if even its list is long, the sets meet there
+    light = members.where(~heavy).groupBy("doc", "n").agg(F.array_sort(F.collect_set(F.struct("length", "shingle"))).alias("own"))
+    keys = light.select("doc", "n", F.posexplode("own").alias("at", "rarer"), "own").where(F.col("rarer.length") <= _LONG_LIST).select(
+        "doc", "n", F.explode(F.transform(F.slice("own", F.col("at") + 2, F.size("own")),
+                                          lambda other: F.xxhash64("rarer.shingle", other["shingle"]))).alias("list"))
+    lists = members.where(short & ~F.col("spare")).select("doc", "n", F.col("shingle").alias("list"), heavy.alias("heavy"))
+
+    def met(one: DataFrame, other: DataFrame) -> DataFrame:
+        similar_size = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
+        return one.withColumnsRenamed({"doc": "a", "n": "n_a"}).join(
+            other.withColumnsRenamed({"doc": "b", "n": "n_b"}), "list").where(similar_size)
+
+    scanned = met(lists.where("heavy").drop("heavy"), lists).where("a < b or (a > b and not heavy)")
+    pairs = met(keys, keys).where("a < b").select("a", "b").unionByName(scanned.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
+    return pairs, members.where(~short & ~F.col("spare")).select(F.col("shingle").alias("list"), "doc")
 
 
 def shingle_join(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -153,15 +150,16 @@ def shingle_join(docs: DataFrame, shingle_words: int = 5, percent: int = 80) ->
         F.min("doc_id").alias("doc"), F.count("*").alias("copies")), "shingle-sets")
     firsts = sketches.select("digest", "doc_id", "n", "first").join(
         copies.select("digest", F.col("doc").alias("doc_id")), ["digest", "doc_id"]).select(
-        F.col("doc_id").alias("doc"), "n", F.explode("first").alias("shingle"))
-    lengths = saved(firsts.groupBy("shingle").agg(F.count("*").alias("length")).where("length > 1"), "shingle-counts")
-    members = saved(firsts.join(lengths, "shingle"), "shingle-members")
+        F.col("doc_id").alias("doc"), "n", F.posexplode("first").alias("at", "shingle")).select(
+        "doc", "n", "shingle", (100 * F.col("at") > (100 - percent) * F.col("n")).alias("spare"))
+    # a window moves the first shingles once; counting and joining them would move them three times
+    members = saved(firsts.withColumn("length", F.count("*").over(Window.partitionBy("shingle"))).where("length > 1"), "shingle-members")
 
     near, long = _candidates(members, percent)
     crowds = saved(long.select(F.col("list").alias("pool"), "doc").distinct(), "shingle-crowds")
-    similar_size = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
-    along = long.where(F.col("doc") != F.col("first")).select(F.col("first").alias("a"), F.col("doc").alias("b"))
-    pairs = saved(near.where(similar_size).select("a", "b").unionByName(along).distinct(), "shingle-pairs")
+    along = join_spread(crowds, crowds.groupBy("pool").agg(F.min("doc").alias("a")), ["pool"], "doc").select(
+        "a", F.col("doc").alias("b")).where("a != b")
+    pairs = saved(near.unionByName(along).distinct(), "shingle-pairs")
     for side in ("a", "b"):
         sizes = sketches.join(copies.select("digest", F.col("doc").alias("doc_id")), ["digest", "doc_id"]).select(
             F.col("doc_id").alias(side), F.struct("n", "buckets").alias(f"set_{side}"))

@@ -50,3 +50,20 @@ def test_odd_rows(spark):
     found = shingle_join.shingle_join(docs(spark, rows)).collect()
     assert sorted(((r.doc_id or 0), r.n_shingles, r.component_id or 0) for r in found) == [(0, 6, 0), (7, 6, 7), (7, 6, 7), (9, 2, 9), (9, 6, 7)]
     assert shingle_join.shingle_join(docs(spark, [])).count() == 0
+
+
+def test_a_crowd_stores_no_more_rows_than_first_shingles(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "_LONG_LIST", 8)
+    stored, saved = [], shingle_join.saved
+
+    def counted(df, purpose):
+        table = saved(df, purpose)
+        stored.append(table.count())
+        return table
+
+    monkeypatch.setattr(shingle_join, "saved", counted)
+    common = " ".join(f"w{i}" for i in range(100))
+    found = shingle_join.shingle_join(docs(spark, [(i, f"{common} end{i}", "") for i in range(40)])).collect()
+    assert {r.component_id for r in found} == {0}
+    # 97 shingles each, of which an alike text lacks 19 at most
+    assert max(stored) <= 40 * (19 + 2)
