@@ -66,7 +66,18 @@ def _blocks(texts: pa.Array):
 
 
 def _packed_counts(texts: pa.Array) -> pa.Array:
-    return pa.array([row.tobytes() for block in _blocks(texts) for row in block], pa.binary())
+    """The counts above zero of each text, and then their places."""
+    rows = ((row, np.flatnonzero(row)) for block in _blocks(texts) for row in block)
+    return pa.array([row[at].tobytes() + at.astype(np.uint16).tobytes() for row, at in rows], pa.binary())
+
+
+def _unpacked_counts(packed: pa.ChunkedArray) -> np.ndarray:
+    counts = np.zeros((len(packed), 2 * _HALF), np.float32)
+    for row, value in zip(counts, packed):
+        data = value.as_py()
+        n = len(data) // 6
+        row[np.frombuffer(data, np.uint16, n, 4 * n)] = np.frombuffer(data, np.float32, n)
+    return counts
 
 
 @dataclass(frozen=True)
@@ -92,18 +103,20 @@ def fit_voters(docs: DataFrame, labels: DataFrame, max_labelled: int = 3000) ->
     chosen = (labels.select("doc_id", "label").dropna().dropDuplicates(["doc_id"])
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-            .select("doc_id", "label", F.arrow_udf(_packed_counts, "binary")("text").alias("counts")).toPandas()
-            .sort_values(["doc_id", "counts"]))
-    counts = np.frombuffer(b"".join(rows["counts"]), np.float32).reshape(-1, 2 * _HALF)
-    weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + np.float32(0.1)
-    weighted = _unit(counts * weights)
+            .select("doc_id", "label", F.arrow_udf(_packed_counts, "binary")("text").alias("counts")).toArrow()
+            .sort_by([("doc_id", "ascending"), ("counts", "ascending")]))
+    weighted = _unpacked_counts(rows["counts"])
+    weights = np.log((1 + len(weighted)) / (1 + np.count_nonzero(weighted, axis=0))).astype(np.float32) + np.float32(0.1)
+    # in place and some rows at a time, as each copy of all counts takes 48 MB
+    for start in range(0, len(weighted), _ROWS_AT_ONCE):
+        weighted[start:start + _ROWS_AT_ONCE] = _unit(weighted[start:start + _ROWS_AT_ONCE] * weights)
     # leading right singular vectors, by subspace iteration from a fixed start
     axes = np.random.default_rng(0).standard_normal((2 * _HALF, _LATENT + 16)).astype(np.float32)
     for _ in range(6):
         axes, _ = np.linalg.qr(weighted.T @ (weighted @ axes))
     _, _, turn = np.linalg.svd(weighted @ axes, full_matrices=False)
     axes = (axes @ turn.T)[:, :_LATENT]
-    return Voters(weights, axes, _unit(weighted @ axes), rows["label"].to_numpy(np.float32))
+    return Voters(weights, axes, _unit(weighted @ axes), np.asarray(rows["label"]).astype(np.float32))
 
 
 def quality_score(text: Column, voters: Voters, neighbours: int = 25, sharpness: float = 8.0) -> Column:

@@ -4,6 +4,8 @@ import os
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece as library
 from pyspark.sql import functions as F
@@ -96,6 +98,14 @@ def test_quality_follows_the_nearest_labels(spark):
     assert all(0 <= s <= 1 for s in scores)
 
 
+def test_sampled_counts_take_no_room_for_absent_ngrams():
+    texts = pa.array(["Some words, and 12 more of them.", "", None, "ab", "a" * 500])
+    packed = quality._packed_counts(texts)
+    # at most two n-grams for each byte, one by its bytes and one by their kinds
+    assert [len(value.as_py()) <= 12 * len(text.as_py() or "") for value, text in zip(packed, texts)] == [True] * 5
+    assert (quality._unpacked_counts(pa.chunked_array([packed])) == np.concatenate(list(quality._blocks(texts)))).all()
+
+
 def test_quality_without_labels_is_even(spark):
     empty = spark.createDataFrame([], "doc_id int, text string, label int")
     voters = quality.fit_voters(empty, empty)
