@@ -10,7 +10,8 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from linetally.operators.common import top_k_per_group
 
 _VECTORS_PER_BLOCK = 8192
 _QUERIES_PER_BLOCK = 2048
-_TERMS_AT_ONCE = 8
+_QUERIES_AT_ONCE = 64
 
 
 def scaled_vector(vector: Column, scale: float = 64.0) -> Column:
@@ -28,79 +29,66 @@ def scaled_vector(vector: Column, scale: float = 64.0) -> Column:
                   F.transform(vector, lambda x: F.floor(x.cast("double") * F.lit(scale))))
 
 
-class _Postings:
-    """Values of one block of vectors by component, with the range of each component."""
-
-    def __init__(self, vectors: list[np.ndarray], width: int, dtype) -> None:
-        self.values = np.zeros((width, len(vectors)), dtype)
-        for at, vector in enumerate(vectors):
-            self.values[:len(vector), at] = vector
-        self.low, self.high = self.values.min(axis=1), self.values.max(axis=1)
-
-    def best(self, query: np.ndarray, ids: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and scores of the ``k`` best vectors but those of id ``own``, all with the k-th score kept.
-
-        What a term can add above its least value bounds it.  The strongest
-        terms, without which no vector can reach the current k-th score, are
-        essential: their postings are summed for all vectors.  The others are
-        looked up only for vectors that can still reach it.
-        """
-        ends = np.sort(np.stack([query * self.low, query * self.high]), axis=0)
-        order = np.argsort(ends[0] - ends[1], kind="stable")
-        gain = (ends[1] - ends[0])[order]
-        # most that the terms from each place on can add
-        rest = np.append(np.cumsum(gain[::-1])[::-1], 0)
-        least = ends[0].sum()
-        others = np.flatnonzero(ids != own)
-        if len(others) <= k:
-            return others, query @ self.values[:, others]
-
-        # a first k-th score from the vectors that the strongest term favours
-        lead = query[order[0]] * self.values[order[0]][others]
-        seeds = others[np.argpartition(-lead, k - 1)[:k]]
-        bar = (query @ self.values[:, seeds]).min()
-        essential = max(1, int(np.searchsorted(-(least + rest), -bar, "right")))
-        terms = order[:essential]
-        rows = others
-        score = (query[terms] @ self.values[terms])[others]
-        floor = ends[0][order]
-        for at in range(essential, len(order) + _TERMS_AT_ONCE, _TERMS_AT_ONCE):
-            at = min(at, len(order))
-            # the best possible total: the rest at its highest
-            bound = score + floor[at:].sum() + rest[at]
-            keep = bound >= bar
-            rows, score = rows[keep], score[keep]
-            if at == len(order):
-                break
-            terms = order[at:at + _TERMS_AT_ONCE]
-            score = score + query[terms] @ self.values[np.ix_(terms, rows)]
-        if len(rows) > k:
-            keep = score >= np.partition(score, len(score) - k)[len(score) - k]
-            rows, score = rows[keep], score[keep]
-        return rows, score
-
-
-def _search_block(queries: pd.DataFrame, vectors: pd.DataFrame, k: int) -> pd.DataFrame:
-    found = {"query_id": [], "vec_id": [], "score": []}
+def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
+    """One row per vector, filled up with zeros."""
+    vectors = vectors.combine_chunks()
+    rows = np.zeros((len(vectors), width), np.int64)
+    rows[np.arange(width) < np.asarray(vectors.value_lengths())[:, None]] = vectors.flatten().to_numpy()
+    return rows
+
+
+def _best(queries: np.ndarray, own: np.ndarray, postings: np.ndarray, ids: np.ndarray,
+          k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row of the query, position of the vector and score of the ``k`` best vectors of each query but those of its ``own`` id.
+
+    Terms come strongest first, and the range of a term's values bounds what it
+    can add.  The first terms, without which no vector can reach the k-th score
+    known so far, are essential: their postings are summed for all vectors.  The
+    others are looked up only for vectors that can still reach it for a query.
+    """
+    low, high = postings.min(axis=1), postings.max(axis=1)
+    least, most = np.minimum(queries * low, queries * high), np.maximum(queries * low, queries * high)
+    # what the terms from each place on can add at most
+    rest = np.cumsum(np.pad(most, ((0, 0), (0, 1)))[:, ::-1], axis=1)[:, ::-1]
+    before = np.cumsum(np.pad(least, ((0, 0), (1, 0))), axis=1)
+
+    # a first k-th score from some of the vectors
+    bar = np.full((len(queries), 1), np.iinfo(np.int64).min if postings.dtype == np.int64 else -np.inf, postings.dtype)
+    some = max(len(ids) // 8, k)
+    if some < len(ids):
+        score = np.where(own[:, None] == ids[:some], bar, queries @ postings[:, :some])
+        bar = np.partition(score, some - k, axis=1)[:, some - k, None]
+    essential = int((before + rest >= bar)[:, :-1].sum(axis=1).max())
+    score = queries[:, :essential] @ postings[:essential]
+    reach = np.flatnonzero((score + rest[:, essential, None] >= bar).any(axis=0))
+    score = score[:, reach] + queries[:, essential:] @ postings[essential:, reach]
+
+    row, at = np.nonzero((score >= bar) & (own[:, None] != ids[reach]))
+    score, at = score[row, at], reach[at]
+    # of equal scores the smaller ids; no more than k can matter
+    order = np.lexsort((ids[at], -score, row))
+    row, at, score = row[order], at[order], score[order]
+    first = np.arange(len(row)) - np.searchsorted(row, row) < k
+    return row[first], at[first], score[first]
+
+
+def _search_block(queries: pa.Table, vectors: pa.Table, k: int) -> pa.Table:
+    found = [np.zeros((3, 0), np.int64)]
     if len(queries) and len(vectors):
-        everything = [*queries["vector"], *vectors["vector"]]
-        width = max(map(len, everything))
-        largest = max((int(np.abs(v).max()) for v in everything if len(v)), default=0)
-        # doubles hold these sums exactly and multiply faster
-        dtype = np.float64 if largest ** 2 * width < 2 ** 53 else np.int64
-        postings = _Postings(list(vectors["vector"]), max(width, 1), dtype)
-        ids = vectors["vec_id"].to_numpy(np.int64)
-        for own, vector in zip(queries["vec_id"], queries["vector"]):
-            query = np.zeros(max(width, 1), dtype)
-            query[:len(vector)] = vector
-            rows, score = postings.best(query, ids, own, k)
-            # of equal scores the smaller ids; no more than k can matter
-            first = np.lexsort((ids[rows], -score))[:k]
-            found["query_id"].append(np.full(len(first), own))
-            found["vec_id"].append(ids[rows][first])
-            found["score"].append(score[first])
-    return pd.DataFrame({c: np.concatenate([np.zeros(0, np.int64), *parts]).astype(np.int64)
-                         for c, parts in found.items()})
+        width = max(1, *(pc.max(side["vector"].combine_chunks().value_lengths()).as_py() for side in (queries, vectors)))
+        wanted, values = _matrix(queries["vector"], width), _matrix(vectors["vector"], width)
+        own, ids = np.asarray(queries["vec_id"]), np.asarray(vectors["vec_id"])
+        # floating point numbers hold these sums exactly and multiply faster
+        largest = max(int(np.abs(side).max()) for side in (wanted, values)) ** 2 * width
+        dtype = np.float32 if largest < 2 ** 24 else np.float64 if largest < 2 ** 53 else np.int64
+        strength = np.abs(wanted).sum(axis=0, dtype=float) * (values.max(axis=0) - values.min(axis=0))
+        order = np.argsort(-strength, kind="stable")
+        wanted, postings = wanted[:, order].astype(dtype), np.ascontiguousarray(values[:, order].T, dtype)
+        for start in range(0, len(own), _QUERIES_AT_ONCE):
+            some = slice(start, start + _QUERIES_AT_ONCE)
+            row, at, score = _best(wanted[some], own[some], postings, ids, k)
+            found.append(np.stack([own[some][row], ids[at], score.astype(np.int64)]))
+    return pa.table(dict(zip(("query_id", "vec_id", "score"), np.concatenate(found, axis=1))))
 
 
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
@@ -122,7 +110,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame
 
     left = dealt(queries, "query_block", query_blocks, "block", blocks)
     right = dealt(vectors, "block", blocks, "query_block", query_blocks)
-    found = left.groupBy("query_block", "block").cogroup(right.groupBy("query_block", "block")).applyInPandas(
+    found = left.groupBy("query_block", "block").cogroup(right.groupBy("query_block", "block")).applyInArrow(
         lambda q, v: _search_block(q, v, k), "query_id bigint, vec_id bigint, score bigint")
     return top_k_per_group(found, ["query_id"], [F.desc("score"), F.asc("vec_id")], k).select(
         "query_id", "rank", "vec_id", "score")

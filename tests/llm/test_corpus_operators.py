@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from linetally.llm import language_model, line_dedup, mixing, near_duplicates, neighbours, spots, vector_search
@@ -139,6 +140,29 @@ def test_vector_search_is_exact(spark):
         assert [(-r.score, r.vec_id) for r in sorted(found, key=lambda r: r.rank) if r.query_id == query] == scores[:7]
 
 
+@pytest.mark.parametrize("largest", [1, 40, 2 ** 20, 2 ** 29])
+def test_many_queries_share_their_search(spark, largest):
+    """Ties, repeated ids and vectors of several lengths, for more queries than one product of matrices takes."""
+    rng = random.Random(largest)
+    rows = [(rng.randrange(250), [rng.randint(-largest, largest) for _ in range(rng.choice([0, 3, 9]))]) for _ in range(400)]
+    rows += [*rows[:30], (None, [1]), (7, None)]
+    table = spark.createDataFrame(rows, "vec_id bigint, vector array<bigint>")
+    nearest = vector_search.nearest_vectors(table, table.where("vec_id % 2 = 0"), 5)
+    # whole blocks go to the search without a Python object for each vector
+    assert "FlatMapCoGroupsInArrow" in nearest._jdf.queryExecution().toString()
+    kept = {(i, tuple(v)) for i, v in rows if i is not None and v is not None}
+    expected = {}
+    for query, own in kept:
+        if query % 2 == 0:
+            scores = sorted((-sum(a * b for a, b in zip(own, v)), i) for i, v in kept if i != query)
+            expected[query] = sorted(expected.get(query, []) + scores[:5])[:5]
+    found = {query: [] for query in expected}
+    for r in sorted(nearest.collect(), key=lambda r: r.rank):
+        found[r.query_id].append((-r.score, r.vec_id))
+    assert found == expected
+    assert vector_search.nearest_vectors(table.limit(0), table.limit(0), 5).count() == 0
+
+
 def test_vectors_with_odd_components_take_no_part(spark):
     table = spark.createDataFrame([([0.5, -0.01],), ([1.0, float("nan")],), ([None, 1.0],), (None,), ([float("inf")],)], "v array<float>")
     assert [r[0] for r in table.select(vector_search.scaled_vector(F.col("v"))).collect()] == [[32, -1], None, None, None, None]
