Vector search: count rows without shuffling vectors, and copy them less often (op9_topk_search)

Symptom: finding the nearest vectors shuffled 45 MB for an input of 20 MB, and JVM CPU was 184 s per GB.
Evidence: all vectors were parsed and shuffled once only to count them, and again in full for each block of 2,048 queries.
Fix: the number of blocks follows a count of ids alone. Blocks of queries and of vectors are now of similar size (4,096 and 6,144, before 2,048 and 8,192), which needs fewer copies for the same rows in a task. As fewer queries are scored at once, a Python worker needs no more memory than with the former search.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 250 -> 134 s, shuffle 0.08 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.05 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 102 -> 103 MB; at 6 GB of input CPU 8228 -> 1054 s, shuffle 4.25 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 0.52 GB, longest task 168 -> 28 s, peak JVM execution memory of a task 346 -> 415 MB; with hot keys, at 0.6 GB of input CPU 231 -> 150 s, shuffle 0.06 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.05 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 102 -> 103 MB.

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from linetally.operators.common import top_k_per_group
 
-_VECTORS_PER_BLOCK = 8192
-_QUERIES_PER_BLOCK = 2048
-_QUERIES_AT_ONCE = 64
+# Each side is copied for every block of the other; blocks of similar size need the fewest copies.
+_VECTORS_PER_BLOCK = 6144
+_QUERIES_PER_BLOCK = 4096
+_QUERIES_AT_ONCE = 16
 
 
 def scaled_vector(vector: Column, scale: float = 64.0) -> Column:
@@ -29,10 +30,9 @@ def scaled_vector(vector: Column, scale: float = 64.0) -> Column:
                   F.transform(vector, lambda x: F.floor(x.cast("double") * F.lit(scale))))
 
 
-def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
+def _matrix(vectors: pa.ListArray, width: int, dtype) -> np.ndarray:
     """One row per vector, filled up with zeros."""
-    vectors = vectors.combine_chunks()
-    rows = np.zeros((len(vectors), width), np.int64)
+    rows = np.zeros((len(vectors), width), dtype)
     rows[np.arange(width) < np.asarray(vectors.value_lengths())[:, None]] = vectors.flatten().to_numpy()
     return rows
 
@@ -75,22 +75,29 @@ def _best(queries: np.ndarray, own: np.ndarray, postings: np.ndarray, ids: np.nd
 def _search_block(queries: pa.Table, vectors: pa.Table, k: int) -> pa.Table:
     found = [np.zeros((3, 0), np.int64)]
     if len(queries) and len(vectors):
-        width = max(1, *(pc.max(side["vector"].combine_chunks().value_lengths()).as_py() for side in (queries, vectors)))
-        wanted, values = _matrix(queries["vector"], width), _matrix(vectors["vector"], width)
+        sides = [side["vector"].combine_chunks() for side in (queries, vectors)]
         own, ids = np.asarray(queries["vec_id"]), np.asarray(vectors["vec_id"])
+        width = max(1, *(pc.max(side.value_lengths()).as_py() for side in sides))
         # floating point numbers hold these sums exactly and multiply faster
-        largest = max(int(np.abs(side).max()) for side in (wanted, values)) ** 2 * width
+        ends = pc.min_max(pa.chunked_array([side.flatten() for side in sides])).as_py()
+        largest = max(abs(end or 0) for end in ends.values()) ** 2 * width
         dtype = np.float32 if largest < 2 ** 24 else np.float64 if largest < 2 ** 53 else np.int64
+        wanted, values = (_matrix(side, width, dtype) for side in sides)
         strength = np.abs(wanted).sum(axis=0, dtype=float) * (values.max(axis=0) - values.min(axis=0))
         order = np.argsort(-strength, kind="stable")
-        wanted, postings = wanted[:, order].astype(dtype), np.ascontiguousarray(values[:, order].T, dtype)
+        wanted, values = wanted[:, order], values.T[order]
         for start in range(0, len(own), _QUERIES_AT_ONCE):
             some = slice(start, start + _QUERIES_AT_ONCE)
-            row, at, score = _best(wanted[some], own[some], postings, ids, k)
+            row, at, score = _best(wanted[some], own[some], values, ids, k)
             found.append(np.stack([own[some][row], ids[at], score.astype(np.int64)]))
     return pa.table(dict(zip(("query_id", "vec_id", "score"), np.concatenate(found, axis=1))))
 
 
+def _blocks(df: DataFrame, size: int) -> int:
+    """Blocks of up to about ``size`` rows.  Only ids are read: rows that later drop out just leave blocks smaller."""
+    return max(1, math.ceil(df.select("vec_id").count() / size))
+
+
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """The ``k`` highest inner products of each query: (query_id, rank, vec_id, score), exactly.
 
@@ -99,14 +106,12 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame
     query is not compared with rows of its own id.  Equal scores rank by the
     smaller id.  Shorter vectors count as filled up with zeros.
     """
-    vectors, queries = (df.select("vec_id", "vector").dropna().distinct() for df in (vectors, queries))
-    n_vectors, n_queries = vectors.count(), queries.count()
-    blocks = max(1, math.ceil(n_vectors / _VECTORS_PER_BLOCK))
-    query_blocks = max(1, math.ceil(n_queries / _QUERIES_PER_BLOCK))
+    blocks, query_blocks = _blocks(vectors, _VECTORS_PER_BLOCK), _blocks(queries, _QUERIES_PER_BLOCK)
 
     def dealt(df: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-        return df.select("vec_id", "vector", F.pmod(F.xxhash64("vec_id"), F.lit(own_blocks)).cast("int").alias(own),
-                         F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))).alias(other))
+        return df.select("vec_id", "vector").dropna().distinct().select(
+            "vec_id", "vector", F.pmod(F.xxhash64("vec_id"), F.lit(own_blocks)).cast("int").alias(own),
+            F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))).alias(other))
 
     left = dealt(queries, "query_block", query_blocks, "block", blocks)
     right = dealt(vectors, "block", blocks, "query_block", query_blocks)

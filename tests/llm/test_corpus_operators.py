@@ -141,8 +141,10 @@ def test_vector_search_is_exact(spark):
 
 
 @pytest.mark.parametrize("largest", [1, 40, 2 ** 20, 2 ** 29])
-def test_many_queries_share_their_search(spark, largest):
-    """Ties, repeated ids and vectors of several lengths, for more queries than one product of matrices takes."""
+def test_many_queries_share_their_search(spark, monkeypatch, largest):
+    """Ties, repeated ids and vectors of several lengths, in several blocks and for more queries than are scored at once."""
+    monkeypatch.setattr(vector_search, "_VECTORS_PER_BLOCK", 150)
+    monkeypatch.setattr(vector_search, "_QUERIES_PER_BLOCK", 100)
     rng = random.Random(largest)
     rows = [(rng.randrange(250), [rng.randint(-largest, largest) for _ in range(rng.choice([0, 3, 9]))]) for _ in range(400)]
     rows += [*rows[:30], (None, [1]), (7, None)]
