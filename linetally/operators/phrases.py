@@ -34,9 +34,13 @@ def collocations(df: DataFrame, col: str = "line", min_count: int = 10) -> DataF
     """
     check_positive_int(min_count, "min_count")
     ensure_dataframe_checkpoint_dir(df.sparkSession)
-    counts = word_pairs(df, col).groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("n")).checkpoint()
-    firsts = counts.groupBy("first_word").agg(F.sum("n").alias("n_first"))
-    seconds = counts.groupBy("second_word").agg(F.sum("n").alias("n_second"))
+    # most of the shuffle is rare pairs, and one text takes less room there than two; no word holds a space
+    pairs = word_pairs(df, col).select(F.concat("first_word", F.lit(" "), "second_word").alias("pair"))
+    counts = pairs.groupBy("pair").agg(F.count(F.lit(1)).alias("n")).checkpoint().select(
+        F.substring_index("pair", " ", 1).alias("first_word"), F.substring_index("pair", " ", -1).alias("second_word"), "n")
+    # a frequent pair has frequent words, so the sums of others need not reach the joins
+    firsts = counts.groupBy("first_word").agg(F.sum("n").alias("n_first")).where(F.col("n_first") >= min_count)
+    seconds = counts.groupBy("second_word").agg(F.sum("n").alias("n_second")).where(F.col("n_second") >= min_count)
     frequent = join_spread(counts.where(F.col("n") >= min_count), firsts, ["first_word"], "second_word")
     frequent = join_spread(frequent, seconds, ["second_word"], "first_word")
     total = counts.agg(F.sum("n")).scalar().cast("double")

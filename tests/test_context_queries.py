@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -21,6 +22,17 @@ def test_collocations(spark):
         phrases.collocations(lines, min_count=0)
 
 
+def test_collocations_of_odd_lines(spark):
+    """Null and repeated lines, a word paired with itself, and a vertical tab, which belongs to its word."""
+    lines = spark.createDataFrame([("a a  a",), ("a\x0bb \x0b",), ("A\x0bB \x0b rare",), (None,), (" \t",), ("a a  a",), ("rare a",)], "line string")
+    found = phrases.collocations(lines, min_count=2)
+    assert_rows(found, [("a", "a", 4, 4 * 8 / (4 * 5)), ("a\x0bb", "\x0b", 2, 2 * 8 / (2 * 2))])
+    # sums of words too rare for a frequent pair are dropped before they are joined
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"n_first#\d+L >= 2", plan) and re.search(r"n_second#\d+L >= 2", plan)
+    assert phrases.collocations(lines.limit(0)).count() == 0
+
+
 def test_keywords_leave_out_words_of_every_book(spark):
     rows = [(1, "whale whale sea of"), (2, "sea garden"), (3, "sea"), (4, "")]
     found = phrases.book_keywords(spark.createDataFrame(rows, "book_id bigint, line string"))
