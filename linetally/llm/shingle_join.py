@@ -10,8 +10,8 @@ together cheapest.  Lists that many sets are in are neither scanned nor paired:
 their texts are linked along the list and then compared by groups.
 
 No alike pair can be missed.  Small tables of how many shingles fall into each
-of 256 buckets then show how many two sets can share at most.  The candidates
-that are left are compared by their full sets.
+of 256 buckets, or of 1,024 for long sets, then show how many two sets can share
+at most.  The candidates that are left are compared by their full sets.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,6 +35,9 @@ _MOST_FREQUENT = 2_000_000
 # sets in a list up to this length meet one by one
 _LONG_LIST = 128
 _LARGEST_LIGHT = 1000
+# sets beyond this size have more buckets
+_LONG_SET = 1024
+_PAIRS_AT_ONCE = 1000
 
 
 def _frequent_shingles(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -68,8 +72,29 @@ def _first_shingles(shingles: np.ndarray, n: int, frequent: np.ndarray, counts:
 
 
 def _buckets(shingles: np.ndarray) -> bytes:
-    """How many shingles fall into each bucket, up to 255."""
-    return np.minimum(np.bincount((shingles & np.uint64(255)).astype(np.int64), minlength=256), 255).astype(np.uint8).tobytes()
+    """How many shingles fall into each bucket, up to 255.  Long sets would fill few buckets all alike and have more."""
+    buckets = 256 if len(shingles) <= _LONG_SET else 1024
+    return np.minimum(np.bincount((shingles & np.uint64(buckets - 1)).astype(np.int64), minlength=buckets), 255).astype(np.uint8).tobytes()
+
+
+def _merged_buckets(tables: pa.Array, buckets: int, merged: int) -> np.ndarray:
+    """A row of ``merged`` buckets for each table of ``buckets``."""
+    rows = np.frombuffer(b"".join(tables.to_pylist()), np.uint8).reshape(-1, buckets // merged, merged)
+    return np.minimum(rows.sum(axis=1, dtype=np.uint16), 255)
+
+
+def _most_shared(one: pa.Array, other: pa.Array) -> np.ndarray:
+    """How many shingles the sets of each pair of bucket tables can share at most."""
+    most = np.zeros(len(one), np.int64)
+    sizes = np.stack([np.asarray(pc.binary_length(side)) for side in (one, other)], axis=1)
+    for size in np.unique(sizes, axis=0):
+        rows = np.flatnonzero((sizes == size).all(axis=1))
+        for start in range(0, len(rows), _PAIRS_AT_ONCE):
+            some = rows[start:start + _PAIRS_AT_ONCE]
+            least = np.minimum(*(_merged_buckets(side.take(pa.array(some)), n, size.min()) for side, n in zip((one, other), size)))
+            # a full bucket may hold any number
+            most[some] = np.where((least == 255).any(axis=1), 1 << 31, least.sum(axis=1, dtype=np.int64))
+    return most
 
 
 def _can_be_alike(a: Column, b: Column, percent: int) -> Column:
@@ -77,10 +102,7 @@ def _can_be_alike(a: Column, b: Column, percent: int) -> Column:
 
     @F.arrow_udf("bigint")
     def most_shared(one: pa.Array, other: pa.Array) -> pa.Array:
-        one, other = (np.frombuffer(b"".join(side.to_pylist()), np.uint8).reshape(-1, 256) for side in (one, other))
-        least = np.minimum(one, other)
-        # a full bucket may hold any number
-        return pa.array(np.where((least == 255).any(axis=1), 1 << 31, least.sum(axis=1, dtype=np.int64)))
+        return pa.array(_most_shared(one, other))
 
     least, both = F.least(a["n"], b["n"]), a["n"] + b["n"]
     shared = F.least(least, most_shared(a["buckets"], b["buckets"]))

@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from linetally.llm import shingle_join
@@ -67,3 +69,18 @@ def test_a_crowd_stores_no_more_rows_than_first_shingles(spark, monkeypatch):
     assert {r.component_id for r in found} == {0}
     # 97 shingles each, of which an alike text lacks 19 at most
     assert max(stored) <= 40 * (19 + 2)
+
+
+def test_buckets_bound_what_sets_share_and_tell_long_ones_apart():
+    rng = np.random.default_rng(5)
+    shingles = rng.integers(0, 1 << 63, 400_000, np.uint64)
+    same = np.full(300, 7, np.uint64) + (np.arange(300, dtype=np.uint64) << np.uint64(20))
+    sets = [shingles[a:b] for a, b in ((0, 0), (0, 900), (100, 1100), (0, 1024), (0, 1025), (50, 1250), (0, 8000), (2000, 9500), (10_000, 18_000), (0, 400_000))]
+    sets += [same, np.append(same, shingles[:1000])]
+    pairs = [(a, b) for a in sets for b in sets]
+    tables = [pa.array([shingle_join._buckets(pair[side]) for pair in pairs], pa.binary()) for side in (0, 1)]
+    most = shingle_join._most_shared(*tables)
+    assert all(len(np.intersect1d(a, b)) <= n for (a, b), n in zip(pairs, most))
+    # 8,000 shingles each and none in common: to be alike at 80 % they would have to share 8/9 of them
+    one, other = (pa.array([shingle_join._buckets(sets[i])], pa.binary()) for i in (6, 8))
+    assert shingle_join._most_shared(one, other)[0] < 8000 * 8 / 9
